@@ -9,14 +9,18 @@ library functions are in ``airtrace.operators``.
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtrace.functions.calendar import reference_dates, utc_timestamp
-from airtrace.operators import digests, exports, lookups, rankings, readings, reports, snapshots
-from airtrace.session import read_table
+from airtrace.operators import (digests, exports, lateness, lookups, rankings, readings, reports,
+                                snapshots)
+from airtrace.plans import batch
+from airtrace.session import new_work_dir, read_table
+from airtrace.sources import database, manifest, snapshot_csv, tables
 
 DEFAULT_POLLUTANT = "pm25"
 DEFAULT_SENDER = "alerts@airtrace.example"
@@ -92,10 +96,6 @@ def align_pollutants(spark, root):
     return snapshots.align_pollutants(parsed_readings(spark, root))
 
 
-def hourly_snapshot_rows(spark, root):
-    return all_snapshots(spark, root)
-
-
 def snapshot_coverage_by_hour(spark, root):
     return snapshots.snapshot_coverage_by_hour(all_snapshots(spark, root))
 
@@ -264,3 +264,101 @@ def subscriber_digest_outbox(spark, root):
 def digest_outbox_all_hours(spark, root):
     return digests.digest_outbox_all_hours(subscribers_table(spark, root), all_snapshots(spark, root),
                                            DEFAULT_SENDER)
+
+
+# Batch writes, stores and tables ------------------------------------------------------------
+
+def _raw_path(root: str) -> str:
+    return f"{root.rstrip('/')}/aq_readings.parquet"
+
+
+def hourly_snapshots_job(spark, root, dates=None):
+    """Run the hourly job into a fresh folder of the shared work area and read its output back."""
+    out = new_work_dir(spark, "hourly-snapshots")
+    folders = batch.run_hourly_snapshots(spark, _raw_path(root), out, dates=dates)
+    if not folders:
+        return spark.createDataFrame([], all_snapshots(spark, root).schema)
+    return batch.read_hourly_output(spark, out, folders)
+
+
+def hourly_snapshots(spark, root):
+    return hourly_snapshots_job(spark, root)
+
+
+def hourly_snapshots_reference_calendar(spark, root):
+    return hourly_snapshots_job(spark, root, dates=reference_dates())
+
+
+def write_hourly_csv(spark, root):
+    out = new_work_dir(spark, "hourly-csv")
+    folders = snapshot_csv.write_hourly_csv(all_snapshots(spark, root), out)
+    return snapshot_csv.folder_report(spark, out, folders)
+
+
+def manifest_paths(spark, root):
+    return manifest.manifest_paths(read_table(spark, root, "hour_manifest"))
+
+
+def build_replay_manifest(spark, root):
+    """Write the manifest of every snapshot hour as one text file and read it back."""
+    path = new_work_dir(spark, "manifest")
+    manifest.write_manifest(manifest.manifest_lines(all_snapshots(spark, root)), path)
+    return manifest.read_manifest(spark, path)
+
+
+def previous_hour(spark, root, hour: datetime) -> datetime:
+    """The latest snapshot hour before ``hour`` (one scalar)."""
+    usable = readings.usable_readings(parsed_readings(spark, root))
+    text = (usable.where(F.col("hour") < utc_timestamp(hour))
+            .agg(F.date_format(F.to_utc_timestamp(F.max("hour"), F.current_timezone()),
+                               "yyyy-MM-dd HH:mm:ss").alias("h")).first()["h"])
+    return hour if text is None else datetime.strptime(text, "%Y-%m-%d %H:%M:%S")
+
+
+def replace_current_table(spark, root):
+    """Publish the previous hour, then the latest one; the table ends up with the latest only."""
+    latest = current_hour(spark, root)
+    earlier = previous_hour(spark, root, latest)
+    name = f"current_hour_{uuid.uuid4().hex[:8]}"
+    data_root = new_work_dir(spark, "current")
+    tables.replace_table(current_snapshots(spark, root, earlier), name, data_root)
+    return tables.replace_table(current_snapshots(spark, root, latest), name, data_root)
+
+
+def subscribers_database_round_trip(spark, root):
+    return database.subscribers_round_trip(subscribers_table(spark, root))
+
+
+def append_subscriptions(spark, root):
+    """Append the submitted rows to an empty subscribers table and return the table."""
+    name = f"subscribers_{uuid.uuid4().hex[:8]}"
+    tables.create_empty_table(spark, name, "email string, name string, state string, county string",
+                              new_work_dir(spark, "subscribers"))
+    return tables.append_rows(subscribers_table(spark, root).select("email", "name", "state", "county"), name)
+
+
+def rebuild_hour_range(spark, root):
+    """Store all snapshots, then rebuild the last six hours of the span in place."""
+    store = new_work_dir(spark, "store")
+    raw = raw_readings(spark, root)
+    batch.build_store(raw, store)
+    latest = current_hour(spark, root)
+    return batch.rebuild_hour_range(raw, store, latest - timedelta(hours=5), latest + timedelta(hours=1))
+
+
+def merge_late_readings(spark, root):
+    """Store snapshots of readings landed by a cutoff twelve hours before the latest hour, then merge the rest."""
+    store = new_work_dir(spark, "store")
+    raw = raw_readings(spark, root)
+    cutoff = current_hour(spark, root) - timedelta(hours=12)
+    batch.build_store(raw, store, cutoff)
+    return batch.merge_late_readings(raw, store, cutoff)
+
+
+def late_readings_dropped(spark, root):
+    return lateness.late_readings_dropped(readings.normalize_readings(raw_readings(spark, root), keep=("loaded_at",)))
+
+
+def stream_hourly_snapshots(spark, root):
+    """Closed-hour snapshots a watermarked stream emits when every landing time is its own trigger."""
+    return lateness.closed_hour_snapshots(readings.normalize_readings(raw_readings(spark, root), keep=("loaded_at",)))

@@ -59,20 +59,26 @@ LOCATION_ORDER = ("(latitude IS NULL OR longitude IS NULL), "
                   "list_position(['no2','co','o3','so2','pm25','pm10'], pollutant), "
                   "latitude NULLS FIRST, longitude NULLS FIRST")
 
-# Hourly snapshots over the usable readings: six means and one location per county-hour.
-SNAPSHOTS_CTE = READINGS_CTE + f""",
-means AS (
+
+
+def _snapshot_ctes(src: str, prefix: str = "") -> str:
+    """Means, locations and snapshots CTEs over the readings relation ``src``."""
+    return f"""{prefix}means AS (
   SELECT hour, county_id, state, county,
          {_MEANS}
-  FROM usable GROUP BY ALL),
-locations AS (
+  FROM {src} GROUP BY ALL),
+{prefix}locations AS (
   SELECT hour, county_id, latitude, longitude FROM (
     SELECT hour, county_id, latitude, longitude,
            row_number() OVER (PARTITION BY hour, county_id ORDER BY {LOCATION_ORDER}) AS rn
-    FROM usable) WHERE rn = 1),
-snapshots AS (
+    FROM {src}) WHERE rn = 1),
+{prefix}snapshots AS (
   SELECT m.hour, m.county_id, m.state, m.county, co, no2, o3, so2, pm10, pm25, l.latitude, l.longitude
-  FROM means m JOIN locations l ON m.hour = l.hour AND m.county_id = l.county_id),
+  FROM {prefix}means m JOIN {prefix}locations l ON m.hour = l.hour AND m.county_id = l.county_id)"""
+
+
+# Hourly snapshots over the usable readings: six means and one location per county-hour.
+SNAPSHOTS_CTE = READINGS_CTE + ",\n" + _snapshot_ctes("usable") + """,
 current AS (
   SELECT * FROM snapshots WHERE hour = (SELECT max(hour) FROM usable))"""
 
@@ -82,7 +88,7 @@ SNAP_COLS = "hour, county_id, state, county, co, no2, o3, so2, pm10, pm25, latit
 
 NORMALIZE_READINGS_SQL = f"WITH {READINGS_CTE} SELECT pollutant, hour, county_id, state, county, latitude, longitude, value FROM normalized"
 
-FILTER_HOUR_EXPR = f"""WITH {READINGS_CTE}
+FILTER_HOUR_SQL = f"""WITH {READINGS_CTE}
 SELECT pollutant, hour, county_id, state, county, latitude, longitude, value FROM normalized
 WHERE hour = (SELECT max(hour) FROM usable)"""
 
@@ -131,7 +137,7 @@ HOURLY_SNAPSHOTS_REFERENCE_CALENDAR_SQL = HOURLY_SNAPSHOTS_SQL.replace(
     "FROM aq_readings WHERE date_gmt LIKE '2019-%' AND (date_gmt LIKE '%-01' OR date_gmt LIKE '%-02') "
     "AND date_gmt <> '2019-01-01'),", 1)
 
-SNAPSHOT_COVERAGE_BY_HOUR_EXPR = f"""WITH {SNAPSHOTS_CTE}
+SNAPSHOT_COVERAGE_BY_HOUR_SQL = f"""WITH {SNAPSHOTS_CTE}
 SELECT hour, count(*) AS county_rows,
   count(*) FILTER (WHERE co IS NOT NULL AND no2 IS NOT NULL AND o3 IS NOT NULL AND so2 IS NOT NULL
                    AND pm10 IS NOT NULL AND pm25 IS NOT NULL) AS complete_rows,
@@ -166,7 +172,7 @@ SELECT hour, county_id, state, county,
           + (pm10 IS NOT NULL)::INT + (pm25 IS NOT NULL)::INT) END AS overall
 FROM current"""
 
-SELECT_POLLUTANT_EXPR = f"WITH {SNAPSHOTS_CTE} SELECT county_id, state, county, latitude, longitude, pm25 AS value FROM current"
+SELECT_POLLUTANT_SQL = f"WITH {SNAPSHOTS_CTE} SELECT county_id, state, county, latitude, longitude, pm25 AS value FROM current"
 
 _BUSIEST_STATE = "(SELECT state FROM current WHERE state IS NOT NULL GROUP BY 1 ORDER BY count(*) DESC, state LIMIT 1)"
 
@@ -203,12 +209,12 @@ TOP_OVERALL_REFERENCE_ORDER_SQL = f"""WITH {SNAPSHOTS_CTE}
 SELECT row_number() OVER (ORDER BY overall DESC NULLS FIRST, {TIES}) AS rank, county_id, state, county, overall
 FROM (SELECT *, {OVERALL} AS overall FROM current) QUALIFY rank <= 10"""
 
-TOP_POLLUTANT_EXPR = f"""WITH {SNAPSHOTS_CTE}
+TOP_POLLUTANT_SQL = f"""WITH {SNAPSHOTS_CTE}
 SELECT row_number() OVER (ORDER BY pm25 DESC NULLS LAST, {TIES}) AS rank, county_id, state, county,
   latitude, longitude, pm25 AS value
 FROM current QUALIFY rank <= 10"""
 
-TOP_PER_HOUR_EXPR = f"""WITH {SNAPSHOTS_CTE}
+TOP_PER_HOUR_SQL = f"""WITH {SNAPSHOTS_CTE}
 SELECT hour, row_number() OVER (PARTITION BY hour ORDER BY pm25 DESC NULLS LAST, {TIES}) AS rank,
   county_id, state, county, latitude, longitude, pm25 AS value
 FROM snapshots QUALIFY rank <= 10"""
@@ -344,3 +350,48 @@ DIGEST_OUTBOX_ALL_HOURS_SQL = f"""WITH {SNAPSHOTS_CTE}, {_FIRST_ROWS.format(src=
 SELECT f.hour, 'alerts@airtrace.example' AS sender, s.email AS recipient, 'Pollution Alert' AS subject,
   {_HTML} AS html
 FROM subscribers s JOIN first_rows f ON s.state = f.state AND s.county = f.county"""
+
+
+# Readings a one-hour-late watermark drops: M is the greatest hour that landed strictly earlier.
+_LATE_CTE = """,
+per_landing AS (SELECT loaded_at, max(hour) AS h FROM usable GROUP BY loaded_at),
+seen AS (SELECT loaded_at, max(h) OVER (ORDER BY loaded_at ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS m
+         FROM per_landing),
+flagged AS (SELECT u.*, s.m AS max_hour_seen,
+                   coalesce(u.hour + INTERVAL 1 HOUR <= s.m - INTERVAL 1 HOUR, false) AS late
+            FROM usable u JOIN seen s USING (loaded_at))"""
+
+LATE_READINGS_DROPPED_SQL = f"""WITH {READINGS_CTE}{_LATE_CTE}
+SELECT pollutant, hour, county_id, state, county, value, loaded_at, max_hour_seen FROM flagged WHERE late"""
+
+STREAM_HOURLY_SNAPSHOTS_SQL = f"""WITH {READINGS_CTE}{_LATE_CTE},
+kept AS (SELECT * FROM flagged WHERE NOT late
+         AND hour + INTERVAL 1 HOUR <= (SELECT max(hour) FROM usable) - INTERVAL 1 HOUR),
+{_snapshot_ctes("kept", "k_")}
+SELECT * FROM k_snapshots"""
+
+MANIFEST_PATHS_SQL = r"""SELECT line_no, row_number() OVER (ORDER BY line_no) AS seq, path,
+  try_strptime(regexp_extract(path, '[^/]*$'), '%Y-%m-%d-%H:%M') AS hour
+FROM (SELECT line_no, regexp_replace(line, '[/\r]+$', '') AS path FROM hour_manifest) WHERE path <> ''"""
+
+BUILD_REPLAY_MANIFEST_SQL = f"""WITH {SNAPSHOTS_CTE}
+SELECT row_number() OVER (ORDER BY hour) - 1 AS line_no,
+  'store://hourly-snapshots/' || strftime(hour, '%Y-%m-%d-%H:%M') || '/' AS line
+FROM (SELECT DISTINCT hour FROM snapshots)"""
+
+WRITE_HOURLY_CSV_SQL = f"""WITH {SNAPSHOTS_CTE}
+SELECT strftime(hour, '%Y-%m-%d-%H:%M') AS folder, 1 AS files, count(*) AS rows FROM snapshots GROUP BY hour"""
+
+REPLACE_CURRENT_TABLE_SQL = f"WITH {SNAPSHOTS_CTE} SELECT * FROM current"
+
+APPEND_SUBSCRIPTIONS_SQL = "SELECT email, name, state, county FROM subscribers"
+
+SUBSCRIBERS_DATABASE_ROUND_TRIP_SQL = APPEND_SUBSCRIPTIONS_SQL
+
+REBUILD_HOUR_RANGE_SQL = f"""WITH {SNAPSHOTS_CTE}
+SELECT * FROM snapshots WHERE hour > (SELECT max(hour) FROM usable) - INTERVAL 6 HOUR"""
+
+MERGE_LATE_READINGS_SQL = f"""WITH {SNAPSHOTS_CTE}
+SELECT * FROM snapshots WHERE hour IN (
+  SELECT DISTINCT hour FROM usable
+  WHERE loaded_at > CAST((SELECT max(hour) FROM usable) - INTERVAL 12 HOUR AS TIMESTAMPTZ))"""
