@@ -21,6 +21,7 @@ from airtrace.operators import (digests, exports, lateness, lookups, rankings, r
 from airtrace.plans import batch
 from airtrace.session import new_work_dir, read_table
 from airtrace.sources import database, manifest, snapshot_csv, tables
+from airtrace.streaming import publishing
 
 DEFAULT_POLLUTANT = "pm25"
 DEFAULT_SENDER = "alerts@airtrace.example"
@@ -362,3 +363,44 @@ def late_readings_dropped(spark, root):
 def stream_hourly_snapshots(spark, root):
     """Closed-hour snapshots a watermarked stream emits when every landing time is its own trigger."""
     return lateness.closed_hour_snapshots(readings.normalize_readings(raw_readings(spark, root), keep=("loaded_at",)))
+
+
+# Streams fed by stored hourly snapshots -----------------------------------------------------
+
+def _snapshot_files(spark, root) -> str:
+    """Store every hour's snapshots as one file per hour: the stream's input folder."""
+    store = new_work_dir(spark, "snapshot-store")
+    batch.build_store(raw_readings(spark, root), store)
+    return store
+
+
+def publish_current_hour(spark, root, max_files_per_trigger: int = 1):
+    """Stream the stored hours into the current table; it ends holding the latest hour."""
+    store = _snapshot_files(spark, root)
+    table = f"current_hour_{uuid.uuid4().hex[:8]}"
+    query = publishing.start_current_hour_publisher(
+        publishing.read_snapshot_stream(spark, store, max_files_per_trigger), table,
+        new_work_dir(spark, "current"), new_work_dir(spark, "checkpoint"), trigger={"availableNow": True})
+    query.awaitTermination()
+    return spark.table(table)
+
+
+def stream_leaderboards(spark, root, max_files_per_trigger: int = 24):
+    store = _snapshot_files(spark, root)
+    out = new_work_dir(spark, "leaderboards")
+    query = publishing.start_leaderboard_stream(
+        publishing.read_snapshot_stream(spark, store, max_files_per_trigger), out,
+        new_work_dir(spark, "checkpoint"), metric=DEFAULT_POLLUTANT, trigger={"availableNow": True})
+    query.awaitTermination()
+    return publishing.read_hours(spark, out).select(
+        "hour", "rank", "county_id", "state", "county", "latitude", "longitude", "value")
+
+
+def stream_hourly_digests(spark, root, max_files_per_trigger: int = 24):
+    store = _snapshot_files(spark, root)
+    out = new_work_dir(spark, "outbox")
+    query = publishing.start_digest_stream(
+        publishing.read_snapshot_stream(spark, store, max_files_per_trigger), subscribers_table(spark, root),
+        out, new_work_dir(spark, "checkpoint"), DEFAULT_SENDER, trigger={"availableNow": True})
+    query.awaitTermination()
+    return publishing.read_hours(spark, out).select("hour", "sender", "recipient", "subject", "html")

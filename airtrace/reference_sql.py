@@ -395,3 +395,10 @@ MERGE_LATE_READINGS_SQL = f"""WITH {SNAPSHOTS_CTE}
 SELECT * FROM snapshots WHERE hour IN (
   SELECT DISTINCT hour FROM usable
   WHERE loaded_at > CAST((SELECT max(hour) FROM usable) - INTERVAL 12 HOUR AS TIMESTAMPTZ))"""
+
+# The stream-fed jobs end in the same rows as their batch counterparts.
+PUBLISH_CURRENT_HOUR_SQL = CURRENT_HOUR_TABLE_SQL
+
+STREAM_LEADERBOARDS_SQL = TOP_PER_HOUR_SQL
+
+STREAM_HOURLY_DIGESTS_SQL = DIGEST_OUTBOX_ALL_HOURS_SQL
