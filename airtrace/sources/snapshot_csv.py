@@ -4,14 +4,13 @@ This is the publication layout the current-hour loader reads. All hours are
 written by one Spark job (repartitioned by hour so each hour is one file)
 into a staging folder of this run, then each hour folder is renamed into
 place. Existing hour folders make the write fail unless an overwrite of
-those hours is asked for, which Spark's own overwrite mode performs.
+those hours is asked for; replaced folders are moved aside, never deleted.
 """
 
 from __future__ import annotations
 
 import uuid
 from urllib.parse import unquote
-from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +22,9 @@ from airtrace.session import hadoop_fs, list_children, path_exists
 
 FOLDER_FORMAT = "%Y-%m-%d-%H:%M"
 CSV_COLUMNS = ("county_id", "state", "county") + POLLUTANTS + ("latitude", "longitude")
+# Read-side stand-in for "no value": an empty unquoted field becomes it (and then NULL), while a
+# quoted empty field stays an empty string.
+READ_NULL = "\u0000"
 # The header of the original job's files: names capitalised.
 LEGACY_HEADER = {"state": "State", "county": "County"}
 
@@ -48,6 +50,8 @@ def write_hourly_csv(snapshots: DataFrame, root: str, overwrite: bool = False,
     """Write one CSV folder per hour that has rows; return the folder names written.
 
     Raises ``FileExistsError`` if a folder exists and ``overwrite`` is false.
+    With ``overwrite``, a replaced hour folder is moved aside to
+    ``root/_replaced-<run>/`` (nothing is deleted) and the new one renamed in.
     """
     spark = snapshots.sparkSession
     frame = _csv_frame(snapshots, legacy_header)
@@ -58,25 +62,24 @@ def write_hourly_csv(snapshots: DataFrame, root: str, overwrite: bool = False,
     clash = [f for f in folders if f in existing]
     if clash and not overwrite:
         raise FileExistsError(f"hour folders already exist under {root}: {clash[:5]}")
-    staging = f"{root}/_staging-{uuid.uuid4().hex[:12]}"
-    fresh = [f for f in folders if f not in existing]
-    if fresh:
-        (_writer(frame.where(F.col("_folder").isin(fresh)).repartition("_folder"))
-         .partitionBy("_folder").csv(staging))
-        fs, _ = hadoop_fs(spark, root)
-        jvm = spark._jvm
-        for name in list_children(spark, staging):
-            if not name.startswith("_folder="):
-                continue
-            label = unquote(name[len("_folder="):])
-            fs.rename(jvm.org.apache.hadoop.fs.Path(f"{staging}/{name}"),
-                      jvm.org.apache.hadoop.fs.Path(f"{root}/{label}"))
+    if not folders:
+        return folders
+    run = uuid.uuid4().hex[:12]
+    staging = f"{root}/_staging-{run}"
+    _writer(frame.repartition("_folder")).partitionBy("_folder").csv(staging)
+    fs, _ = hadoop_fs(spark, root)
+    path = spark._jvm.org.apache.hadoop.fs.Path
     if clash:
-        def replace(label):
-            _writer(frame.where(F.col("_folder") == label).drop("_folder").coalesce(1)) \
-                .mode("overwrite").csv(f"{root}/{label}")
-        with ThreadPoolExecutor(max_workers=8) as pool:
-            list(pool.map(replace, clash))
+        fs.mkdirs(path(f"{root}/_replaced-{run}"))
+    for name in list_children(spark, staging):
+        if not name.startswith("_folder="):
+            continue
+        label = unquote(name[len("_folder="):])
+        if label in existing:
+            fs.rename(path(f"{root}/{label}"), path(f"{root}/_replaced-{run}/{label}"))
+        fs.rename(path(f"{staging}/{name}"), path(f"{root}/{label}"))
+    # The staging folder was created by this call; only its empty shell remains.
+    fs.delete(path(staging), True)
     return folders
 
 
@@ -88,7 +91,7 @@ def read_snapshot_folders(spark: SparkSession, folders) -> DataFrame:
     """
     df = (spark.read.option("header", True).option("inferSchema", False)
           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-          .csv(list(folders)))
+          .option("nullValue", READ_NULL).csv(list(folders)))
     by_name = {c.lower(): c for c in df.columns}
     folder = F.element_at(F.split(F.col("_metadata.file_path"), "/"), -2)
     folder = F.regexp_replace(folder, "%3A", ":")
