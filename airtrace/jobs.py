@@ -382,7 +382,7 @@ def publish_current_hour(spark, root, max_files_per_trigger: int = 1):
         publishing.read_snapshot_stream(spark, store, max_files_per_trigger), table,
         new_work_dir(spark, "current"), new_work_dir(spark, "checkpoint"), trigger={"availableNow": True})
     query.awaitTermination()
-    return spark.table(table)
+    return tables.read_current(spark, table)
 
 
 def stream_leaderboards(spark, root, max_files_per_trigger: int = 24):

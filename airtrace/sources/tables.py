@@ -41,3 +41,14 @@ def append_rows(rows: DataFrame, name: str) -> DataFrame:
     spark = rows.sparkSession
     spark.sql(f"REFRESH TABLE {name}")
     return spark.table(name)
+
+
+def read_current(spark: SparkSession, name: str) -> DataFrame:
+    """Read table ``name`` as it is now.
+
+    The table may have been re-pointed by another session (a streaming
+    query's ``foreachBatch`` runs in its own session), so the cached
+    relation is refreshed first.
+    """
+    spark.catalog.refreshTable(name)
+    return spark.table(name)

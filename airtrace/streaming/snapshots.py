@@ -6,6 +6,13 @@ window is emitted once (append mode) when it closes, and readings for a
 closed window are dropped. The shared county location needs a window over
 the closed rows, which streams do not allow, so it is computed per
 micro-batch inside ``foreachBatch`` before the hours are written.
+
+Spark drops a late row against the watermark of the previous micro-batch.
+When each arrival is its own trigger and Spark has run its idle batch after
+the watermark moved, a row is dropped exactly when ``hour + 1h <= M - L``
+(M: greatest hour landed before it), which is what
+``airtrace.operators.lateness`` computes on a whole table. Arrivals packed
+into back-to-back batches can keep a row that is one batch late.
 """
 
 from __future__ import annotations
