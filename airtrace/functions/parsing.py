@@ -7,15 +7,17 @@ from pyspark.sql import functions as F
 
 from airtrace.catalog import SOURCE_FILES
 
-# A plain decimal number with optional sign, fraction and exponent, with
-# surrounding white space allowed; NaN, Infinity, hex and suffixed forms are not numbers.
-NUMBER_PATTERN = r"^\s*([+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?)\s*$"
-DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
-HOUR_TIME_PATTERN = r"^(?:[01]\d|2[0-3]):00$"
+# Characters a plain decimal number may be written with (sign, digits, point,
+# exponent, surrounding white space). Text with any other character (NaN,
+# Infinity, hex or suffixed forms) is not a number.
+NUMBER_CHARS = "0123456789+-.eE \t\n\r"
+DIGITS = "0123456789"
 
-# Fixed-point type used to sum measurements exactly; means are then
-# independent of row order and partitioning.
-EXACT_DECIMAL = "decimal(18,9)"
+# Measurements are summed exactly as whole nano-units (1e-9) in a long, so
+# means are the same bits whatever the row order or partitioning. Values at or
+# above EXACT_LIMIT in magnitude are summed as doubles instead.
+NANO = 1e9
+EXACT_LIMIT = 1e6
 
 
 def _col(c) -> Column:
@@ -27,21 +29,20 @@ def county_key(state_code, county_code) -> Column:
     return F.concat(_col(state_code), F.lit("-"), _col(county_code))
 
 
-def number_text(text) -> Column:
-    """The number inside ``text`` without surrounding white space, or NULL."""
-    t = _col(text)
-    return F.when(t.rlike(NUMBER_PATTERN), F.regexp_extract(t, NUMBER_PATTERN, 1))
+def _only_number_chars(t: Column) -> Column:
+    return F.translate(t, NUMBER_CHARS, "") == ""
 
 
 def parse_number(text) -> Column:
-    """Text to a finite double; missing, empty, malformed, NaN or infinite give NULL."""
-    value = number_text(text).try_cast("double")
-    return F.when(F.abs(value) < F.lit(float("inf")), value)
-
+    """Text to a finite double; missing, empty, malformed, NaN or infinite give NULL.
 
-def parse_exact(text) -> Column:
-    """Text to the fixed-point decimal used for exact sums (NULL if out of range)."""
-    return number_text(text).try_cast(EXACT_DECIMAL)
+    A cheap character check rules out the spellings the double cast would
+    otherwise accept (NaN, Infinity, hex, type suffixes); the cast rejects
+    everything else that is not a decimal number.
+    """
+    t = _col(text)
+    value = t.try_cast("double")
+    return F.when(_only_number_chars(t) & (F.abs(value) < F.lit(float("inf"))), value)
 
 
 def pollutant_of_file(source_file) -> Column:
@@ -56,13 +57,19 @@ def pollutant_of_file(source_file) -> Column:
 def parse_hour(date_gmt, time_gmt) -> Column:
     """The UTC hour of a zero-padded ``yyyy-MM-dd`` date and an ``HH:00`` time.
 
-    Times off the hour, unpadded or impossible dates give NULL. The offset is
-    part of the parsed text, so the result does not depend on the session time zone.
+    Times off the hour, unpadded or impossible dates give NULL. The instant is
+    computed from the day number and the hour, so it does not depend on the
+    session time zone.
     """
     d, t = _col(date_gmt), _col(time_gmt)
-    parsed = F.try_to_timestamp(F.concat(d, F.lit(" "), t, F.lit(" +00:00")),
-                                F.lit("yyyy-MM-dd HH:mm XXX"))
-    return F.when(d.rlike(DATE_PATTERN) & t.rlike(HOUR_TIME_PATTERN), parsed)
+    date_shape = ((F.length(d) == 10) & (F.translate(d, DIGITS, "") == "--")
+                  & (F.substring(d, 5, 1) == "-") & (F.substring(d, 8, 1) == "-"))
+    time_shape = ((F.length(t) == 5) & (F.translate(t, DIGITS, "") == ":")
+                  & (F.substring(t, 3, 3) == ":00"))
+    day = d.try_cast("date")
+    hh = F.substring(t, 1, 2).try_cast("int")
+    seconds = F.unix_date(day).cast("long") * 86400 + hh.cast("long") * 3600
+    return F.when(date_shape & time_shape & (hh <= 23), F.timestamp_seconds(seconds))
 
 
 def hour_label(hour, pattern: str = "yyyy-MM-dd-HH:mm") -> Column:

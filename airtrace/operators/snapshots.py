@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airtrace.catalog import LOCATION_PRIORITY, POLLUTANTS
-from airtrace.functions.parsing import EXACT_DECIMAL
+from airtrace.functions.parsing import EXACT_LIMIT, NANO
 from airtrace.functions.scores import overall_score
 from airtrace.operators.readings import usable_readings
 
@@ -26,16 +26,19 @@ SNAPSHOT_COLUMNS = SNAPSHOT_KEYS + POLLUTANTS + ("latitude", "longitude")
 def exact_mean(value: Column) -> Column:
     """Unweighted mean of the non-NULL values; NULL when there are none.
 
-    Values are summed as fixed-point decimals, so the mean is the same bits
-    whatever the row order or partitioning. A value outside the decimal range
-    falls back to a double sum.
+    Values are summed exactly as whole nano-units in a long (a fixed-width
+    buffer, so the aggregate stays a hash aggregate), which makes the mean
+    the same bits whatever the row order or partitioning. A group with a
+    value beyond the exact range, or whose sum would overflow, is summed as
+    doubles instead.
     """
-    exact = value.try_cast(EXACT_DECIMAL)
+    nanos = F.when(F.abs(value) < EXACT_LIMIT, F.round(value * F.lit(NANO)).cast("long"))
     n = F.count(value)
-    exact_sum = F.try_sum(exact)
+    exact_sum = F.try_sum(nanos)
     return F.when(
         n > 0,
-        F.when((F.count(exact) == n) & exact_sum.isNotNull(), exact_sum.cast("double") / n)
+        F.when((F.count(nanos) == n) & exact_sum.isNotNull(),
+               exact_sum.cast("double") / F.lit(NANO) / n)
         .otherwise(F.sum(value) / n),
     )
 

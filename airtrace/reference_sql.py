@@ -15,8 +15,10 @@ def _number(x: str) -> str:
 
 
 def _exact(x: str) -> str:
+    """The measurement as an exact decimal when its magnitude is below one million."""
     core = rf"regexp_extract({x}, '^\s*([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?)\s*$', 1)"
-    return f"TRY_CAST(NULLIF({core}, '') AS DECIMAL(18,9))"
+    return (f"CASE WHEN abs(TRY_CAST(NULLIF({core}, '') AS DOUBLE)) < 1e6 "
+            f"THEN TRY_CAST(NULLIF({core}, '') AS DECIMAL(18,9)) END")
 
 
 HOUR_EXPR = (r"CASE WHEN regexp_full_match(date_gmt, '\d{4}-\d{2}-\d{2}') "

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from airtrace.catalog import POLLUTANTS
 from airtrace.functions.parsing import hour_label
-from airtrace.session import hadoop_fs, list_children, path_exists
+from airtrace.session import hadoop_fs, list_children, path_exists, shared_dir
 
 FOLDER_FORMAT = "%Y-%m-%d-%H:%M"
 CSV_COLUMNS = ("county_id", "state", "county") + POLLUTANTS + ("latitude", "longitude")
@@ -54,7 +54,9 @@ def write_hourly_csv(snapshots: DataFrame, root: str, overwrite: bool = False,
     ``root/_replaced-<run>/`` (nothing is deleted) and the new one renamed in.
     """
     spark = snapshots.sparkSession
-    frame = _csv_frame(snapshots, legacy_header)
+    shared_dir(spark)
+    # Materialized once: the hour list and the write both read it.
+    frame = _csv_frame(snapshots, legacy_header).checkpoint(eager=True)
     # The hours are bounded by the time span, not by the data volume.
     folders = sorted(r["_folder"] for r in frame.select("_folder").distinct().collect())
     root = root.rstrip("/")
