@@ -404,3 +404,14 @@ def stream_hourly_digests(spark, root, max_files_per_trigger: int = 24):
         out, new_work_dir(spark, "checkpoint"), DEFAULT_SENDER, trigger={"availableNow": True})
     query.awaitTermination()
     return publishing.read_hours(spark, out).select("hour", "sender", "recipient", "subject", "html")
+
+
+# Added reports ---------------------------------------------------------------------------------
+
+def county_daily_means(spark, root):
+    return snapshots.county_daily_means(parsed_readings(spark, root))
+
+
+def arrival_delay_by_hour(spark, root):
+    return lateness.arrival_delay_by_hour(
+        readings.normalize_readings(raw_readings(spark, root), keep=("loaded_at",)))

@@ -106,3 +106,15 @@ def closed_hour_snapshots(readings: DataFrame, lateness: timedelta = timedelta(h
     watermark = F.lit(newest).cast("timestamp") - _interval(lateness)
     kept = flagged.where(~F.col("late") & (F.col("hour") + F.expr("INTERVAL 1 HOUR") <= watermark))
     return hourly_snapshots(kept)
+
+
+def arrival_delay_by_hour(readings: DataFrame) -> DataFrame:
+    """Per GMT hour: readings landed, the share landing over one and over six hours after the
+    hour closed, and the greatest delay in hours. It shows which lateness a stream needs."""
+    usable = usable_readings(readings)
+    delay = (F.col("loaded_at").cast("double") - F.col("hour").cast("double") - 3600.0) / 3600.0
+    return (usable.withColumn("delay", delay).groupBy("hour").agg(
+        F.count(F.lit(1)).alias("readings"),
+        (F.count(F.when(F.col("delay") > 1, 1)) / F.count(F.lit(1))).alias("over_1h"),
+        (F.count(F.when(F.col("delay") > 6, 1)) / F.count(F.lit(1))).alias("over_6h"),
+        F.max("delay").alias("max_delay_hours")))

@@ -156,3 +156,16 @@ def latest_hour(readings: DataFrame) -> datetime | None:
                                   "yyyy-MM-dd HH:mm:ss").alias("hour"))
             .first()["hour"])
     return None if text is None else datetime.strptime(text, "%Y-%m-%d %H:%M:%S")
+
+
+def county_daily_means(readings: DataFrame) -> DataFrame:
+    """Daily mean of each pollutant per county key and names, over all readings of the GMT day.
+
+    Long form: day, county_id, state, county, pollutant, mean, the number of
+    values averaged and the number of hours that had readings.
+    """
+    usable = usable_readings(readings).withColumn("day", F.to_date(F.col("hour")))
+    return (usable.groupBy("day", "county_id", "state", "county", "pollutant")
+            .agg(exact_mean(F.col("value")).alias("mean"),
+                 F.count("value").alias("values"),
+                 F.count_distinct("hour").alias("hours")))

@@ -404,3 +404,14 @@ PUBLISH_CURRENT_HOUR_SQL = CURRENT_HOUR_TABLE_SQL
 STREAM_LEADERBOARDS_SQL = TOP_PER_HOUR_SQL
 
 STREAM_HOURLY_DIGESTS_SQL = DIGEST_OUTBOX_ALL_HOURS_SQL
+
+COUNTY_DAILY_MEANS_SQL = f"""WITH {READINGS_CTE}
+SELECT CAST(hour AS DATE) AS day, county_id, state, county, pollutant, {_mean('TRUE')} AS mean,
+  count(value) AS "values", count(DISTINCT hour) AS hours
+FROM usable GROUP BY ALL"""
+
+ARRIVAL_DELAY_BY_HOUR_SQL = f"""WITH {READINGS_CTE},
+d AS (SELECT hour, (epoch(loaded_at) - epoch(hour) - 3600.0) / 3600.0 AS delay FROM usable)
+SELECT hour, count(*) AS readings, count(*) FILTER (WHERE delay > 1) / count(*) AS over_1h,
+  count(*) FILTER (WHERE delay > 6) / count(*) AS over_6h, max(delay) AS max_delay_hours
+FROM d GROUP BY hour"""

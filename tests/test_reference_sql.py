@@ -63,6 +63,8 @@ CASES = {
     "merge_late_readings": (jobs.merge_late_readings, sql.MERGE_LATE_READINGS_SQL),
     "late_readings_dropped": (jobs.late_readings_dropped, sql.LATE_READINGS_DROPPED_SQL),
     "stream_hourly_snapshots": (jobs.stream_hourly_snapshots, sql.STREAM_HOURLY_SNAPSHOTS_SQL),
+    "county_daily_means": (jobs.county_daily_means, sql.COUNTY_DAILY_MEANS_SQL),
+    "arrival_delay_by_hour": (jobs.arrival_delay_by_hour, sql.ARRIVAL_DELAY_BY_HOUR_SQL),
 }
 
 # Stream-fed jobs run one micro-batch per hour; they are checked on the small set only.
