@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from airtrace.functions.calendar import reference_dates, utc_timestamp
 from airtrace.operators import (digests, exports, lateness, lookups, rankings, readings, reports,
                                 snapshots)
-from airtrace.plans import batch
+from airtrace.plans import batch, outputs
 from airtrace.session import new_work_dir, read_table
 from airtrace.sources import database, manifest, snapshot_csv, tables
 from airtrace.streaming import publishing
@@ -60,7 +60,10 @@ def normalize_readings(spark, root):
 
 
 def reject_bad_readings(spark, root):
-    return readings.reject_bad_readings(raw_readings(spark, root))
+    """Write the quarantine table of unusable raw lines and return it."""
+    quarantine = new_work_dir(spark, "quarantine")
+    outputs.quarantine_bad_readings(raw_readings(spark, root), quarantine)
+    return spark.read.parquet(quarantine)
 
 
 def repeated_raw_readings(spark, root):
@@ -257,14 +260,16 @@ def render_digest(spark, root):
 
 
 def subscriber_digest_outbox(spark, root):
+    """Write the latest hour's outbox (and its unmatched side table) and return the outbox."""
     hour = current_hour(spark, root)
-    return digests.subscriber_digest_outbox(subscribers_table(spark, root),
-                                            current_snapshots(spark, root, hour), hour, DEFAULT_SENDER)
+    return outputs.write_hour_outbox(subscribers_table(spark, root), current_snapshots(spark, root, hour), hour,
+                                     DEFAULT_SENDER, new_work_dir(spark, "outbox"), new_work_dir(spark, "unmatched"))
 
 
 def digest_outbox_all_hours(spark, root):
-    return digests.digest_outbox_all_hours(subscribers_table(spark, root), all_snapshots(spark, root),
-                                           DEFAULT_SENDER)
+    """Write every hour's outbox, partitioned by hour, and return it."""
+    return outputs.write_all_hours_outbox(subscribers_table(spark, root), all_snapshots(spark, root),
+                                          DEFAULT_SENDER, new_work_dir(spark, "outbox"))
 
 
 # Batch writes, stores and tables ------------------------------------------------------------
