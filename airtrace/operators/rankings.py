@@ -52,18 +52,18 @@ def top_overall_reference_order(current: DataFrame, k: int = 10) -> DataFrame:
         "rank", "county_id", "state", "county", "overall")
 
 
-def top_pollutant(current: DataFrame, pollutant: str, k: int = 10) -> DataFrame:
+def top_pollutant(current: DataFrame, pollutant: str, k: int = 10, nulls_first: bool = False) -> DataFrame:
     """Top counties by one pollutant: rank, keys, coordinates and value."""
     p = check_pollutant(pollutant)
     valued = current.withColumn("value", F.col(p))
-    return rank_top(valued, "value", k).select(
+    return rank_top(valued, "value", k, nulls_first).select(
         "rank", "county_id", "state", "county", "latitude", "longitude", "value")
 
 
-def top_per_hour(snapshots: DataFrame, metric: str, k: int = 10) -> DataFrame:
+def top_per_hour(snapshots: DataFrame, metric: str, k: int = 10, nulls_first: bool = False) -> DataFrame:
     """Every hour's leaderboard at once: the first ``k`` rows per hour by ``metric``."""
     check_metric(metric)
-    w = Window.partitionBy("hour").orderBy(*_order("value", False))
+    w = Window.partitionBy("hour").orderBy(*_order("value", nulls_first))
     return (snapshots.withColumn("value", metric_value(metric))
             .withColumn("rank", F.row_number().over(w))
             .where(F.col("rank") <= k)

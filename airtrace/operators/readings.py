@@ -70,6 +70,15 @@ def restrict_to_calendar(raw: DataFrame, dates, keep=()) -> DataFrame:
         F.col("hour").isNotNull())
 
 
+def restrict_to_hours(readings: DataFrame, hours: DataFrame) -> DataFrame:
+    """Parsed readings whose hour is a row of ``hours`` (a calendar of any whole hours).
+
+    A calendar has at most one row per hour of its span, so it is broadcast
+    to a semi-join; the readings are never shuffled for it.
+    """
+    return readings.join(F.broadcast(hours.select("hour").distinct()), "hour", "left_semi")
+
+
 def reject_reason():
     """The first reason a raw line cannot be used, or NULL if it is usable."""
     measurement = F.col("sample_measurement")
