@@ -1,4 +1,4 @@
-"""Command line: ``python -m airtrace hourly-snapshots RAW OUTPUT [--csv] [--reference-calendar] [--overwrite]``.
+"""Command line: ``python -m airtrace hourly-snapshots RAW OUTPUT [--csv] [--standing-calendar] [--overwrite]``.
 
 Builds the hourly county snapshots from raw readings and writes one headered
 CSV folder per hour under OUTPUT. RAW is a Parquet table of raw readings, or
@@ -12,7 +12,7 @@ import argparse
 import sys
 
 from airtrace.catalog import SOURCE_FILES
-from airtrace.functions.calendar import reference_dates
+from airtrace.functions.calendar import standing_calendar_dates
 from airtrace.plans.batch import run_hourly_snapshots
 from airtrace.session import build_session
 
@@ -24,7 +24,7 @@ def main(argv=None) -> int:
     hourly.add_argument("raw")
     hourly.add_argument("output")
     hourly.add_argument("--csv", action="store_true", help="RAW is a folder of the six pollutant CSV files")
-    hourly.add_argument("--reference-calendar", action="store_true",
+    hourly.add_argument("--standing-calendar", action="store_true",
                         help="only days 1 and 2 of each month of 2019, without 1 January")
     hourly.add_argument("--overwrite", action="store_true", help="replace hour folders that exist")
     hourly.add_argument("--master", default=None, help="Spark master; default: the session's own")
@@ -35,7 +35,7 @@ def main(argv=None) -> int:
         raw, fmt = [f"{args.raw.rstrip('/')}/{name}" for name in SOURCE_FILES], "csv"
     else:
         raw, fmt = args.raw, "parquet"
-    dates = reference_dates() if args.reference_calendar else None
+    dates = standing_calendar_dates() if args.standing_calendar else None
     folders = run_hourly_snapshots(spark, raw, args.output, dates=dates, raw_format=fmt, overwrite=args.overwrite)
     print(f"wrote {len(folders)} hour folders under {args.output}")
     return 0

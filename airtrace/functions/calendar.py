@@ -13,11 +13,11 @@ from datetime import date, datetime, timedelta, timezone
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# The calendar of the original hourly job: days 1 and 2 of every month of
+# The standing calendar of the hourly job: days 1 and 2 of every month of
 # 2019, except 1 January (552 hours).
-REFERENCE_YEAR = 2019
-REFERENCE_DAYS = (1, 2)
-REFERENCE_SKIP = ("2019-01-01",)
+STANDING_YEAR = 2019
+STANDING_DAYS = (1, 2)
+STANDING_SKIP = ("2019-01-01",)
 
 
 def calendar_dates(year: int, days_of_month=None, skip_dates=()) -> list[str]:
@@ -34,8 +34,8 @@ def calendar_dates(year: int, days_of_month=None, skip_dates=()) -> list[str]:
     return out
 
 
-def reference_dates() -> list[str]:
-    return calendar_dates(REFERENCE_YEAR, REFERENCE_DAYS, REFERENCE_SKIP)
+def standing_calendar_dates() -> list[str]:
+    return calendar_dates(STANDING_YEAR, STANDING_DAYS, STANDING_SKIP)
 
 
 def utc_timestamp(value) -> Column:

@@ -15,7 +15,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airtrace.functions.calendar import reference_dates, utc_timestamp
+from airtrace.functions.calendar import standing_calendar_dates, utc_timestamp
 from airtrace.operators import (digests, exports, lateness, lookups, rankings, readings, reports,
                                 snapshots)
 from airtrace.plans import batch, outputs
@@ -79,7 +79,7 @@ def filter_hour(spark, root):
 
 
 def restrict_to_calendar(spark, root):
-    return readings.restrict_to_calendar(raw_readings(spark, root), reference_dates())
+    return readings.restrict_to_calendar(raw_readings(spark, root), standing_calendar_dates())
 
 
 # Snapshots --------------------------------------------------------------------------------
@@ -292,7 +292,7 @@ def hourly_snapshots(spark, root):
 
 
 def hourly_snapshots_reference_calendar(spark, root):
-    return hourly_snapshots_job(spark, root, dates=reference_dates())
+    return hourly_snapshots_job(spark, root, dates=standing_calendar_dates())
 
 
 def write_hourly_csv(spark, root):

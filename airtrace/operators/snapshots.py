@@ -1,10 +1,9 @@
 """Hourly county snapshots: pollutant means per county and GMT hour, plus one location.
 
-The batch job of the source system filtered, averaged and joined each hour
-separately (six aggregates and five full outer joins per hour, in a driver
-loop). Here the hour is a grouping key: one scan, one aggregate with six
-conditional means, and a window over the aggregated rows to share one
-location per (hour, county_id).
+The hour is a grouping key rather than a loop: one scan, one aggregate with
+six conditional means (in place of a chain of full outer joins between
+per-pollutant aggregates), and a window over the aggregated rows to share
+one location per (hour, county_id).
 """
 
 from __future__ import annotations

@@ -25,7 +25,7 @@ CSV_COLUMNS = ("county_id", "state", "county") + POLLUTANTS + ("latitude", "long
 # Read-side stand-in for "no value": an empty unquoted field becomes it (and then NULL), while a
 # quoted empty field stays an empty string.
 READ_NULL = "\u0000"
-# The header of the original job's files: names capitalised.
+# An older header layout: State and County capitalised.
 LEGACY_HEADER = {"state": "State", "county": "County"}
 
 

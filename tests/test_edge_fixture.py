@@ -5,7 +5,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from airtrace.functions.calendar import reference_dates
+from airtrace.functions.calendar import standing_calendar_dates
 from airtrace.operators import digests, lookups, rankings, reports
 from airtrace.operators.readings import normalize_readings, restrict_to_calendar
 from airtrace.operators.snapshots import align_pollutants, hourly_snapshots
@@ -30,12 +30,12 @@ def _as_dict(df):
 
 @pytest.fixture(scope="module")
 def current(spark):
-    snaps = hourly_snapshots(restrict_to_calendar(raw_frame(spark), reference_dates()))
+    snaps = hourly_snapshots(restrict_to_calendar(raw_frame(spark), standing_calendar_dates()))
     return snaps.where(F.col("hour") == F.lit(H0)).cache()
 
 
 def test_snapshots_with_reference_calendar(spark):
-    snaps = hourly_snapshots(restrict_to_calendar(raw_frame(spark), reference_dates()))
+    snaps = hourly_snapshots(restrict_to_calendar(raw_frame(spark), standing_calendar_dates()))
     assert _as_dict(snaps) == EXPECTED_CALENDAR_SNAPSHOTS
 
 

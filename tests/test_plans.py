@@ -4,7 +4,7 @@ no Cartesian or full outer join, filters pushed to the scan, results independent
 from datetime import datetime
 
 from airtrace import jobs
-from airtrace.functions.calendar import reference_dates
+from airtrace.functions.calendar import standing_calendar_dates
 from airtrace.operators.readings import filter_hour, normalize_readings, restrict_to_calendar
 from airtrace.operators.snapshots import align_pollutants, hourly_snapshots
 from airtrace.session import read_table
@@ -41,7 +41,7 @@ def test_hour_filter_reaches_the_scan(spark):
 
 def test_calendar_filter_reaches_the_scan(spark):
     raw = read_table(spark, data_dir("sf0.001"), "aq_readings")
-    plan = _plan(restrict_to_calendar(raw, reference_dates()))
+    plan = _plan(restrict_to_calendar(raw, standing_calendar_dates()))
     pushed = plan[plan.index("PushedFilters"):].split("\n")[0]
     assert "In(date_gmt" in pushed
 
