@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airtrace.functions.parsing import hour_label
+from airtrace.session import hadoop_fs, list_children, path_exists
 
 # Characters a manifest line may end with that are not part of the path.
 TRAILING = r"[/\r]+$"
@@ -49,6 +52,22 @@ def manifest_lines(hours: DataFrame, root: str = "store://hourly-snapshots") ->
 
 
 def write_manifest(lines: DataFrame, path: str) -> None:
-    """Write the lines as one UTF-8 text file, one line per row, in ``line_no`` order."""
+    """Write the lines as one UTF-8 text file at ``path``, one line per row, in ``line_no`` order.
+
+    One task writes the (small, one line per hour) manifest into a staging
+    folder of this call; its single part file is then renamed to ``path``.
+    """
+    spark = lines.sparkSession
+    if path_exists(spark, path):
+        raise FileExistsError(f"manifest already exists: {path}")
+    staging = f"{path}._staging-{uuid.uuid4().hex[:12]}"
     (lines.repartition(1).sortWithinPartitions("line_no").select("line")
-     .write.option("lineSep", "\n").text(path))
+     .write.option("lineSep", "\n").text(staging))
+    fs, _ = hadoop_fs(spark, staging)
+    jpath = spark._jvm.org.apache.hadoop.fs.Path
+    parts = [n for n in list_children(spark, staging) if n.startswith("part-")]
+    if parts:
+        fs.rename(jpath(f"{staging}/{parts[0]}"), jpath(path))
+    else:
+        fs.create(jpath(path)).close()
+    fs.delete(jpath(staging), True)
