@@ -40,19 +40,25 @@ def _maybe_broadcast(df: DataFrame, rows: int) -> DataFrame:
     return F.broadcast(df) if rows <= BROADCAST_MAX_HOURS else df
 
 
+def _span(usable: DataFrame):
+    """First and last hour and the number of hours between them (one scalar row)."""
+    bounds = usable.agg(F.min("hour").alias("lo"), F.max("hour").alias("hi")).first()
+    if bounds["lo"] is None:
+        return None, None, 0
+    return bounds["lo"], bounds["hi"], int((bounds["hi"] - bounds["lo"]).total_seconds() // 3600) + 1
+
+
 def flag_late(readings: DataFrame, lateness: timedelta = timedelta(hours=1)) -> DataFrame:
-    """Usable readings (with ``loaded_at``) plus ``late`` and, for late ones, ``max_hour_seen``."""
+    """Usable readings (with ``loaded_at``) plus a ``late`` flag."""
     usable = usable_readings(readings)
     first_arrival = usable.groupBy("hour").agg(F.min("loaded_at").alias("first_load"))
-    # One scalar pair bounds the per-hour grid below.
-    bounds = usable.agg(F.min("hour").alias("lo"), F.max("hour").alias("hi"),
-                        F.count(F.lit(1)).alias("n")).first()
-    if bounds["n"] == 0:
-        return usable.withColumn("late", F.lit(False)).withColumn("max_hour_seen", F.lit(None).cast("timestamp"))
-    span_hours = int((bounds["hi"] - bounds["lo"]).total_seconds() // 3600) + 1
+    # One scalar row bounds the per-hour grid below.
+    lo, hi, span_hours = _span(usable)
+    if span_hours == 0:
+        return usable.withColumn("late", F.lit(False))
     spark = readings.sparkSession
     grid = spark.range(span_hours).select(
-        (F.lit(bounds["lo"]).cast("timestamp") + F.make_dt_interval(F.lit(0), F.col("id").cast("int"))).alias("hour"))
+        (F.lit(lo).cast("timestamp") + F.make_dt_interval(F.lit(0), F.col("id").cast("int"))).alias("hour"))
     # Earliest landing time of any reading whose hour is >= each grid hour.
     suffix = Window.orderBy(F.col("hour").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     thresholds = (grid.join(first_arrival, "hour", "left")
@@ -66,7 +72,7 @@ def flag_late(readings: DataFrame, lateness: timedelta = timedelta(hours=1)) ->
     return flagged
 
 
-def max_hour_seen(late: DataFrame, readings: DataFrame) -> DataFrame:
+def max_hour_seen(late: DataFrame, readings: DataFrame, span_hours: int | None = None) -> DataFrame:
     """Attach M(loaded_at): the greatest hour among readings that landed strictly earlier.
 
     First arrivals sorted by time give a step function; each step is an
@@ -85,7 +91,10 @@ def max_hour_seen(late: DataFrame, readings: DataFrame) -> DataFrame:
     day_to = F.coalesce(F.to_date("until"), F.lit(last_day))
     bounded = steps.select("start", "until", "seen", F.explode(
         F.sequence(F.to_date("start"), F.greatest(F.to_date("start"), day_to))).alias("day"))
-    joined = late.withColumn("day", F.to_date("loaded_at")).join(F.broadcast(bounded), "day", "inner")
+    # Steps are at most one per hour of the span, each exploded over the days it covers.
+    if span_hours is not None and 2 * span_hours <= BROADCAST_MAX_HOURS:
+        bounded = F.broadcast(bounded)
+    joined = late.withColumn("day", F.to_date("loaded_at")).join(bounded, "day", "inner")
     in_step = (F.col("start") < F.col("loaded_at")) & (F.col("until").isNull() | (F.col("loaded_at") <= F.col("until")))
     return joined.where(in_step).drop("day", "start", "until").withColumnRenamed("seen", "max_hour_seen")
 
@@ -93,14 +102,15 @@ def max_hour_seen(late: DataFrame, readings: DataFrame) -> DataFrame:
 def late_readings_dropped(readings: DataFrame, lateness: timedelta = timedelta(hours=1)) -> DataFrame:
     """The readings an hourly event-time stream drops as too late, with the greatest hour seen before each."""
     late = flag_late(readings, lateness).where("late")
-    return max_hour_seen(late, readings).select(
+    _, _, span_hours = _span(usable_readings(readings))
+    return max_hour_seen(late, readings, span_hours).select(
         "pollutant", "hour", "county_id", "state", "county", "value", "loaded_at", "max_hour_seen")
 
 
 def closed_hour_snapshots(readings: DataFrame, lateness: timedelta = timedelta(hours=1)) -> DataFrame:
     """Snapshots of the hours a watermarked stream has closed, over the readings it kept."""
     flagged = flag_late(readings, lateness)
-    newest = usable_readings(readings).agg(F.max("hour").alias("m")).first()["m"]
+    _, newest, _ = _span(usable_readings(readings))
     if newest is None:
         return hourly_snapshots(flagged.where(F.lit(False)))
     watermark = F.lit(newest).cast("timestamp") - _interval(lateness)

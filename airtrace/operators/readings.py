@@ -70,13 +70,20 @@ def restrict_to_calendar(raw: DataFrame, dates, keep=()) -> DataFrame:
         F.col("hour").isNotNull())
 
 
+# Calendars up to this many hours (114 years) are broadcast to the semi-join.
+CALENDAR_BROADCAST_MAX = 1_000_000
+
+
 def restrict_to_hours(readings: DataFrame, hours: DataFrame) -> DataFrame:
     """Parsed readings whose hour is a row of ``hours`` (a calendar of any whole hours).
 
-    A calendar has at most one row per hour of its span, so it is broadcast
-    to a semi-join; the readings are never shuffled for it.
+    The calendar's distinct hours are counted; under the bound they are
+    broadcast to a semi-join, so the readings are never shuffled for it.
     """
-    return readings.join(F.broadcast(hours.select("hour").distinct()), "hour", "left_semi")
+    calendar = hours.select("hour").distinct()
+    if calendar.count() <= CALENDAR_BROADCAST_MAX:
+        calendar = F.broadcast(calendar)
+    return readings.join(calendar, "hour", "left_semi")
 
 
 def reject_reason():
