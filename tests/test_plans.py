@@ -75,3 +75,15 @@ def test_matched_plus_unmatched_is_everyone(spark):
     root = data_dir("odd")
     total = jobs.subscribers_table(spark, root).count()
     assert jobs.match_subscribers(spark, root).count() + jobs.unmatched_subscribers(spark, root).count() == total
+
+
+def test_digest_join_without_broadcast_gives_the_same_rows(spark):
+    from airtrace.operators import digests
+    root = data_dir("sf0.001")
+    subs, snaps = jobs.subscribers_table(spark, root), jobs.all_snapshots(spark, root)
+    broadcast = digests.digest_outbox_all_hours(subs, snaps, "a@example.com")
+    shuffled = digests.digest_outbox_all_hours(subs, snaps, "a@example.com", broadcast_max_rows=0)
+    assert sorted(broadcast.collect(), key=str) == sorted(shuffled.collect(), key=str)
+    current = jobs.current_snapshots(spark, root)
+    assert (sorted(digests.match_subscribers(subs, current).collect(), key=str)
+            == sorted(digests.match_subscribers(subs, current, broadcast_max_rows=0).collect(), key=str))
