@@ -28,14 +28,17 @@ DEFAULT_SENDER = "alerts@airtrace.example"
 
 
 def raw_readings(spark: SparkSession, root: str) -> DataFrame:
+    """The raw readings table: every reading line as text."""
     return read_table(spark, root, "aq_readings")
 
 
 def parsed_readings(spark: SparkSession, root: str) -> DataFrame:
+    """The raw readings parsed into typed rows."""
     return readings.normalize_readings(raw_readings(spark, root))
 
 
 def all_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly snapshots of every hour present in the raw readings."""
     return snapshots.hourly_snapshots(parsed_readings(spark, root))
 
 
@@ -56,6 +59,7 @@ def current_snapshots(spark: SparkSession, root: str, hour: datetime | None = No
 # Readings ---------------------------------------------------------------------------------
 
 def normalize_readings(spark, root):
+    """Every raw line as a typed reading: pollutant, UTC hour, county key, names, location, value."""
     return parsed_readings(spark, root)
 
 
@@ -67,44 +71,54 @@ def reject_bad_readings(spark, root):
 
 
 def repeated_raw_readings(spark, root):
+    """Raw lines sent more than once, with their copy count and first and last landing time."""
     return readings.repeated_raw_readings(raw_readings(spark, root))
 
 
 def county_name_conflicts(spark, root):
+    """County keys reported under more than one spelling, with readings per spelling."""
     return readings.county_name_conflicts(parsed_readings(spark, root))
 
 
 def filter_hour(spark, root):
+    """The parsed readings of the latest hour (the hour the current table shows)."""
     return readings.filter_hour(raw_readings(spark, root), current_hour(spark, root))
 
 
 def restrict_to_calendar(spark, root):
+    """Parsed readings on the standing calendar's days (days 1 and 2 of each month of 2019, not 1 January)."""
     return readings.restrict_to_calendar(raw_readings(spark, root), standing_calendar_dates())
 
 
 # Snapshots --------------------------------------------------------------------------------
 
 def county_hour_means(spark, root):
+    """Long-form means per county, names, hour and pollutant."""
     return snapshots.county_hour_means(parsed_readings(spark, root))
 
 
 def pollutant_locations(spark, root):
+    """One coordinate pair per county key, pollutant and hour."""
     return snapshots.pollutant_locations(parsed_readings(spark, root))
 
 
 def county_locations(spark, root):
+    """The coordinate pair each county key shows in each hour."""
     return snapshots.county_locations(parsed_readings(spark, root))
 
 
 def align_pollutants(spark, root):
+    """Six pollutant means side by side per county, names and hour, without location."""
     return snapshots.align_pollutants(parsed_readings(spark, root))
 
 
 def snapshot_coverage_by_hour(spark, root):
+    """Per hour: county rows, complete rows, rows per pollutant and rows with a location."""
     return snapshots.snapshot_coverage_by_hour(all_snapshots(spark, root))
 
 
 def county_location_changes(spark, root):
+    """Hours where a county's chosen location differs from its previous hour."""
     return snapshots.county_location_changes(county_locations(spark, root))
 
 
@@ -117,24 +131,29 @@ def busiest_county_id(spark, root) -> str:
 
 
 def county_hourly_history(spark, root):
+    """Every hour of the busiest county key, with its overall score."""
     return snapshots.county_hourly_history(all_snapshots(spark, root), busiest_county_id(spark, root))
 
 
 # Current hour -----------------------------------------------------------------------------
 
 def current_hour_table(spark, root):
+    """The current table: every county row of the latest hour."""
     return current_snapshots(spark, root)
 
 
 def overall_score(spark, root):
+    """The published overall score (six means over five) of each current county."""
     return lookups.scored(current_snapshots(spark, root), "sum_over_5")
 
 
 def overall_score_mean_present(spark, root):
+    """The mean of whichever pollutant means each current county has."""
     return lookups.scored(current_snapshots(spark, root), "mean_present")
 
 
 def select_pollutant(spark, root):
+    """PM2.5 with names and coordinates for every current county."""
     return lookups.select_pollutant(current_snapshots(spark, root), DEFAULT_POLLUTANT)
 
 
@@ -154,108 +173,132 @@ def shared_county_name(current: DataFrame):
 
 
 def filter_state(spark, root):
+    """Current rows of the state with the most counties."""
     current = current_snapshots(spark, root)
     return lookups.filter_state(current, busiest_state(current))
 
 
 def county_detail(spark, root):
+    """Current values of the county name pair shared by the most county keys."""
     current = current_snapshots(spark, root)
     state, county = shared_county_name(current)
     return lookups.county_detail(current, state, county)
 
 
 def list_states(spark, root):
+    """Distinct state names of the current hour, in order."""
     return lookups.list_states(current_snapshots(spark, root))
 
 
 def list_counties(spark, root):
+    """Distinct county names of the busiest state in the current hour, in order."""
     current = current_snapshots(spark, root)
     return lookups.list_counties(current, busiest_state(current))
 
 
 def first_county_row(spark, root):
+    """One snapshot row per hour and name pair: the smallest county key."""
     return lookups.first_county_row(all_snapshots(spark, root))
 
 
 # Rankings ---------------------------------------------------------------------------------
 
 def top_overall(spark, root):
+    """Top ten current counties by overall score, as the leaderboard page receives them."""
     return rankings.top_overall(current_snapshots(spark, root))
 
 
 def top_overall_located(spark, root):
+    """The overall top ten with keys and coordinates, for the leaderboard map."""
     return rankings.top_overall_located(current_snapshots(spark, root))
 
 
 def top_overall_reference_order(spark, root):
+    """The overall top ten with missing scores first."""
     return rankings.top_overall_reference_order(current_snapshots(spark, root))
 
 
 def top_pollutant(spark, root):
+    """Top ten current counties by PM2.5, with coordinates."""
     return rankings.top_pollutant(current_snapshots(spark, root), DEFAULT_POLLUTANT)
 
 
 def top_per_hour(spark, root):
+    """Every hour's PM2.5 top ten at once."""
     return rankings.top_per_hour(all_snapshots(spark, root), DEFAULT_POLLUTANT)
 
 
 def current_leaderboards(spark, root):
+    """All seven leaderboards of the current hour (overall and each pollutant) in one table."""
     return rankings.current_leaderboards(current_snapshots(spark, root))
 
 
 def leaderboard_display(spark, root):
+    """The front page's PM2.5 table with values shown as rounded text."""
     return rankings.leaderboard_display(current_snapshots(spark, root), DEFAULT_POLLUTANT)
 
 
 # Exports and display ----------------------------------------------------------------------
 
 def leaderboard_json(spark, root):
+    """Each hour's PM2.5 leaderboard as the map page's JSON document."""
     return exports.leaderboard_json(all_snapshots(spark, root), DEFAULT_POLLUTANT)
 
 
 def county_json(spark, root):
+    """The county page's JSON document for every name pair and hour."""
     return exports.county_json(all_snapshots(spark, root))
 
 
 def county_list_json(spark, root):
+    """Per state of the current hour, the county dropdown's JSON list."""
     return exports.county_list_json(current_snapshots(spark, root))
 
 
 def display_round(spark, root):
+    """Current measures rounded by the pages' display rule."""
     return reports.display_rounded(current_snapshots(spark, root))
 
 
 def display_value(spark, root):
+    """Current measures as the text a county page shows."""
     return reports.display_text(current_snapshots(spark, root))
 
 
 def county_report(spark, root):
+    """Six ordered, labelled pollutant rows per snapshot row."""
     return reports.county_report(all_snapshots(spark, root))
 
 
 def county_page_rows(spark, root):
+    """The county page's six display rows for every current county."""
     return reports.county_page_rows(current_snapshots(spark, root))
 
 
 # Subscribers and digests ------------------------------------------------------------------
 
 def subscribers_table(spark, root):
+    """The subscriptions table."""
     return read_table(spark, root, "subscribers")
 
 
 def match_subscribers(spark, root):
+    """Subscriptions paired with the current county row their names name."""
     return digests.match_subscribers(subscribers_table(spark, root), current_snapshots(spark, root))
 
 
 def unmatched_subscribers(spark, root):
+    """Subscriptions naming no current county; they get no digest."""
     return digests.unmatched_subscribers(subscribers_table(spark, root), current_snapshots(spark, root))
 
 
 def subscription_match_report(spark, root):
+    """Per typed name pair: subscriptions and whether the current hour has that county."""
     return digests.subscription_match_report(subscribers_table(spark, root), current_snapshots(spark, root))
 
 
 def render_digest(spark, root):
+    """The HTML digest of every matched subscription."""
     return digests.render_digest(match_subscribers(spark, root))
 
 
@@ -275,6 +318,7 @@ def digest_outbox_all_hours(spark, root):
 # Batch writes, stores and tables ------------------------------------------------------------
 
 def _raw_path(root: str) -> str:
+    """Path of the raw readings table under ``root``."""
     return f"{root.rstrip('/')}/aq_readings.parquet"
 
 
@@ -288,20 +332,24 @@ def hourly_snapshots_job(spark, root, dates=None):
 
 
 def hourly_snapshots(spark, root):
+    """Run the hourly job (one CSV folder per hour) and return the rows it wrote."""
     return hourly_snapshots_job(spark, root)
 
 
 def hourly_snapshots_reference_calendar(spark, root):
+    """Run the hourly job on the standing calendar only and return the rows it wrote."""
     return hourly_snapshots_job(spark, root, dates=standing_calendar_dates())
 
 
 def write_hourly_csv(spark, root):
+    """Write every hour's snapshot folder and report files and rows per folder."""
     out = new_work_dir(spark, "hourly-csv")
     folders = snapshot_csv.write_hourly_csv(all_snapshots(spark, root), out)
     return snapshot_csv.folder_report(spark, out, folders)
 
 
 def manifest_paths(spark, root):
+    """The replay manifest as clean folder paths in replay order, with the hour each names."""
     return manifest.manifest_paths(read_table(spark, root, "hour_manifest"))
 
 
@@ -332,6 +380,7 @@ def replace_current_table(spark, root):
 
 
 def subscribers_database_round_trip(spark, root):
+    """Subscriptions stored in a database table through JDBC and read back."""
     return database.subscribers_round_trip(subscribers_table(spark, root))
 
 
@@ -362,6 +411,7 @@ def merge_late_readings(spark, root):
 
 
 def late_readings_dropped(spark, root):
+    """Readings a one-hour-late watermarked stream drops, with the greatest hour seen before each."""
     return lateness.late_readings_dropped(readings.normalize_readings(raw_readings(spark, root), keep=("loaded_at",)))
 
 
@@ -391,6 +441,7 @@ def publish_current_hour(spark, root, max_files_per_trigger: int = 1):
 
 
 def stream_leaderboards(spark, root, max_files_per_trigger: int = 24):
+    """Stream the stored hours into a PM2.5 leaderboard table, one leaderboard per hour."""
     store = _snapshot_files(spark, root)
     out = new_work_dir(spark, "leaderboards")
     query = publishing.start_leaderboard_stream(
@@ -402,6 +453,7 @@ def stream_leaderboards(spark, root, max_files_per_trigger: int = 24):
 
 
 def stream_hourly_digests(spark, root, max_files_per_trigger: int = 24):
+    """Stream the stored hours into the digest outbox, one partition per hour."""
     store = _snapshot_files(spark, root)
     out = new_work_dir(spark, "outbox")
     query = publishing.start_digest_stream(
@@ -414,9 +466,11 @@ def stream_hourly_digests(spark, root, max_files_per_trigger: int = 24):
 # Added reports ---------------------------------------------------------------------------------
 
 def county_daily_means(spark, root):
+    """Daily mean of each pollutant per county over all readings of the GMT day."""
     return snapshots.county_daily_means(parsed_readings(spark, root))
 
 
 def arrival_delay_by_hour(spark, root):
+    """How late each hour's readings land: shares over one and six hours, and the worst delay."""
     return lateness.arrival_delay_by_hour(
         readings.normalize_readings(raw_readings(spark, root), keep=("loaded_at",)))
