@@ -2,19 +2,22 @@
 
 Each delivery of the hourly trigger runs ``ReplayPublisher.on_delivery``
 once: it publishes the next unpublished manifest entry (replacing the
-current table), and only then appends a row to the progress log. The log is
-the resume point: after a stop, the next delivery continues with the next
-entry. Past the end of the manifest the current table is left unchanged.
+current table), and only then writes its progress record. The progress log
+is one small JSON file per delivery, named by its sequence number and
+written by the driver (as Spark's own streaming offset logs are); it is the
+resume point: after a stop, the next delivery continues with the next entry.
+Past the end of the manifest the current table is left unchanged.
 """
 
 from __future__ import annotations
 
-from datetime import datetime
+import json
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from airtrace.session import path_exists
+from airtrace.session import hadoop_fs, list_children, path_exists
 from airtrace.sources.manifest import manifest_paths
 from airtrace.sources.snapshot_csv import read_snapshot_folders
 from airtrace.sources.tables import replace_table
@@ -30,6 +33,15 @@ def ordered_deliveries(messages: DataFrame) -> DataFrame:
     return messages.select(F.row_number().over(w).cast("long").alias("seq"), "message_id", "publish_time")
 
 
+def _iso_utc(value):
+    """A timestamp as ISO-8601 text in UTC (naive values are in the local time zone, as collected)."""
+    if value is None:
+        return None
+    if value.tzinfo is None:
+        value = value.astimezone()
+    return value.astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%S.%fZ")
+
+
 class ReplayPublisher:
     """Publishes manifest entries in order into a current table, logging each delivery."""
 
@@ -46,16 +58,27 @@ class ReplayPublisher:
         self._published = None
 
     def published_count(self) -> int:
-        """Deliveries already handled, read from the log once and then kept up to date."""
+        """Deliveries already handled: the number of progress records (one folder listing)."""
         if self._published is None:
-            self._published = (self.spark.read.parquet(self.log_root).count()
-                               if path_exists(self.spark, self.log_root) else 0)
+            self._published = sum(1 for n in list_children(self.spark, self.log_root) if n.endswith(".json"))
         return self._published
 
     def log(self) -> DataFrame:
-        if not path_exists(self.spark, self.log_root):
+        """The progress log: one row per handled delivery."""
+        if self.published_count() == 0:
             return self.spark.createDataFrame([], LOG_SCHEMA)
-        return self.spark.read.parquet(self.log_root)
+        return self.spark.read.schema(LOG_SCHEMA).json(self.log_root)
+
+    def _record(self, seq, message_id, publish_time, line_no, hour, rows) -> None:
+        record = {"seq": seq, "message_id": message_id, "publish_time": _iso_utc(publish_time),
+                  "line_no": line_no, "hour": _iso_utc(hour), "rows": rows}
+        fs, _ = hadoop_fs(self.spark, self.log_root)
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.log_root}/{seq:010d}.json")
+        out = fs.create(path, True)
+        try:
+            out.write(bytearray((json.dumps(record) + "\n").encode("utf-8")))
+        finally:
+            out.close()
 
     def on_delivery(self, message_id: int, publish_time: datetime) -> None:
         """Handle one trigger delivery: publish the next entry, then advance the log."""
@@ -76,7 +99,5 @@ class ReplayPublisher:
                 rows = published.count()
             else:
                 rows = 0
-        entry_row = self.spark.createDataFrame(
-            [(seq, message_id, publish_time, line_no, hour, rows)], LOG_SCHEMA)
-        entry_row.coalesce(1).write.mode("append").parquet(self.log_root)
+        self._record(seq, message_id, publish_time, line_no, hour, rows)
         self._published = seq

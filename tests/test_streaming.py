@@ -154,3 +154,28 @@ def test_digest_stream_matches_each_hour(spark, workdir):
     outbox = publishing.read_hours(spark, out).collect()
     assert sorted((r["hour"].hour, r["recipient"]) for r in outbox) == [
         (0, "a@example.com"), (1, "a@example.com"), (1, "h@example.com"), (2, "a@example.com")]
+
+
+def test_replay_publishes_in_order_and_resumes(spark, workdir):
+    from airtrace.plans.replay import ReplayPublisher
+    from airtrace.sources import snapshot_csv
+    snaps = _snapshot_hours(spark)
+    store = os.path.join(workdir, "hours")
+    snapshot_csv.write_hourly_csv(snaps, store)
+    # Made-up manifest lines: two hours, a blank line, an hour without a folder.
+    lines = spark.createDataFrame(
+        [(0, "s://h/2019-01-02-01:00/"), (1, "s://h/2019-01-02-00:00\r"), (2, ""), (3, "s://h/2019-01-02-05:00/")],
+        "line_no bigint, line string")
+    log_root, data = os.path.join(workdir, "log"), os.path.join(workdir, "current")
+    first = ReplayPublisher(spark, lines, store, "t_replay", data, log_root)
+    first.on_delivery(11, datetime(2019, 1, 2, 1, 5))
+    assert {r["hour"] for r in tables.read_current(spark, "t_replay").collect()} == {datetime(2019, 1, 2, 1)}
+    # A new publisher (after a stop) resumes at the next entry.
+    again = ReplayPublisher(spark, lines, store, "t_replay", data, log_root)
+    for i, t in enumerate((12, 13, 14)):
+        again.on_delivery(t, datetime(2019, 1, 2, 2 + i, 5))
+    assert {r["hour"] for r in tables.read_current(spark, "t_replay").collect()} == set()
+    got = [(r["seq"], r["message_id"], r["line_no"], r["hour"], r["rows"])
+           for r in again.log().orderBy("seq").collect()]
+    assert got == [(1, 11, 0, datetime(2019, 1, 2, 1), 2), (2, 12, 1, datetime(2019, 1, 2, 0), 1),
+                   (3, 13, 3, datetime(2019, 1, 2, 5), 0), (4, 14, None, None, None)]
