@@ -70,10 +70,14 @@ def start_snapshot_stream(raw_stream: DataFrame, store_root: str, checkpoint: st
 
 def read_raw_stream(spark: SparkSession, path: str, schema, fmt: str = "parquet",
                     max_files_per_trigger: int | None = None) -> DataFrame:
-    """Raw readings as a file stream with a declared schema (streams cannot infer one safely)."""
+    """Raw readings as a file stream with a declared schema (streams cannot infer one safely).
+
+    CSV headers are checked against the schema's names, so a file with
+    reordered or different columns fails instead of binding by position.
+    """
     reader = spark.readStream.schema(schema).format(fmt)
     if fmt == "csv":
-        reader = reader.option("header", True)
+        reader = reader.option("header", True).option("enforceSchema", False)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.load(path)
