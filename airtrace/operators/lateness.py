@@ -33,8 +33,10 @@ def _interval(td: timedelta):
 
 
 def _ceil_hour(ts):
-    floor = F.date_trunc("hour", ts)
-    return F.when(floor == ts, floor).otherwise(floor + F.expr("INTERVAL 1 HOUR"))
+    """The first whole UTC hour at or after ``ts`` (epoch arithmetic, independent of the session time zone)."""
+    micros = F.unix_micros(ts)
+    hour_micros = F.lit(3_600_000_000)
+    return F.timestamp_micros(F.ceil(micros / hour_micros).cast("long") * hour_micros)
 
 
 def _maybe_broadcast(df: DataFrame, rows: int) -> DataFrame:

@@ -163,7 +163,8 @@ def county_daily_means(readings: DataFrame) -> DataFrame:
     Long form: day, county_id, state, county, pollutant, mean, the number of
     values averaged and the number of hours that had readings.
     """
-    usable = usable_readings(readings).withColumn("day", F.to_date(F.col("hour")))
+    utc_day = F.to_date(F.to_utc_timestamp(F.col("hour"), F.current_timezone()))
+    usable = usable_readings(readings).withColumn("day", utc_day)
     return (usable.groupBy("day", "county_id", "state", "county", "pollutant")
             .agg(exact_mean(F.col("value")).alias("mean"),
                  F.count("value").alias("values"),

@@ -87,3 +87,20 @@ def test_digest_join_without_broadcast_gives_the_same_rows(spark):
     current = jobs.current_snapshots(spark, root)
     assert (sorted(digests.match_subscribers(subs, current).collect(), key=str)
             == sorted(digests.match_subscribers(subs, current, broadcast_max_rows=0).collect(), key=str))
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark):
+    from airtrace import reference_sql as sql
+    from tests.compare import assert_same_bag, duck, rows_of_duck, rows_of_spark
+    root = data_dir("sf0.001")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        for job, query in ((jobs.hourly_snapshots, sql.HOURLY_SNAPSHOTS_SQL),
+                           (jobs.county_daily_means, sql.COUNTY_DAILY_MEANS_SQL),
+                           (jobs.late_readings_dropped, sql.LATE_READINGS_DROPPED_SQL),
+                           (jobs.build_replay_manifest, sql.BUILD_REPLAY_MANIFEST_SQL)):
+            df = job(spark, root)
+            assert_same_bag(rows_of_spark(df), rows_of_duck(duck(root), query), df.columns)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
