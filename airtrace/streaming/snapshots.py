@@ -7,12 +7,13 @@ closed window are dropped. The shared county location needs a window over
 the closed rows, which streams do not allow, so it is computed per
 micro-batch inside ``foreachBatch`` before the hours are written.
 
-Spark drops a late row against the watermark of the previous micro-batch.
-When each arrival is its own trigger and Spark has run its idle batch after
-the watermark moved, a row is dropped exactly when ``hour + 1h <= M - L``
-(M: greatest hour landed before it), which is what
-``airtrace.operators.lateness`` computes on a whole table. Arrivals packed
-into back-to-back batches can keep a row that is one batch late.
+The query has one stateful operator, so it runs with a single watermark
+(``spark.sql.streaming.statefulOperator.allowMultiple=false``): late rows in
+a micro-batch are judged against the watermark computed from all earlier
+batches. With one landing time per trigger, a reading is dropped exactly
+when ``hour + 1h <= M - L`` (M: greatest hour landed before it), which is
+what ``airtrace.operators.lateness`` computes on a whole table. Readings
+that land in the same micro-batch do not move the watermark for each other.
 """
 
 from __future__ import annotations
@@ -65,7 +66,18 @@ def start_snapshot_stream(raw_stream: DataFrame, store_root: str, checkpoint: st
               .foreachBatch(write_batch))
     if trigger:
         writer = writer.trigger(**trigger)
-    return writer.start()
+    spark = raw_stream.sparkSession
+    key = "spark.sql.streaming.statefulOperator.allowMultiple"
+    before = spark.conf.get(key, None)
+    # The started query keeps its own copy of the session settings; restore the caller's afterwards.
+    spark.conf.set(key, "false")
+    try:
+        return writer.start()
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
 
 
 def read_raw_stream(spark: SparkSession, path: str, schema, fmt: str = "parquet",

@@ -76,6 +76,16 @@ def test_stream_equals_closed_hours_of_kept_readings(spark, workdir):
     assert [r["co"] for r in lake0] == [1.0]
 
 
+def test_back_to_back_arrivals_in_one_run(spark, workdir):
+    """All arrivals queued at once, one file per trigger, in a single run."""
+    inbox, store, ckpt = (os.path.join(workdir, n) for n in ("inbox", "store", "ckpt"))
+    _write_arrival_files(inbox, ARRIVALS)
+    _run_snapshot_stream(spark, inbox, store, ckpt)
+    readings = normalize_readings(raw_frame(spark, ARRIVALS, _stamps(len(ARRIVALS))), keep=("loaded_at",))
+    assert _sorted(snapshot_store.read_store(spark, store)) == _sorted(closed_hour_snapshots(readings))
+    assert spark.conf.get("spark.sql.streaming.statefulOperator.allowMultiple", "true") == "true"
+
+
 def test_late_readings_are_the_ones_left_out(spark):
     readings = normalize_readings(raw_frame(spark, ARRIVALS, _stamps(len(ARRIVALS))), keep=("loaded_at",))
     late = late_readings_dropped(readings).orderBy("loaded_at").collect()
