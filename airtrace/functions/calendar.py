@@ -8,7 +8,7 @@ Parquet scans push down, rather than a loop over hours.
 from __future__ import annotations
 
 import calendar as _calendar
-from datetime import date, datetime, timedelta, timezone
+from datetime import date, datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,12 +61,3 @@ def hour_calendar(spark: SparkSession, dates) -> DataFrame:
 def calendar_predicate(dates, date_col: str = "date_gmt") -> Column:
     """Raw-text predicate keeping readings whose GMT date is one of ``dates``."""
     return F.col(date_col).isin(list(dates))
-
-
-def hour_range(start: datetime, end: datetime) -> list[datetime]:
-    """Whole hours h with start <= h < end (Python side; bounded by the range asked for)."""
-    out, h = [], start
-    while h < end:
-        out.append(h)
-        h += timedelta(hours=1)
-    return out

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from airtrace.catalog import POLLUTANTS
 from airtrace.functions.parsing import hour_label
-from airtrace.session import hadoop_fs, list_children, path_exists, shared_dir
+from airtrace.session import hadoop_fs, list_children, shared_dir
 
 FOLDER_FORMAT = "%Y-%m-%d-%H:%M"
 CSV_COLUMNS = ("county_id", "state", "county") + POLLUTANTS + ("latitude", "longitude")
@@ -129,7 +129,3 @@ def folder_report(spark: SparkSession, root: str, folders) -> DataFrame:
     files = spark.createDataFrame(counts, "folder string, files bigint")
     return files.join(rows, "folder", "left").select(
         "folder", "files", F.coalesce("rows", F.lit(0)).cast("long").alias("rows"))
-
-
-def folder_exists(spark: SparkSession, root: str, hour: datetime) -> bool:
-    return path_exists(spark, f"{root.rstrip('/')}/{folder_name(hour)}")

@@ -104,3 +104,28 @@ def test_results_do_not_depend_on_the_session_time_zone(spark):
             assert_same_bag(rows_of_spark(df), rows_of_duck(duck(root), query), df.columns)
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_conditional_aggregate_equals_the_full_outer_join_form(spark):
+    """Brute force: one aggregate per pollutant, chained with full outer joins on the keys."""
+    from functools import reduce
+    from pyspark.sql import functions as F
+    from airtrace.catalog import POLLUTANTS
+    from airtrace.operators.readings import usable_readings
+    from airtrace.operators.snapshots import exact_mean
+    readings = usable_readings(normalize_readings(read_table(spark, data_dir("odd"), "aq_readings")))
+    named = readings.where(F.col("state").isNotNull() & F.col("county").isNotNull())
+    keys = ["hour", "county_id", "state", "county"]
+    per = [named.where(F.col("pollutant") == p).groupBy(*keys).agg(exact_mean(F.col("value")).alias(p))
+           for p in POLLUTANTS]
+    joined = reduce(lambda a, b: a.join(b, keys, "full"), per).select(*keys, *POLLUTANTS)
+    assert sorted(joined.collect(), key=str) == sorted(align_pollutants(named).collect(), key=str)
+
+
+def test_every_location_is_a_real_reading_pair(spark):
+    from pyspark.sql import functions as F
+    readings = normalize_readings(read_table(spark, data_dir("odd"), "aq_readings"))
+    snaps = hourly_snapshots(readings).alias("s")
+    pairs = readings.select("hour", "county_id", "latitude", "longitude").distinct().alias("p")
+    same = [F.col(f"s.{c}").eqNullSafe(F.col(f"p.{c}")) for c in ("hour", "county_id", "latitude", "longitude")]
+    assert snaps.join(pairs, same[0] & same[1] & same[2] & same[3], "left_anti").count() == 0

@@ -189,3 +189,27 @@ def test_replay_publishes_in_order_and_resumes(spark, workdir):
            for r in again.log().orderBy("seq").collect()]
     assert got == [(1, 11, 0, datetime(2019, 1, 2, 1), 2), (2, 12, 1, datetime(2019, 1, 2, 0), 1),
                    (3, 13, 3, datetime(2019, 1, 2, 5), 0), (4, 14, None, None, None)]
+
+
+def test_failed_publish_is_retried(spark, workdir, monkeypatch):
+    from airtrace.plans import replay
+    from airtrace.sources import snapshot_csv
+    snapshot_csv.write_hourly_csv(_snapshot_hours(spark), os.path.join(workdir, "hours"))
+    lines = spark.createDataFrame([(0, "s://h/2019-01-02-00:00/"), (1, "s://h/2019-01-02-01:00/")],
+                                  "line_no bigint, line string")
+    publisher = replay.ReplayPublisher(spark, lines, os.path.join(workdir, "hours"), "t_retry",
+                                       os.path.join(workdir, "current"), os.path.join(workdir, "log"))
+    real = replay.replace_table
+
+    def failing(*args, **kwargs):
+        raise IOError("made-up write failure for the test")
+
+    monkeypatch.setattr(replay, "replace_table", failing)
+    try:
+        publisher.on_delivery(1, datetime(2019, 1, 2, 0, 5))
+    except IOError:
+        pass
+    assert publisher.published_count() == 0
+    monkeypatch.setattr(replay, "replace_table", real)
+    publisher.on_delivery(2, datetime(2019, 1, 2, 0, 6))
+    assert [(r["seq"], r["message_id"], r["line_no"]) for r in publisher.log().collect()] == [(1, 2, 0)]
