@@ -88,6 +88,8 @@ def write_hourly_csv(snapshots: DataFrame, root: str, overwrite: bool = False,
 def read_snapshot_folders(spark: SparkSession, folders) -> DataFrame:
     """Typed snapshot rows read from hour folders; the hour comes from each folder's name.
 
+    Folders may be named ``yyyy-MM-dd-HH:mm`` or ``hour_key=yyyy-MM-dd-HH``.
+
     Folders are passed as paths (no glob through their names). Either header
     case is accepted, and ``county_id`` stays text so leading zeros survive.
     """
@@ -97,7 +99,11 @@ def read_snapshot_folders(spark: SparkSession, folders) -> DataFrame:
     by_name = {c.lower(): c for c in df.columns}
     folder = F.element_at(F.split(F.col("_metadata.file_path"), "/"), -2)
     folder = F.regexp_replace(folder, "%3A", ":")
-    hour = F.try_to_timestamp(F.concat(folder, F.lit(" +00:00")), F.lit("yyyy-MM-dd-HH:mm XXX"))
+    # Either layout: a folder named yyyy-MM-dd-HH:mm, or a partition folder hour_key=yyyy-MM-dd-HH.
+    hour = F.coalesce(
+        F.try_to_timestamp(F.concat(folder, F.lit(" +00:00")), F.lit("yyyy-MM-dd-HH:mm XXX")),
+        F.try_to_timestamp(F.concat(F.regexp_extract(folder, "^hour_key=(.*)$", 1), F.lit(" +00:00")),
+                           F.lit("yyyy-MM-dd-HH XXX")))
     cols = [hour.alias("hour")]
     for c in CSV_COLUMNS:
         src = F.col(f"`{by_name[c]}`")
