@@ -37,6 +37,38 @@ def build_session(master: str | None = "local[*]", app_name: str = "airtrace",
     return spark
 
 
+# Settings for large clusters: many initial shuffle partitions that adaptive
+# execution coalesces to about 128 MB each, 256 MB scan splits, and skew
+# splitting for partitions five times the median and above 512 MB.
+CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 * 1024 * 1024),
+    "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(512 * 1024 * 1024),
+    "spark.sql.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
+    "spark.sql.parquet.filterPushdown": "true",
+}
+
+
+def cluster_session(app_name: str = "airtrace", checkpoint_dir: str | None = None,
+                    extra: dict | None = None) -> SparkSession:
+    """A session for a cluster (master from ``spark-submit``) with the scale settings above.
+
+    ``checkpoint_dir`` must be a folder every executor can reach (an object
+    store or distributed file system path); jobs write their outputs and
+    checkpoints under it.
+    """
+    conf = dict(CLUSTER_CONF)
+    if checkpoint_dir:
+        conf["spark.checkpoint.dir"] = checkpoint_dir
+    conf.update(extra or {})
+    spark = build_session(None, app_name, int(conf.pop("spark.sql.shuffle.partitions")), conf)
+    if checkpoint_dir:
+        spark.sparkContext.setCheckpointDir(checkpoint_dir)
+    return spark
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Load the Parquet table ``name`` stored under ``root``."""
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
