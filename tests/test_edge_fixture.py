@@ -127,6 +127,25 @@ def test_shortest_decimal_text(spark):
     assert out == ["10.0", "0.0005", "-0.125", "10000000000000000000000.0", "0.30000000000000004", None]
 
 
+def test_shortest_decimal_text_runs_where_the_package_is_not_installed(tmp_path):
+    """Executors get the UDF's code with the task, not from an installed package."""
+    import os
+    import subprocess
+    import sys
+
+    from pyspark import cloudpickle
+
+    from airtrace.functions.display import shortest_decimal_text
+    payload = cloudpickle.dumps(shortest_decimal_text.func)
+    script = ("import pickle, sys, pandas as pd\n"
+              "f = pickle.loads(sys.stdin.buffer.read())\n"
+              "print(list(f(pd.Series([0.1 + 0.2, float('nan'), -0.125]))))\n")
+    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    done = subprocess.run([sys.executable, "-c", script], input=payload, cwd=tmp_path, env=env,
+                          capture_output=True, check=True, timeout=120)
+    assert done.stdout.decode().strip() == "['0.30000000000000004', None, '-0.125']"
+
+
 def test_county_detail_returns_every_id(spark):
     # Made-up: two county keys share both names in one hour.
     rows = [("co.csv", "05", "001", "Gamma", "Twin", "1", "1", "2019-01-02", "00:00", "1"),
