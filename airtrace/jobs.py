@@ -470,6 +470,11 @@ def county_daily_means(spark, root):
     return snapshots.county_daily_means(parsed_readings(spark, root))
 
 
+def county_ozone_8h_peak(spark, root):
+    """Each county's daily peak of the 8-hour running ozone mean (windows with six or more hours)."""
+    return snapshots.ozone_8h_daily_peak(all_snapshots(spark, root))
+
+
 def arrival_delay_by_hour(spark, root):
     """How late each hour's readings land: shares over one and six hours, and the worst delay."""
     return lateness.arrival_delay_by_hour(

@@ -169,3 +169,34 @@ def county_daily_means(readings: DataFrame) -> DataFrame:
             .agg(exact_mean(F.col("value")).alias("mean"),
                  F.count("value").alias("values"),
                  F.count_distinct("hour").alias("hours")))
+
+
+# An 8-hour ozone window counts when at least this many of its hours have a mean (three quarters).
+OZONE_WINDOW_HOURS = 8
+OZONE_MIN_HOURS = 6
+
+
+def ozone_8h_daily_peak(snapshots: DataFrame, min_hours: int = OZONE_MIN_HOURS) -> DataFrame:
+    """Per county and GMT day, the highest 8-hour running mean of hourly ozone.
+
+    Every hour with an ozone mean starts a window of that hour and the next
+    seven; the window's value is the mean of the hourly means present in it,
+    kept only when at least ``min_hours`` of the eight are present. A day's
+    peak is the largest kept value among windows starting in that day;
+    ``windows`` counts those windows. Windows reach into the next day, so a
+    day's last windows use the following day's hours.
+
+    The running mean is a range window over epoch seconds, partitioned by
+    county, over one row per county and hour; the daily maximum groups by a
+    superset of the window's keys, so it adds no shuffle.
+    """
+    county = ("county_id", "state", "county")
+    span = (OZONE_WINDOW_HOURS - 1) * 3600
+    w = Window.partitionBy(*county).orderBy(F.unix_seconds("hour")).rangeBetween(0, span)
+    utc_day = F.to_date(F.to_utc_timestamp(F.col("hour"), F.current_timezone()))
+    windows = (snapshots.where(F.col("o3").isNotNull())
+               .select(*county, "hour", F.avg("o3").over(w).alias("mean_8h"),
+                       F.count("o3").over(w).alias("hours_8h"))
+               .where(F.col("hours_8h") >= min_hours))
+    return (windows.groupBy(*county, utc_day.alias("day"))
+            .agg(F.max("mean_8h").alias("peak_o3_8h"), F.count(F.lit(1)).alias("windows")))

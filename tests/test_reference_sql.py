@@ -65,6 +65,7 @@ CASES = {
     "stream_hourly_snapshots": (jobs.stream_hourly_snapshots, sql.STREAM_HOURLY_SNAPSHOTS_SQL),
     "county_daily_means": (jobs.county_daily_means, sql.COUNTY_DAILY_MEANS_SQL),
     "arrival_delay_by_hour": (jobs.arrival_delay_by_hour, sql.ARRIVAL_DELAY_BY_HOUR_SQL),
+    "county_ozone_8h_peak": (jobs.county_ozone_8h_peak, sql.COUNTY_OZONE_8H_PEAK_SQL),
 }
 
 # Stream-fed jobs run one micro-batch per hour; they are checked on the small set only.
