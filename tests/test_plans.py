@@ -98,6 +98,7 @@ def test_results_do_not_depend_on_the_session_time_zone(spark):
     try:
         for job, query in ((jobs.hourly_snapshots, sql.HOURLY_SNAPSHOTS_SQL),
                            (jobs.county_daily_means, sql.COUNTY_DAILY_MEANS_SQL),
+                           (jobs.county_ozone_8h_peak, sql.COUNTY_OZONE_8H_PEAK_SQL),
                            (jobs.late_readings_dropped, sql.LATE_READINGS_DROPPED_SQL),
                            (jobs.build_replay_manifest, sql.BUILD_REPLAY_MANIFEST_SQL)):
             df = job(spark, root)
