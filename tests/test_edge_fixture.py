@@ -140,7 +140,12 @@ def test_shortest_decimal_text_runs_where_the_package_is_not_installed(tmp_path)
     script = ("import pickle, sys, pandas as pd\n"
               "f = pickle.loads(sys.stdin.buffer.read())\n"
               "print(list(f(pd.Series([0.1 + 0.2, float('nan'), -0.125]))))\n")
-    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    import airtrace
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(airtrace.__file__)))
+    env = dict(os.environ)
+    kept = [p for p in env.get("PYTHONPATH", "").split(os.pathsep)
+            if p not in ("", ".") and os.path.abspath(p) != repo]
+    env["PYTHONPATH"] = os.pathsep.join(kept)
     done = subprocess.run([sys.executable, "-c", script], input=payload, cwd=tmp_path, env=env,
                           capture_output=True, check=True, timeout=120)
     assert done.stdout.decode().strip() == "['0.30000000000000004', None, '-0.125']"
