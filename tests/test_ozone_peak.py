@@ -3,6 +3,8 @@
 from datetime import datetime, timedelta
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from airtrace.operators.snapshots import SNAPSHOT_COLUMNS, ozone_8h_daily_peak
 
@@ -67,3 +69,28 @@ def test_daily_peak_adds_no_shuffle_after_the_window(spark):
     snaps = spark.createDataFrame(_rows(), SCHEMA).select(*SNAPSHOT_COLUMNS)
     plan = ozone_8h_daily_peak(snaps)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+# Made-up series: up to three counties, hours within three days, values on a coarse grid so that
+# equal window means (ties) are common.
+_series = st.lists(
+    st.tuples(st.sampled_from([("04-001", "Delta", "Ash"), ("04-002", "Delta", None), ("05-001", None, "Elm")]),
+              st.integers(min_value=0, max_value=71),
+              st.one_of(st.none(), st.integers(min_value=0, max_value=60).map(lambda v: v / 1000))),
+    max_size=80, unique_by=lambda t: (t[0], t[1]))
+
+
+@settings(max_examples=15, deadline=None)
+@given(series=_series, min_hours=st.sampled_from([1, 6, 8]))
+def test_daily_peak_equals_brute_force_on_random_series(spark, series, min_hours):
+    start = datetime(2019, 6, 30, 0)
+    rows = [(start + timedelta(hours=h), *key, None, None, o3, None, None, None, None, None)
+            for key, h, o3 in series]
+    snaps = spark.createDataFrame(rows, SCHEMA).select(*SNAPSHOT_COLUMNS)
+    got = {(r["county_id"], r["state"], r["county"], r["day"]): (r["peak_o3_8h"], r["windows"])
+           for r in ozone_8h_daily_peak(snaps, min_hours).collect()}
+    want = _brute_force(rows, min_hours)
+    assert got.keys() == want.keys()
+    for k, (peak, n) in want.items():
+        assert got[k][1] == n
+        assert got[k][0] == pytest.approx(peak, rel=1e-12)
