@@ -3,6 +3,8 @@
 from datetime import datetime
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from airtrace.functions.calendar import standing_calendar_dates
@@ -184,3 +186,20 @@ def test_hour_parsing_rules(spark):
     rows = [("co.csv", "08", "001", "Z", "Z", "1", "1", d, t, "1") for d, t in cases]
     hours = [r["hour"] for r in normalize_readings(raw_frame(spark, rows)).collect()]
     assert hours == [datetime(2019, 1, 2, 0), None, None, None, None, datetime(2019, 1, 2, 23)]
+
+
+def _significant_digits(text: str) -> str:
+    mantissa = text.lstrip("-").lower().split("e")[0].replace(".", "")
+    return mantissa.strip("0") or "0"
+
+
+@settings(max_examples=300, deadline=None)
+@given(x=st.floats(allow_nan=False, allow_infinity=False))
+def test_shortest_decimal_text_reads_back_with_the_fewest_digits(x):
+    import pandas as pd
+
+    from airtrace.functions.display import shortest_decimal_text
+    text = shortest_decimal_text.func(pd.Series([x]))[0]
+    assert "e" not in text.lower() and "." in text
+    assert float(text) == x
+    assert _significant_digits(text) == _significant_digits(repr(x))
