@@ -203,3 +203,24 @@ def test_shortest_decimal_text_reads_back_with_the_fewest_digits(x):
     assert "e" not in text.lower() and "." in text
     assert float(text) == x
     assert _significant_digits(text) == _significant_digits(repr(x))
+
+
+def _python_display(x):
+    """The pages' rule in plain Python: floor((x + 2^-52) * 100 + 0.5) / 100, shown without trailing zeros."""
+    import math
+    if x is None:
+        return None, "n/a"
+    r = math.floor((x + 2.0 ** -52) * 100.0 + 0.5) / 100.0 if abs(x) < 1e15 else x
+    text = ("%.2f" % r).rstrip("0").rstrip(".")
+    return r, "0" if text == "-0" else text
+
+
+@settings(max_examples=10, deadline=None)
+@given(xs=st.lists(st.one_of(st.none(), st.floats(min_value=-1e6, max_value=1e6, allow_nan=False),
+                             st.integers(min_value=-100000, max_value=100000).map(lambda v: v / 1000)),
+                   min_size=1, max_size=200))
+def test_display_rules_equal_the_plain_rule(spark, xs):
+    from airtrace.functions.display import display_round, display_value
+    df = spark.createDataFrame([(i, x) for i, x in enumerate(xs)], "i long, x double")
+    got = {r[0]: (r[1], r[2]) for r in df.select("i", display_round("x"), display_value("x")).collect()}
+    assert got == {i: _python_display(x) for i, x in enumerate(xs)}
