@@ -224,3 +224,15 @@ def test_display_rules_equal_the_plain_rule(spark, xs):
     df = spark.createDataFrame([(i, x) for i, x in enumerate(xs)], "i long, x double")
     got = {r[0]: (r[1], r[2]) for r in df.select("i", display_round("x"), display_value("x")).collect()}
     assert got == {i: _python_display(x) for i, x in enumerate(xs)}
+
+
+@settings(max_examples=10, deadline=None)
+@given(names=st.lists(st.one_of(st.none(), st.text(max_size=20), st.text(alphabet="&<>\"'a ;#", max_size=12)),
+                      min_size=1, max_size=100))
+def test_html_escape_equals_the_standard_escape(spark, names):
+    import html
+
+    from airtrace.functions.display import html_escape
+    df = spark.createDataFrame([(i, n) for i, n in enumerate(names)], "i long, n string")
+    got = {r[0]: r[1] for r in df.select("i", html_escape("n")).collect()}
+    assert got == {i: html.escape(n or "", quote=True) for i, n in enumerate(names)}
