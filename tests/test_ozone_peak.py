@@ -94,3 +94,4 @@ def test_daily_peak_equals_brute_force_on_random_series(spark, series, min_hours
     for k, (peak, n) in want.items():
         assert got[k][1] == n
         assert got[k][0] == pytest.approx(peak, rel=1e-12)
+
