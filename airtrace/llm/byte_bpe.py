@@ -10,6 +10,7 @@ no ids; no special tokens are recognised.
 from __future__ import annotations
 
 import base64
+import hashlib
 import re
 import sys
 from collections.abc import Callable
@@ -20,10 +21,11 @@ from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from airtrace.llm.worker_cache import worker_cache
+
 # The split pattern that belongs to the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 PIECE_CHARS = 1 << 16
-_loaded: dict[int, object] = {}
 
 # A run of white space starts a match after any other character, and its last
 # character starts one when something follows: cutting there changes no match.
@@ -37,13 +39,13 @@ def read_ranks(path: str) -> bytes:
 
 
 def _encoding(ranks: bytes):
-    key = hash(ranks)
-    if key not in _loaded:
+    loaded, key = worker_cache("byte_bpe"), hashlib.sha256(ranks).digest()
+    if key not in loaded:
         import tiktoken
 
         table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-        _loaded[key] = tiktoken.Encoding("local", pat_str=PATTERN, mergeable_ranks=table, special_tokens={})
-    return _loaded[key]
+        loaded[key] = tiktoken.Encoding("local", pat_str=PATTERN, mergeable_ranks=table, special_tokens={})
+    return loaded[key]
 
 
 def pieces(text: str, most: int = PIECE_CHARS) -> list[str]:

@@ -34,8 +34,8 @@ from airtrace.llm import utf8
 from airtrace.llm.tables import scratch, stored
 
 KEEP_FROM = 5
-BLOCK_TOKENS = 1 << 20
-RANGE_KEYS = 1 << 21
+BLOCK_TOKENS = 800_000
+RANGE_KEYS = 1 << 20
 END, START = np.uint64(1), np.uint64(2)
 TEXT, TOKENS, PAIRS, CONTEXTS = range(4)
 _ANSWER = "block long, kind int, part int, data binary, first binary"
@@ -73,11 +73,16 @@ def tokenized(documents: DataFrame, trains: Column) -> DataFrame:
         number, held, size = TaskContext.get().partitionId() << 32, [], 0
 
         def row() -> pa.RecordBatch:
-            words, codes = np.unique(np.concatenate([h[0] for h in held]), return_inverse=True)
+            words, codes, counts = np.unique(np.concatenate([h[0] for h in held]), return_inverse=True, return_counts=True)
+            # Small codes for frequent words, stored byte by byte, compress well.
+            order = np.argsort(-counts, kind="stable")
+            rank = np.empty(len(words), "<u4")
+            rank[order] = np.arange(len(words))
+            planes = rank[codes].view(np.uint8).reshape(-1, 4).T
             lists = [pa.chunked_array([h[i] for h in held]).combine_chunks() for i in (1, 2, 3)]
             return pa.record_batch({
                 "block": [number], "kind": pa.array([TEXT], pa.int32()), "part": pa.array([0], pa.int32()),
-                "data": pa.array([codes.astype(np.uint32).tobytes()]), "first": pa.array([words.tobytes()]),
+                "data": pa.array([planes.tobytes()]), "first": pa.array([words[order].tobytes()]),
                 **{name: pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) for name, x in zip(("doc_ids", "trains", "sizes"), lists)}})
 
         for batch in batches:
@@ -105,7 +110,7 @@ class Block:
 
     def __init__(self, row: dict):
         self.doc_ids, self.sizes = row["doc_ids"].values, row["sizes"].values.to_numpy()
-        self.codes = np.frombuffer(row["data"].as_buffer(), np.uint32)
+        self.codes = np.frombuffer(row["data"].as_buffer(), np.uint8).reshape(4, -1).T.copy().view("<u4").ravel()
         self.words = np.frombuffer(row["first"].as_buffer(), np.uint64)
         self.trains = np.repeat(row["trains"].values.to_numpy(zero_copy_only=False).astype(bool), self.sizes)
         # Contexts are the words and, after them, the start of a text.

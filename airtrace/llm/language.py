@@ -20,32 +20,34 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airtrace.llm.worker_cache import worker_cache
+
 UNKNOWN = "und"
 ORDERS = (1, 2, 3)
 CHUNK_CHARS = 1 << 20
-_letters: list[np.ndarray] = []
 
 
 def _letter_table() -> np.ndarray:
     """Lower-case code point of every letter, a blank for all other characters."""
-    if not _letters:
+    kept = worker_cache("letters")
+    if not kept:
         table = np.full(0x110000, 32, dtype=np.uint32)
         for point in range(0x110000):
             if not 0xD800 <= point < 0xE000 and (c := chr(point)).isalpha():
                 table[point] = ord(c.lower()[0])
-        _letters.append(table)
-    return _letters[0]
+        kept["table"] = table
+    return kept["table"]
 
 
-def runs(texts: list[str], most: int = CHUNK_CHARS) -> Iterator[list[str]]:
+def runs(texts: list[str | None], most: int = CHUNK_CHARS) -> Iterator[list[str]]:
     """Cut a list of texts into runs of about ``most`` characters, whole texts each."""
     run, size = [], 0
     for text in texts:
-        if run and size + len(text) > most:
+        if run and size + len(text or "") > most:
             yield run
             run, size = [], 0
         run.append(text)
-        size += len(text)
+        size += len(text or "")
     if run:
         yield run
 

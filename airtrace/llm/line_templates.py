@@ -1,7 +1,7 @@
 """Line dedup: drop lines whose template recurs across documents.
 
 Lines are parsed like log messages with a tree of fixed depth: a line belongs to the leaf
-given by its number of tokens and its leading tokens, with tokens that hold a digit, an
+given by its number of tokens (between blanks) and its leading tokens, with tokens that hold a digit, an
 ``@`` or a link read as a variable field. In a leaf that many documents share, a token that
 few of them have at its place is a variable field too; what remains constant is the
 template, and it must cover most of the line.
@@ -23,23 +23,23 @@ from pyspark.sql import functions as F
 
 from airtrace.llm.tables import stored
 
-VARIABLE = r"\S*[0-9@]\S*|\S+://\S+"
+VARIABLE = r"[^\s0-9@]*+[0-9@]\S*|\w++://\S+"
 FIELD = "<*>"
 DEPTH = 4
 
 
-def line_tokens(line: Column) -> Column:
-    """Tokens between white space, variable fields masked."""
-    return F.split(F.trim(F.regexp_replace(F.regexp_replace(line, VARIABLE, FIELD), r"\s+", " ")), " ")
+def masked(text: Column) -> Column:
+    """Read every variable field as the same token."""
+    return F.regexp_replace(text, VARIABLE, FIELD)
 
 
 def parsed_lines(documents: DataFrame, least_tokens: int) -> DataFrame:
-    """Lines of each distinct text: ``text_hash``, ``at``, ``size``, ``tokens`` and ``leaf``."""
-    texts = documents.where("text IS NOT NULL").select(
+    """Lines of each text: ``text_hash``, ``at``, ``line`` and its ``leaf`` (NULL for short lines)."""
+    lines = documents.where("text IS NOT NULL").select(
         F.xxhash64("text").alias("text_hash"), F.posexplode(F.split("text", "\n")).alias("at", "line"))
-    lines = texts.select("text_hash", "at", F.length("line").alias("size"), line_tokens(F.col("line")).alias("tokens"))
-    leaf = F.when(F.size("tokens") >= least_tokens, F.xxhash64(F.size("tokens"), F.slice("tokens", 1, DEPTH)))
-    return lines.withColumn("leaf", leaf)
+    tokens = F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) + 1
+    leaf = F.xxhash64(tokens, masked(F.substring_index("line", " ", DEPTH)))
+    return lines.withColumn("leaf", F.when(tokens >= least_tokens, leaf))
 
 
 def _shared(lines: DataFrame, key: str, least: int) -> DataFrame:
@@ -48,10 +48,10 @@ def _shared(lines: DataFrame, key: str, least: int) -> DataFrame:
             .groupBy(key).agg(F.count("*").alias("texts")).where(F.col("texts") >= least).select(key))
 
 
-def templates(lines: DataFrame, least_documents: int, constant_share: float) -> DataFrame:
-    """``text_hash``, ``at`` and ``template`` of the lines that fit a template of their leaf."""
-    crowded = lines.join(_shared(lines, "leaf", least_documents), "leaf")
-    tokens = crowded.select("leaf", "text_hash", "at", F.posexplode("tokens").alias("place", "token")).select(
+def templates(lines: DataFrame, leaves: DataFrame, least_documents: int, constant_share: float) -> DataFrame:
+    """``text_hash``, ``at`` and ``template`` of the lines in ``leaves`` that fit a template there."""
+    crowded = stored(lines.join(leaves, "leaf").dropDuplicates(["text_hash", "at"]), "crowded-lines")
+    tokens = crowded.select("leaf", "text_hash", "at", F.posexplode(F.split(masked(F.col("line")), " ")).alias("place", "token")).select(
         "leaf", "text_hash", "at", F.xxhash64("leaf", "place", "token").alias("constant"))
     kept = _shared(tokens, "constant", least_documents).withColumn("known", F.col("constant"))
     return (tokens.join(kept, "constant", "left").groupBy("leaf", "text_hash", "at")
@@ -63,8 +63,9 @@ def templates(lines: DataFrame, least_documents: int, constant_share: float) ->
 def recurring_lines(documents: DataFrame, least_documents: int = 3, least_tokens: int = 3,
                     constant_share: float = 0.8, copy_share: float = 0.5) -> DataFrame:
     """``text_hash`` and ``dropped``: the places of the lines to drop from that text."""
-    lines = stored(parsed_lines(documents, least_tokens).dropDuplicates(["text_hash", "at"]), "lines")
-    fitted = stored(templates(lines, least_documents, constant_share), "templates")
+    parsed = parsed_lines(documents, least_tokens)
+    lines = stored(parsed.select("text_hash", "at", F.length("line").alias("size"), "leaf").distinct(), "lines")
+    fitted = stored(templates(parsed, _shared(lines, "leaf", least_documents), least_documents, constant_share), "templates")
     repeated = fitted.join(_shared(fitted, "template", least_documents), "template")
     sizes = lines.groupBy("text_hash").agg(F.sum("size").alias("total"))
     copies = (repeated.join(lines.select("text_hash", "at", "size"), ["text_hash", "at"])

@@ -26,8 +26,12 @@ def scratch(spark: SparkSession, purpose: str) -> Iterator:
     """Give a ``stored`` whose tables are removed when the block ends.
 
     For tables that nothing lazy refers to afterwards, such as those a model is fitted on.
+    Inside the block, Spark removes a step's shuffle files as soon as the step is written.
     """
     made = []
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
 
     def store(df: DataFrame) -> DataFrame:
         path = new_work_dir(spark, purpose)
@@ -38,6 +42,7 @@ def scratch(spark: SparkSession, purpose: str) -> Iterator:
     try:
         yield store
     finally:
+        spark.conf.set(setting, before)
         for path in made:
             fs, folder = hadoop_fs(spark, path)
             fs.delete(folder, True)

@@ -23,41 +23,51 @@ from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from airtrace.llm.language import runs
+from airtrace.llm.worker_cache import worker_cache
+
 BLOCK_BYTES = 4 << 20
 SAMPLE = 2000
 SAMPLE_BYTES = 1 << 15
 DICTIONARY_BYTES = 1 << 16
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 1_000_000
 BLOCKS = ("part int, block int, first_token long, dictionary_hash string, doc_ids array<long>, "
           "n_tokens array<long>, offsets array<long>, frames binary")
 
 
-def word_encoder(tokenizer: bytes, end_id: int) -> Callable[[str | None], bytes]:
-    """A function from a text to its ids and ``end_id`` as little-endian 32-bit integers.
+def word_ids(model, words: list[str]) -> list[bytes]:
+    """The ids of each word, as little-endian 32-bit integers."""
+    found = model.encode(words, is_pretokenized=True, add_special_tokens=False)
+    owner = np.array([-1 if w is None else w for w in found.word_ids], np.int64)
+    bounds = np.searchsorted(owner, np.arange(len(words) + 1)) * 4
+    data = np.array(found.ids, "<u4").tobytes()
+    return [data[a:b] for a, b in zip(bounds, bounds[1:])]
+
+
+def text_encoder(tokenizer: bytes, end_id: int) -> Callable[[list[str | None]], list[bytes]]:
+    """A function from texts to their ids and ``end_id`` as little-endian 32-bit integers.
 
-    The tokenizer must drop white space and never look across it; each distinct word is
-    then encoded once and remembered.
+    The tokenizer must drop white space and never look across it; a worker then encodes each
+    distinct word once and remembers up to ``REMEMBERED_WORDS``.
     """
     from tokenizers import Tokenizer
 
-    model = Tokenizer.from_buffer(tokenizer)
-    model.encode_special_tokens = True
-    known: dict[bytes, bytes] = {}
+    kept = worker_cache(f"tokenizer-{hashlib.sha256(tokenizer).hexdigest()}")
+    if not kept:
+        kept["model"], kept["known"] = Tokenizer.from_buffer(tokenizer), {}
+        kept["model"].encode_special_tokens = True
+    model, known = kept["model"], kept["known"]
     end = np.uint32(end_id).tobytes()
 
-    def encode(text: str | None) -> bytes:
-        words = (text or "").encode("utf-8", "replace").split()
-        new = list(dict.fromkeys(w for w in words if w not in known))
-        if new:
-            if len(known) > REMEMBERED_WORDS:
-                known.clear()
-                new = list(dict.fromkeys(words))
-            found = model.encode([w.decode() for w in new], is_pretokenized=True, add_special_tokens=False)
-            ids, owner = np.array(found.ids, "<u4"), np.array([-1 if w is None else w for w in found.word_ids])
-            bounds = np.searchsorted(owner, np.arange(len(new) + 1)) * 4
-            data = ids.tobytes()
-            known.update((w, data[a:b]) for w, a, b in zip(new, bounds, bounds[1:]))
-        return b"".join(map(known.__getitem__, words)) + end
+    def encode(texts: list[str | None]) -> list[bytes]:
+        split = [(t or "").encode("utf-8", "replace").split() for t in texts]
+        if len(known) > REMEMBERED_WORDS:
+            known.clear()
+        new = list(set().union(*split).difference(known))
+        for first in range(0, len(new), 1000):
+            some = new[first:first + 1000]
+            known.update(zip(some, word_ids(model, [w.decode() for w in some])))
+        return [b"".join(map(known.__getitem__, words)) + end for words in split]
 
     return encode
 
@@ -70,9 +80,9 @@ def train_dictionary(documents: DataFrame, tokenizer: bytes, end_id: int) -> byt
     import zstandard
 
     def ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = word_encoder(tokenizer, end_id)
+        encode = text_encoder(tokenizer, end_id)
         for batch in batches:
-            yield pa.record_batch({"ids": pa.array([encode(t)[:SAMPLE_BYTES] for t in batch.column(0).to_pylist()], pa.binary())})
+            yield pa.record_batch({"ids": pa.array([ids[:SAMPLE_BYTES] for run in runs(batch.column(0).to_pylist()) for ids in encode(run)], pa.binary())})
 
     sample = documents.select(F.substring("text", 1, SAMPLE_BYTES).alias("text"), F.xxhash64("doc_id").alias("h")).orderBy("h").limit(SAMPLE)
     samples = [row.ids for row in sample.select("text").mapInArrow(ids, "ids binary").collect()]
@@ -92,7 +102,7 @@ def write(documents: DataFrame, path: str, tokenizer: bytes, end_id: int, level:
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import zstandard
 
-        encode = word_encoder(tokenizer, end_id)
+        encode = text_encoder(tokenizer, end_id)
         compress = zstandard.ZstdCompressor(level=level, dict_data=zstandard.ZstdCompressionDict(dictionary)).compress
         part, block, first, size = TaskContext.get().partitionId(), 0, 0, 0
         ids, counts, frames = [], [], []
@@ -104,8 +114,8 @@ def write(documents: DataFrame, path: str, tokenizer: bytes, end_id: int, level:
             return pa.record_batch([pa.array([v], k) for v, k in zip(values, kinds)], names=[c.split()[0] for c in BLOCKS.split(", ")])
 
         for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                data = encode(text.as_py())
+            encoded = (data for run in runs(batch.column(1).to_pylist()) for data in encode(run))
+            for doc_id, data in zip(batch.column(0).to_pylist(), encoded):
                 ids.append(doc_id)
                 counts.append(len(data) // 4)
                 frames.append(compress(data))
