@@ -43,8 +43,8 @@ def utc_timestamp(value) -> Column:
     if isinstance(value, datetime):
         if value.tzinfo is not None:
             value = value.astimezone(timezone.utc).replace(tzinfo=None)
-        value = value.strftime("%Y-%m-%d %H:%M:%S")
-    return F.to_timestamp(F.lit(f"{value} +00:00"), "yyyy-MM-dd HH:mm:ss XXX")
+        value = value.strftime("%Y-%m-%d %H:%M:%S.%f")
+    return F.to_timestamp(F.lit(f"{value} +00:00"), "yyyy-MM-dd HH:mm:ss[.SSSSSS] XXX")
 
 
 def hour_calendar(spark: SparkSession, dates) -> DataFrame:

@@ -13,11 +13,9 @@ from airtrace.catalog import SOURCE_FILES
 NUMBER_CHARS = "0123456789+-.eE \t\n\r"
 DIGITS = "0123456789"
 
-# Measurements are summed exactly as whole nano-units (1e-9) in a long, so
-# means are the same bits whatever the row order or partitioning. Values at or
-# above EXACT_LIMIT in magnitude are summed as doubles instead.
+# Measurements that are whole nano-units (1e-9) are summed exactly in a long, so
+# their means are the same bits whatever the row order or partitioning.
 NANO = 1e9
-EXACT_LIMIT = 1e6
 
 
 def _col(c) -> Column:

@@ -460,7 +460,7 @@ def stream_hourly_digests(spark, root, max_files_per_trigger: int = 24):
         publishing.read_snapshot_stream(spark, store, max_files_per_trigger), subscribers_table(spark, root),
         out, new_work_dir(spark, "checkpoint"), DEFAULT_SENDER, trigger={"availableNow": True})
     query.awaitTermination()
-    return publishing.read_hours(spark, out).select("hour", "sender", "recipient", "subject", "html")
+    return outputs.read_by_hour(spark, out, schema=outputs.OUTBOX_SCHEMA).select("hour", "sender", "recipient", "subject", "html")
 
 
 # Added reports ---------------------------------------------------------------------------------

@@ -6,11 +6,10 @@ earlier). With allowed lateness L, a reading is late when its hour's window
 has closed: ``hour + 1h <= M - L``. Closed hours are those with
 ``hour + 1h <= Mmax - L``.
 
-Nothing here orders the readings globally. The per-hour table of first
-arrivals (one row per hour of the span, a bounded size, read from the raw
-data once and materialized) answers both questions: "did a reading of hour >= x land before t?" is a suffix minimum
-over hours, and M(t) is a running maximum over first arrivals, looked up
-with an interval join bucketed by day.
+M is a running maximum over landing times. It runs within each hour of
+landing, and the maxima of the earlier landing hours (one row each) carry
+over, so nothing orders all readings and no hour without readings costs
+anything.
 """
 
 from __future__ import annotations
@@ -22,113 +21,39 @@ from pyspark.sql import functions as F
 
 from airtrace.operators.readings import usable_readings
 from airtrace.operators.snapshots import hourly_snapshots
-from airtrace.session import shared_dir
 
-# Hours in the span above which the per-hour tables are not broadcast.
-BROADCAST_MAX_HOURS = 2_000_000
 
+def seen_before(usable: DataFrame) -> DataFrame:
+    """Per landing time, ``max_hour_seen``: the greatest hour that landed strictly earlier."""
+    landed = usable.groupBy("loaded_at").agg(F.max("hour").alias("hour")).withColumn(
+        "landing_hour", F.floor(F.unix_seconds("loaded_at") / 3600))
+    before = lambda window: window.rowsBetween(Window.unboundedPreceding, -1)
+    earlier = (landed.groupBy("landing_hour").agg(F.max("hour").alias("hour"))
+               .select("landing_hour", F.max("hour").over(before(Window.orderBy("landing_hour"))).alias("carried")))
+    within = F.max("hour").over(before(Window.partitionBy("landing_hour").orderBy("loaded_at")))
+    return (landed.withColumn("within", within).join(earlier, "landing_hour")
+            .select("loaded_at", F.greatest("within", "carried").alias("max_hour_seen")))
 
-def _interval(td: timedelta):
-    return F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(td.total_seconds()))
 
-
-def _ceil_hour(ts):
-    """The first whole UTC hour at or after ``ts`` (epoch arithmetic, independent of the session time zone)."""
-    micros = F.unix_micros(ts)
-    hour_micros = F.lit(3_600_000_000)
-    return F.timestamp_micros(F.ceil(micros / hour_micros).cast("long") * hour_micros)
-
-
-def _maybe_broadcast(df: DataFrame, rows: int) -> DataFrame:
-    return F.broadcast(df) if rows <= BROADCAST_MAX_HOURS else df
-
-
-def arrival_table(readings: DataFrame) -> DataFrame:
-    """Per hour with usable readings: the first and the last landing time.
-
-    One row per hour of the span, so it is small; it is materialized (a
-    checkpoint in the shared folder) because every later step reads it.
-    """
-    shared_dir(readings.sparkSession)
-    return (usable_readings(readings).groupBy("hour")
-            .agg(F.min("loaded_at").alias("first_load"), F.max("loaded_at").alias("last_load"))
-            .checkpoint(eager=True))
-
-
-def _span(arrivals: DataFrame):
-    """First hour, last hour, hours between them, and the last landing day (one scalar row)."""
-    b = arrivals.agg(F.min("hour").alias("lo"), F.max("hour").alias("hi"),
-                     F.max(F.to_date("last_load")).alias("day")).first()
-    if b["lo"] is None:
-        return None, None, 0, None
-    return b["lo"], b["hi"], int((b["hi"] - b["lo"]).total_seconds() // 3600) + 1, b["day"]
-
-
-def flag_late(readings: DataFrame, lateness: timedelta = timedelta(hours=1),
-              arrivals: DataFrame | None = None) -> DataFrame:
-    """Usable readings (with ``loaded_at``) plus a ``late`` flag."""
+def flag_late(readings: DataFrame, lateness: timedelta = timedelta(hours=1)) -> DataFrame:
+    """Usable readings (with ``loaded_at``) plus ``max_hour_seen`` and a ``late`` flag."""
     usable = usable_readings(readings)
-    arrivals = arrival_table(readings) if arrivals is None else arrivals
-    lo, _, span_hours, _ = _span(arrivals)
-    if span_hours == 0:
-        return usable.withColumn("late", F.lit(False))
-    grid = readings.sparkSession.range(span_hours).select(
-        (F.lit(lo).cast("timestamp") + F.make_dt_interval(F.lit(0), F.col("id").cast("int"))).alias("hour"))
-    # Earliest landing time of any reading whose hour is >= each grid hour.
-    suffix = Window.orderBy(F.col("hour").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    thresholds = (grid.join(arrivals, "hour", "left")
-                  .select(F.col("hour").alias("threshold_hour"),
-                          F.min("first_load").over(suffix).alias("closing_load")))
-    threshold = _ceil_hour(F.col("hour") + F.expr("INTERVAL 1 HOUR") + _interval(lateness))
-    return (usable.withColumn("threshold_hour", threshold)
-            .join(_maybe_broadcast(thresholds, span_hours), "threshold_hour", "left")
-            .withColumn("late", F.coalesce(F.col("closing_load") < F.col("loaded_at"), F.lit(False)))
-            .drop("threshold_hour", "closing_load"))
-
-
-def max_hour_seen(late: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """Attach M(loaded_at): the greatest hour among readings that landed strictly earlier.
-
-    First arrivals sorted by time give a step function; each step is an
-    interval (start, until] of landing times, exploded over the days it
-    covers so the lookup is an equi-join on the day plus a range check.
-    """
-    _, _, span_hours, last_day = _span(arrivals)
-    order = Window.orderBy("first_load", "hour")
-    steps = (arrivals
-             .withColumn("seen", F.max("hour").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-             .withColumn("until", F.lead("first_load").over(order))
-             .select(F.col("first_load").alias("start"), "until", "seen"))
-    # The open last step reaches the latest landing day; readings land no later.
-    day_to = F.coalesce(F.to_date("until"), F.lit(last_day))
-    bounded = steps.select("start", "until", "seen", F.explode(
-        F.sequence(F.to_date("start"), F.greatest(F.to_date("start"), day_to))).alias("day"))
-    # Steps are at most one per hour of the span, each exploded over the days it covers.
-    if 2 * span_hours <= BROADCAST_MAX_HOURS:
-        bounded = F.broadcast(bounded)
-    joined = late.withColumn("day", F.to_date("loaded_at")).join(bounded, "day", "inner")
-    in_step = (F.col("start") < F.col("loaded_at")) & (F.col("until").isNull() | (F.col("loaded_at") <= F.col("until")))
-    return joined.where(in_step).drop("day", "start", "until").withColumnRenamed("seen", "max_hour_seen")
+    closes = F.unix_seconds("hour") + 3600 + int(lateness.total_seconds())
+    return usable.join(seen_before(usable), "loaded_at").withColumn(
+        "late", F.coalesce(closes <= F.unix_seconds("max_hour_seen"), F.lit(False)))
 
 
 def late_readings_dropped(readings: DataFrame, lateness: timedelta = timedelta(hours=1)) -> DataFrame:
     """The readings an hourly event-time stream drops as too late, with the greatest hour seen before each."""
-    arrivals = arrival_table(readings)
-    late = flag_late(readings, lateness, arrivals).where("late")
-    return max_hour_seen(late, arrivals).select(
+    return flag_late(readings, lateness).where("late").select(
         "pollutant", "hour", "county_id", "state", "county", "value", "loaded_at", "max_hour_seen")
 
 
 def closed_hour_snapshots(readings: DataFrame, lateness: timedelta = timedelta(hours=1)) -> DataFrame:
     """Snapshots of the hours a watermarked stream has closed, over the readings it kept."""
-    arrivals = arrival_table(readings)
-    flagged = flag_late(readings, lateness, arrivals)
-    _, newest, _, _ = _span(arrivals)
-    if newest is None:
-        return hourly_snapshots(flagged.where(F.lit(False)))
-    watermark = F.lit(newest).cast("timestamp") - _interval(lateness)
-    kept = flagged.where(~F.col("late") & (F.col("hour") + F.expr("INTERVAL 1 HOUR") <= watermark))
-    return hourly_snapshots(kept)
+    newest = usable_readings(readings).agg(F.unix_seconds(F.max("hour"))).first()[0] or 0
+    closed = F.unix_seconds("hour") + 3600 <= newest - int(lateness.total_seconds())
+    return hourly_snapshots(flag_late(readings, lateness).where(~F.col("late") & closed).drop("late", "max_hour_seen"))
 
 
 def arrival_delay_by_hour(readings: DataFrame) -> DataFrame:

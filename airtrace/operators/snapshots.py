@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airtrace.catalog import LOCATION_PRIORITY, POLLUTANTS
-from airtrace.functions.parsing import EXACT_LIMIT, NANO
+from airtrace.functions.parsing import NANO
 from airtrace.functions.scores import overall_score
 from airtrace.operators.readings import usable_readings
 
@@ -28,10 +28,11 @@ def exact_mean(value: Column) -> Column:
     Values are summed exactly as whole nano-units in a long (a fixed-width
     buffer, so the aggregate stays a hash aggregate), which makes the mean
     the same bits whatever the row order or partitioning. A group with a
-    value beyond the exact range, or whose sum would overflow, is summed as
-    doubles instead.
+    value that whole nano-units can't express, or whose sum would overflow,
+    is summed as doubles instead, so no value is ever rounded.
     """
-    nanos = F.when(F.abs(value) < EXACT_LIMIT, F.round(value * F.lit(NANO)).cast("long"))
+    rounded = F.round(value * F.lit(NANO))
+    nanos = F.when(rounded / F.lit(NANO) == value, rounded.try_cast("long"))
     n = F.count(value)
     exact_sum = F.try_sum(nanos)
     return F.when(

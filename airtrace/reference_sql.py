@@ -2,7 +2,7 @@
 
 Each constant is a complete query over tables registered under their own
 names (``aq_readings``, ``subscribers``, ...). Means are summed as
-``DECIMAL(18,9)`` like the Spark jobs, so both engines give the same bits.
+``DECIMAL(38,18)`` like the Spark jobs, so both engines give the same bits.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ def _exact(x: str) -> str:
     """The measurement as an exact decimal when its magnitude is below one million."""
     core = rf"regexp_extract({x}, '^\s*([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?)\s*$', 1)"
     return (f"CASE WHEN abs(TRY_CAST(NULLIF({core}, '') AS DOUBLE)) < 1e6 "
-            f"THEN TRY_CAST(NULLIF({core}, '') AS DECIMAL(18,9)) END")
+            f"THEN TRY_CAST(NULLIF({core}, '') AS DECIMAL(38,18)) END")
 
 
 HOUR_EXPR = (r"CASE WHEN regexp_full_match(date_gmt, '\d{4}-\d{2}-\d{2}') "

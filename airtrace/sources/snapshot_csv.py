@@ -28,6 +28,9 @@ READ_NULL = "\u0000"
 # An older header layout: State and County capitalised.
 LEGACY_HEADER = {"state": "State", "county": "County"}
 
+# Every column as text, in the order of the files; a declared schema lets quoted names hold line breaks.
+TEXT_SCHEMA = ", ".join(f"{c} string" for c in CSV_COLUMNS)
+
 
 def folder_name(hour: datetime) -> str:
     return hour.strftime(FOLDER_FORMAT)
@@ -95,8 +98,7 @@ def read_snapshot_folders(spark: SparkSession, folders) -> DataFrame:
     """
     df = (spark.read.option("header", True).option("inferSchema", False)
           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-          .option("nullValue", READ_NULL).csv(list(folders)))
-    by_name = {c.lower(): c for c in df.columns}
+          .option("nullValue", READ_NULL).option("multiLine", True).schema(TEXT_SCHEMA).csv(list(folders)))
     folder = F.element_at(F.split(F.col("_metadata.file_path"), "/"), -2)
     folder = F.regexp_replace(folder, "%3A", ":")
     # Either layout: a folder named yyyy-MM-dd-HH:mm, or a partition folder hour_key=yyyy-MM-dd-HH.
@@ -106,7 +108,7 @@ def read_snapshot_folders(spark: SparkSession, folders) -> DataFrame:
                            F.lit("yyyy-MM-dd-HH XXX")))
     cols = [hour.alias("hour")]
     for c in CSV_COLUMNS:
-        src = F.col(f"`{by_name[c]}`")
+        src = F.col(c)
         cols.append(src.alias(c) if c in ("county_id", "state", "county") else src.cast("double").alias(c))
     return df.select(*cols)
 
@@ -121,7 +123,7 @@ def folder_report(spark: SparkSession, root: str, folders) -> DataFrame:
     paths = [f"{root.rstrip('/')}/{f}" for f in folders]
     if not paths:
         return spark.createDataFrame([], "folder string, files bigint, rows bigint")
-    df = spark.read.option("header", True).csv(paths)
+    df = spark.read.option("header", True).option("multiLine", True).schema(TEXT_SCHEMA).csv(paths)
     folder = F.regexp_replace(F.element_at(F.split(F.col("_metadata.file_path"), "/"), -2), "%3A", ":")
     rows = df.select(folder.alias("folder"), F.col("_metadata.file_path").alias("file")) \
         .groupBy("folder").agg(F.count(F.lit(1)).alias("rows"))
