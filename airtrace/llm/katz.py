@@ -244,7 +244,8 @@ def score(documents: DataFrame, trains: Column) -> DataFrame:
                 "score": pa.array(of_text(np.log10(chance)[block.pair]))})
 
         starts = documents.where(trains).count()
-        contexts = store(summed(in_blocks([blocks, single, pairs], context_mass, asked), CONTEXTS, 2))
+        mass = store(in_blocks([blocks, single, pairs], context_mass, asked))
+        contexts = store(summed(mass, CONTEXTS, 2))
         return stored(in_blocks([blocks, single, pairs, contexts], text_scores,
                                 "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"), "katz-scores")
 

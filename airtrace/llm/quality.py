@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType
 
 from airtrace.llm import utf8
 from airtrace.llm.tables import scratch
@@ -68,7 +69,7 @@ def text_statistics(texts: pa.Array) -> np.ndarray:
     return np.concatenate(rows)
 
 
-@F.arrow_udf("array<double>")
+@F.arrow_udf(ArrayType(DoubleType()))
 def statistics(texts: pa.Array) -> pa.Array:
     """The document statistics of a text column."""
     values = text_statistics(texts)

@@ -36,7 +36,7 @@ def scratch(spark: SparkSession, purpose: str) -> Iterator:
     def store(df: DataFrame) -> DataFrame:
         path = new_work_dir(spark, purpose)
         made.append(path)
-        df.write.parquet(path)
+        df.write.option("compression", "zstd").parquet(path)
         return spark.read.schema(df.schema).parquet(path)
 
     try:
