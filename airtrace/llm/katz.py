@@ -133,13 +133,26 @@ def ask(block: int, keys: np.ndarray, values: list[np.ndarray], parts: int) -> I
                                    "data": pa.array([values[a:b].tobytes()])})
 
 
-def summed(asked: DataFrame, kind: int, width: int = 1) -> DataFrame:
+def backoff_weights(sums: np.ndarray) -> np.ndarray:
+    """The backoff weight of contexts from their count, discounted count and the lower order's mass.
+
+    A context whose pairs are all too frequent for a discount gets one count more to share
+    out, which a negative sign tells.
+    """
+    count, kept, covered = sums.T
+    full = count - kept < 1e-6
+    with np.errstate(divide="ignore", invalid="ignore"):
+        weight = np.where(count > 0, (1 - kept / (count + full)) / (1 - covered), 1.0)
+    return np.where(full & (count > 0), -weight, weight)[:, None]
+
+
+def summed(asked: DataFrame, kind: int, width: int = 1, finish: Callable = lambda sums: sums) -> DataFrame:
     """Sum each key's values over all blocks; answer every block, marking the first that has a key."""
     def answer(rows: pa.Table) -> pa.Table:
         keys = [np.frombuffer(k.as_buffer(), np.uint64) for k in rows["keys"]]
         values = np.concatenate([np.frombuffer(v.as_buffer()).reshape(-1, width) for v in rows["data"]])
         _, first, place = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
-        sums = np.stack([np.bincount(place, v) for v in values.T], axis=1)[place]
+        sums = finish(np.stack([np.bincount(place, v) for v in values.T], axis=1))[place]
         leads = np.zeros(len(place), bool)
         leads[first] = True
         cuts = np.cumsum([0, *map(len, keys)])
@@ -176,7 +189,7 @@ def in_blocks(tables: list[DataFrame], work: Callable, schema: str) -> DataFrame
         block = Block({name: rows[name][found[TEXT][0]] for name in rows.column_names})
         whole = lambda kind, name, dtype: np.concatenate([np.frombuffer(rows[name][i].as_buffer(), dtype) for i in found[kind]])
         answers = {}
-        for kind, keys, width in ((TOKENS, block.words, 1), (PAIRS, block.pair_keys, 1), (CONTEXTS, block.contexts, 2)):
+        for kind, keys, width in ((TOKENS, block.words, 1), (PAIRS, block.pair_keys, 1), (CONTEXTS, block.contexts, 1)):
             if kind in found:
                 order = np.argsort(keys)
                 sums, leads = np.empty((len(keys), width)), np.empty(len(keys), bool)
@@ -222,19 +235,16 @@ def score(documents: DataFrame, trains: Column) -> DataFrame:
             own = leads & (count > 0)
             at, n = block.pair_context[own], len(block.contexts)
             covered = one.kept(answers[TOKENS][0][:, 0])[block.pair_word[own]] * scale
-            return ask(number, block.contexts, [np.bincount(at, two.kept(count[own]), n), np.bincount(at, covered, n)], parts)
+            return ask(number, block.contexts, [np.bincount(at, v, n) for v in (count[own], two.kept(count[own]), covered)], parts)
 
         def text_scores(number: int, block: Block, answers: dict) -> Iterator[pa.RecordBatch]:
             count = answers[TOKENS][0][:, 0]
-            kept, covered = answers[CONTEXTS][0].T
-            followed = np.append(count, starts)
-            # A context whose pairs are all too frequent for a discount gets one count more to share out.
-            followed = np.where(followed - kept < 1e-6, followed + 1, followed)
+            weight = answers[CONTEXTS][0][:, 0]
+            followed = np.append(count, starts) + (weight < 0)
+            lower = np.where(count > 0, one.kept(count), spare) * scale
+            pair = answers[PAIRS][0][:, 0]
             with np.errstate(divide="ignore", invalid="ignore"):
-                backoff = np.where(covered > 0, (1 - kept / followed) / (1 - covered), 1.0)
-                lower = np.where(count > 0, one.kept(count), spare) * scale
-                pair = answers[PAIRS][0][:, 0]
-                chance = np.where(pair > 0, two.kept(pair) / followed[block.pair_context], backoff[block.pair_context] * lower[block.pair_word])
+                chance = np.where(pair > 0, two.kept(pair) / followed[block.pair_context], np.abs(weight)[block.pair_context] * lower[block.pair_word])
             first = np.cumsum(block.sizes) - block.sizes
             of_text = lambda values: np.add.reduceat(values, first)
             yield pa.record_batch({
@@ -244,8 +254,9 @@ def score(documents: DataFrame, trains: Column) -> DataFrame:
                 "score": pa.array(of_text(np.log10(chance)[block.pair]))})
 
         starts = documents.where(trains).count()
-        mass = store(in_blocks([blocks, single, pairs], context_mass, asked))
-        contexts = store(summed(mass, CONTEXTS, 2))
+        with scratch(documents.sparkSession, "katz-mass") as store_mass:
+            mass = store_mass(in_blocks([blocks, single, pairs], context_mass, asked))
+            contexts = store(summed(mass, CONTEXTS, 3, backoff_weights))
         return stored(in_blocks([blocks, single, pairs, contexts], text_scores,
                                 "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"), "katz-scores")
 
