@@ -20,8 +20,9 @@ from airtrace.operators import (digests, exports, lateness, lookups, rankings, r
                                 snapshots)
 from airtrace.plans import batch, outputs
 from airtrace.session import new_work_dir, read_table
-from airtrace.sources import database, manifest, snapshot_csv, tables
+from airtrace.sources import database, manifest, snapshot_csv, snapshot_store, tables
 from airtrace.streaming import publishing
+from airtrace.streaming import snapshots as stream_snapshots
 
 DEFAULT_POLLUTANT = "pm25"
 DEFAULT_SENDER = "alerts@airtrace.example"
@@ -299,13 +300,15 @@ def subscription_match_report(spark, root):
 
 def render_digest(spark, root):
     """The HTML digest of every matched subscription."""
-    return digests.render_digest(match_subscribers(spark, root))
+    return digests.render_digest(subscribers_table(spark, root), current_snapshots(spark, root))
 
 
 def subscriber_digest_outbox(spark, root):
     """Write the latest hour's outbox (and its unmatched side table) and return the outbox."""
     hour = current_hour(spark, root)
-    return outputs.write_hour_outbox(subscribers_table(spark, root), current_snapshots(spark, root, hour), hour,
+    store = new_work_dir(spark, "snapshot-store")
+    snapshot_store.write_store(current_snapshots(spark, root, hour), store)
+    return outputs.write_hour_outbox(subscribers_table(spark, root), snapshot_store.read_store(spark, store), hour,
                                      DEFAULT_SENDER, new_work_dir(spark, "outbox"), new_work_dir(spark, "unmatched"))
 
 
@@ -416,8 +419,17 @@ def late_readings_dropped(spark, root):
 
 
 def stream_hourly_snapshots(spark, root):
-    """Closed-hour snapshots a watermarked stream emits when every landing time is its own trigger."""
-    return lateness.closed_hour_snapshots(readings.normalize_readings(raw_readings(spark, root), keep=("loaded_at",)))
+    """Stream the raw readings into a snapshot store that receives each hour once it has closed.
+
+    The readings present are one batch, so the order of their files does not matter.
+    """
+    store = new_work_dir(spark, "snapshot-store")
+    # A pattern, because the plain path of a stream must be a folder and the table may be one file.
+    query = stream_snapshots.start_snapshot_stream(
+        stream_snapshots.read_raw_stream(spark, _raw_path(root) + "*"), store,
+        new_work_dir(spark, "checkpoint"), trigger={"availableNow": True})
+    query.awaitTermination()
+    return spark.read.schema(publishing.SNAPSHOT_FILE_SCHEMA).parquet(store).drop("hour_key")
 
 
 # Streams fed by stored hourly snapshots -----------------------------------------------------
@@ -472,7 +484,7 @@ def county_daily_means(spark, root):
 
 def county_ozone_8h_peak(spark, root):
     """Each county's daily peak of the 8-hour running ozone mean (windows with six or more hours)."""
-    return snapshots.ozone_8h_daily_peak(all_snapshots(spark, root))
+    return snapshots.ozone_8h_daily_peak(snapshots.county_hourly_ozone(parsed_readings(spark, root)))
 
 
 def arrival_delay_by_hour(spark, root):

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airtrace.operators.readings import usable_readings
@@ -35,12 +35,20 @@ def seen_before(usable: DataFrame) -> DataFrame:
             .select("loaded_at", F.greatest("within", "carried").alias("max_hour_seen")))
 
 
-def flag_late(readings: DataFrame, lateness: timedelta = timedelta(hours=1)) -> DataFrame:
-    """Usable readings (with ``loaded_at``) plus ``max_hour_seen`` and a ``late`` flag."""
+def closing_time(lateness: timedelta) -> Column:
+    """The greatest hour seen, in epoch seconds, from which a reading's own hour is closed."""
+    return F.unix_seconds("hour") + 3600 + int(lateness.total_seconds())
+
+
+def flag_late(readings: DataFrame, lateness: timedelta = timedelta(hours=1), seen: int | None = None) -> DataFrame:
+    """Usable readings (with ``loaded_at``) plus ``max_hour_seen`` and a ``late`` flag.
+
+    ``seen`` is the greatest hour, in epoch seconds, that landed before all of these readings.
+    """
     usable = usable_readings(readings)
-    closes = F.unix_seconds("hour") + 3600 + int(lateness.total_seconds())
+    greatest = F.greatest(F.unix_seconds("max_hour_seen"), F.lit(seen).cast("long"))
     return usable.join(seen_before(usable), "loaded_at").withColumn(
-        "late", F.coalesce(closes <= F.unix_seconds("max_hour_seen"), F.lit(False)))
+        "late", F.coalesce(closing_time(lateness) <= greatest, F.lit(False)))
 
 
 def late_readings_dropped(readings: DataFrame, lateness: timedelta = timedelta(hours=1)) -> DataFrame:
@@ -52,8 +60,8 @@ def late_readings_dropped(readings: DataFrame, lateness: timedelta = timedelta(h
 def closed_hour_snapshots(readings: DataFrame, lateness: timedelta = timedelta(hours=1)) -> DataFrame:
     """Snapshots of the hours a watermarked stream has closed, over the readings it kept."""
     newest = usable_readings(readings).agg(F.unix_seconds(F.max("hour"))).first()[0] or 0
-    closed = F.unix_seconds("hour") + 3600 <= newest - int(lateness.total_seconds())
-    return hourly_snapshots(flag_late(readings, lateness).where(~F.col("late") & closed).drop("late", "max_hour_seen"))
+    kept = flag_late(readings, lateness).where(~F.col("late") & (closing_time(lateness) <= newest))
+    return hourly_snapshots(kept.drop("late", "max_hour_seen"))
 
 
 def arrival_delay_by_hour(readings: DataFrame) -> DataFrame:

@@ -177,8 +177,16 @@ OZONE_WINDOW_HOURS = 8
 OZONE_MIN_HOURS = 6
 
 
-def ozone_8h_daily_peak(snapshots: DataFrame, min_hours: int = OZONE_MIN_HOURS) -> DataFrame:
-    """Per county and GMT day, the highest 8-hour running mean of hourly ozone.
+def county_hourly_ozone(readings: DataFrame) -> DataFrame:
+    """The mean ozone of each county key and hour, over its readings under all spellings of its name."""
+    return (usable_readings(readings).where(F.col("pollutant") == "o3")
+            .groupBy("county_id", "hour").agg(exact_mean(F.col("value")).alias("o3")))
+
+
+def ozone_8h_daily_peak(hourly: DataFrame, min_hours: int = OZONE_MIN_HOURS) -> DataFrame:
+    """Per county key and GMT day, the highest 8-hour running mean of hourly ozone.
+
+    ``hourly`` has one row per ``county_id`` and ``hour`` with its mean ``o3``.
 
     Every hour with an ozone mean starts a window of that hour and the next
     seven; the window's value is the mean of the hourly means present in it,
@@ -191,13 +199,12 @@ def ozone_8h_daily_peak(snapshots: DataFrame, min_hours: int = OZONE_MIN_HOURS)
     county, over one row per county and hour; the daily maximum groups by a
     superset of the window's keys, so it adds no shuffle.
     """
-    county = ("county_id", "state", "county")
     span = (OZONE_WINDOW_HOURS - 1) * 3600
-    w = Window.partitionBy(*county).orderBy(F.unix_seconds("hour")).rangeBetween(0, span)
+    w = Window.partitionBy("county_id").orderBy(F.unix_seconds("hour")).rangeBetween(0, span)
     utc_day = F.to_date(F.to_utc_timestamp(F.col("hour"), F.current_timezone()))
-    windows = (snapshots.where(F.col("o3").isNotNull())
-               .select(*county, "hour", F.avg("o3").over(w).alias("mean_8h"),
+    windows = (hourly.where(F.col("o3").isNotNull())
+               .select("county_id", "hour", F.avg("o3").over(w).alias("mean_8h"),
                        F.count("o3").over(w).alias("hours_8h"))
                .where(F.col("hours_8h") >= min_hours))
-    return (windows.groupBy(*county, utc_day.alias("day"))
+    return (windows.groupBy("county_id", utc_day.alias("day"))
             .agg(F.max("mean_8h").alias("peak_o3_8h"), F.count(F.lit(1)).alias("windows")))

@@ -410,13 +410,14 @@ SELECT CAST(hour AS DATE) AS day, county_id, state, county, pollutant, {_mean('T
   count(value) AS "values", count(DISTINCT hour) AS hours
 FROM usable GROUP BY ALL"""
 
-COUNTY_OZONE_8H_PEAK_SQL = f"""WITH {SNAPSHOTS_CTE},
-w AS (SELECT county_id, state, county, hour,
+COUNTY_OZONE_8H_PEAK_SQL = f"""WITH {READINGS_CTE},
+h AS (SELECT county_id, hour, {_mean('TRUE')} AS o3 FROM usable WHERE pollutant = 'o3' GROUP BY ALL),
+w AS (SELECT county_id, hour,
   avg(o3) OVER r AS mean_8h, count(o3) OVER r AS hours_8h
-  FROM snapshots WHERE o3 IS NOT NULL
-  WINDOW r AS (PARTITION BY county_id, state, county ORDER BY epoch(hour)
+  FROM h WHERE o3 IS NOT NULL
+  WINDOW r AS (PARTITION BY county_id ORDER BY epoch(hour)
                RANGE BETWEEN CURRENT ROW AND 25200 FOLLOWING))
-SELECT county_id, state, county, CAST(hour AS DATE) AS day, max(mean_8h) AS peak_o3_8h, count(*) AS windows
+SELECT county_id, CAST(hour AS DATE) AS day, max(mean_8h) AS peak_o3_8h, count(*) AS windows
 FROM w WHERE hours_8h >= 6 GROUP BY ALL"""
 
 ARRIVAL_DELAY_BY_HOUR_SQL = f"""WITH {READINGS_CTE},

@@ -1,86 +1,79 @@
-"""Hourly snapshots from a stream of raw readings, closed by an event-time watermark.
-
-Readings are grouped into one-hour tumbling windows on their GMT hour. With
-allowed lateness L the watermark trails the greatest hour seen by L; a
-window is emitted once (append mode) when it closes, and readings for a
-closed window are dropped. The shared county location needs a window over
-the closed rows, which streams do not allow, so it is computed per
-micro-batch inside ``foreachBatch`` before the hours are written.
-
-The query has one stateful operator, so it runs with a single watermark
-(``spark.sql.streaming.statefulOperator.allowMultiple=false``): late rows in
-a micro-batch are judged against the watermark computed from all earlier
-batches. With one landing time per trigger, a reading is dropped exactly
-when ``hour + 1h <= M - L`` (M: greatest hour landed before it), which is
-what ``airtrace.operators.lateness`` computes on a whole table. Readings
-that land in the same micro-batch do not move the watermark for each other.
+"""Hourly snapshots from a stream of raw readings, written once their hour has closed.
+
+Readings count in the order of their landing time ``loaded_at``. With M the
+greatest hour that landed before a reading and L the allowed lateness, the
+reading is late, and dropped, when ``hour + 1h <= M - L``. An hour closes when
+the greatest hour seen makes every further reading of it late.
+
+Each micro-batch applies the rule by landing time and carries the readings of
+open hours over to the next one. How files are grouped into batches therefore
+changes no row, as long as batches follow landing order and none splits a
+landing time.
 """
 
 from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from airtrace.catalog import POLLUTANTS
-from airtrace.operators.readings import normalize_readings, usable_readings
-from airtrace.operators.snapshots import SNAPSHOT_KEYS, _wide_means, location_struct
+from airtrace.operators.lateness import closing_time, flag_late
+from airtrace.operators.readings import RAW_COLUMNS, READING_COLUMNS, normalize_readings, usable_readings
+from airtrace.operators.snapshots import hourly_snapshots
+from airtrace.session import hadoop_fs, list_children
 from airtrace.sources.snapshot_store import write_store
 
-
-def _duration(td: timedelta) -> str:
-    return f"{int(td.total_seconds())} seconds"
-
-
-def closed_window_aggregates(raw_stream: DataFrame, lateness: timedelta = timedelta(hours=1)) -> DataFrame:
-    """Streaming aggregate per (hour window, county_id, state, county), emitted when the hour closes."""
-    readings = usable_readings(normalize_readings(raw_stream))
-    return (readings.withWatermark("hour", _duration(lateness))
-            .groupBy(F.window("hour", "1 hour").alias("w"), "county_id", "state", "county")
-            .agg(*_wide_means(), F.min(location_struct()).alias("_loc"))
-            .select(F.col("w.start").alias("hour"), "county_id", "state", "county", *POLLUTANTS, "_loc"))
-
-
-def finish_closed_hours(closed: DataFrame) -> DataFrame:
-    """Share one location per (hour, county_id) across name groups of the closed rows."""
-    shared = F.min("_loc").over(Window.partitionBy("hour", "county_id"))
-    return (closed.withColumn("_loc", shared)
-            .select(*SNAPSHOT_KEYS, *POLLUTANTS,
-                    F.col("_loc.latitude").alias("latitude"), F.col("_loc.longitude").alias("longitude")))
+RAW_SCHEMA = ", ".join(f"{c} string" for c in RAW_COLUMNS) + ", loaded_at timestamp"
+_KEPT_SCHEMA = ("pollutant string, hour timestamp, county_id string, state string, county string, "
+                "latitude double, longitude double, value double, open int")
 
 
 def start_snapshot_stream(raw_stream: DataFrame, store_root: str, checkpoint: str,
                           lateness: timedelta = timedelta(hours=1), trigger: dict | None = None) -> StreamingQuery:
     """Append each closed hour's snapshots to the snapshot store.
 
-    Each closed hour is emitted in exactly one micro-batch; writing it as a
-    whole-hour replacement makes a re-run batch idempotent.
+    Every batch writes the readings it kept to its own folder under
+    ``checkpoint``. A batch that runs again after a failure starts from the
+    folder before it and replaces the same hours, so none is lost or repeated.
     """
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        write_store(finish_closed_hours(batch), store_root, mode="replace_hours")
+    kept_root = f"{checkpoint.rstrip('/')}/kept_readings"
+    made: list[str] = []
 
-    writer = (closed_window_aggregates(raw_stream, lateness).writeStream
-              .outputMode("append").option("checkpointLocation", checkpoint)
-              .foreachBatch(write_batch))
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        read = lambda folder: spark.read.schema(_KEPT_SCHEMA).parquet(folder)
+        greatest_hour = lambda df: df.agg(F.max(F.unix_seconds("hour"))).first()[0]
+
+        arrived = normalize_readings(batch, keep=("loaded_at",))
+        earlier = [int(n) for n in list_children(spark, kept_root) if n.isdigit() and int(n) < batch_id]
+        waiting = (read(f"{kept_root}/{max(earlier)}").where("open = 1") if earlier
+                   else spark.createDataFrame([], _KEPT_SCHEMA))
+        # The greatest hour is never closed, so the waiting readings always hold it.
+        seen = greatest_hour(waiting)
+        newest = max(seen or 0, greatest_hour(usable_readings(arrived)) or 0)
+
+        on_time = flag_late(arrived, lateness, seen).where("NOT late")
+        folder = f"{kept_root}/{batch_id}"
+        (waiting.select(*READING_COLUMNS).union(on_time.select(*READING_COLUMNS))
+         .withColumn("open", (closing_time(lateness) > newest).cast("int"))
+         .write.mode("overwrite").partitionBy("open").parquet(folder))
+        write_store(hourly_snapshots(read(folder).where("open = 0")), store_root, mode="replace_hours")
+
+        # A repeated batch needs the folder before its own; older ones have served.
+        made.append(folder)
+        while len(made) > 2:
+            fs, path = hadoop_fs(spark, made.pop(0))
+            fs.delete(path, True)
+
+    writer = raw_stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_batch)
     if trigger:
         writer = writer.trigger(**trigger)
-    spark = raw_stream.sparkSession
-    key = "spark.sql.streaming.statefulOperator.allowMultiple"
-    before = spark.conf.get(key, None)
-    # The started query keeps its own copy of the session settings; restore the caller's afterwards.
-    spark.conf.set(key, "false")
-    try:
-        return writer.start()
-    finally:
-        if before is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, before)
-
-
-def read_raw_stream(spark: SparkSession, path: str, schema, fmt: str = "parquet",
+    return writer.start()
+
+
+def read_raw_stream(spark: SparkSession, path: str, schema=RAW_SCHEMA, fmt: str = "parquet",
                     max_files_per_trigger: int | None = None) -> DataFrame:
     """Raw readings as a file stream with a declared schema (streams cannot infer one safely).
 

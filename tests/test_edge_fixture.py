@@ -112,7 +112,7 @@ def test_rounding_halves_go_up(spark):
 
 def test_digest_is_escaped_and_well_formed(spark, current):
     html = {r["email"]: r["html"] for r in
-            digests.render_digest(digests.match_subscribers(subscribers_frame(spark), current)).collect()}
+            digests.render_digest(subscribers_frame(spark), current).collect()}
     bo = html["b@example.com"]
     assert bo.startswith("Hi &lt;b&gt;Bo&lt;/b&gt;,<br>Please find your live pollution update for Beta-O&#x27;Neil")
     assert bo.count("<td>n/a</td>") == 4

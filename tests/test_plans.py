@@ -81,12 +81,25 @@ def test_digest_join_without_broadcast_gives_the_same_rows(spark):
     from airtrace.operators import digests
     root = data_dir("sf0.001")
     subs, snaps = jobs.subscribers_table(spark, root), jobs.all_snapshots(spark, root)
-    broadcast = digests.digest_outbox_all_hours(subs, snaps, "a@example.com")
-    shuffled = digests.digest_outbox_all_hours(subs, snaps, "a@example.com", broadcast_max_rows=0)
-    assert sorted(broadcast.collect(), key=str) == sorted(shuffled.collect(), key=str)
     current = jobs.current_snapshots(spark, root)
-    assert (sorted(digests.match_subscribers(subs, current).collect(), key=str)
-            == sorted(digests.match_subscribers(subs, current, broadcast_max_rows=0).collect(), key=str))
+
+    def rows():
+        return [sorted(df.collect(), key=str) for df in (
+            digests.digest_outbox_all_hours(subs, snaps, "a@example.com"), digests.match_subscribers(subs, current))]
+
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before, usual = spark.conf.get(key), rows()
+    spark.conf.set(key, "-1")
+    try:
+        assert rows() == usual
+    finally:
+        spark.conf.set(key, before)
+
+
+def test_digest_values_are_rendered_before_they_meet_the_subscriptions(spark):
+    plan = _plan(jobs.render_digest(spark, data_dir("sf0.001")))
+    # A plan prints its last step first.
+    assert 0 < plan.index("Join") < plan.index("EvalPython")
 
 
 def test_results_do_not_depend_on_the_session_time_zone(spark):

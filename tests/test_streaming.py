@@ -50,8 +50,8 @@ def _raw_schema(spark):
     return spark.createDataFrame([], RAW_SCHEMA).schema
 
 
-def _run_snapshot_stream(spark, inbox, store, checkpoint):
-    stream = read_raw_stream(spark, inbox, _raw_schema(spark), "parquet", max_files_per_trigger=1)
+def _run_snapshot_stream(spark, inbox, store, checkpoint, files=1):
+    stream = read_raw_stream(spark, inbox, _raw_schema(spark), "parquet", max_files_per_trigger=files)
     query = start_snapshot_stream(stream, store, checkpoint, trigger={"availableNow": True})
     query.awaitTermination()
 
@@ -83,7 +83,11 @@ def test_back_to_back_arrivals_in_one_run(spark, workdir):
     _run_snapshot_stream(spark, inbox, store, ckpt)
     readings = normalize_readings(raw_frame(spark, ARRIVALS, _stamps(len(ARRIVALS))), keep=("loaded_at",))
     assert _sorted(snapshot_store.read_store(spark, store)) == _sorted(closed_hour_snapshots(readings))
-    assert spark.conf.get("spark.sql.streaming.statefulOperator.allowMultiple", "true") == "true"
+    # Larger batches, and one batch of everything, give the same rows.
+    for files in (3, None):
+        store, ckpt = (os.path.join(workdir, f"{n}-{files}") for n in ("store", "ckpt"))
+        _run_snapshot_stream(spark, inbox, store, ckpt, files)
+        assert _sorted(snapshot_store.read_store(spark, store)) == _sorted(closed_hour_snapshots(readings))
 
 
 def test_late_readings_are_the_ones_left_out(spark):
