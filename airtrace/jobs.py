@@ -1,7 +1,7 @@
 """Ready-to-run jobs over a folder of tables: each takes ``(spark, root)`` and returns a DataFrame.
 
 ``root`` holds the Parquet tables ``aq_readings``, ``subscribers``,
-``hour_manifest`` and ``trigger_messages``. Jobs that need a parameter the
+``hour_manifest``, ``trigger_messages`` and ``pollutant_limits``. Jobs that need a parameter the
 folder cannot supply (an hour, a state, a pollutant) use the documented
 default or pick it from the data deterministically; the parameterised
 library functions are in ``airtrace.operators``.
@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtrace.functions.calendar import standing_calendar_dates, utc_timestamp
-from airtrace.operators import (digests, exports, lateness, lookups, rankings, readings, reports,
-                                snapshots)
+from airtrace.operators import (digests, exports, lateness, limits, lookups, rankings, readings, repairs,
+                                reports, snapshots)
 from airtrace.plans import batch, outputs
 from airtrace.session import new_work_dir, read_table
 from airtrace.sources import database, manifest, snapshot_csv, snapshot_store, tables
@@ -491,3 +491,29 @@ def arrival_delay_by_hour(spark, root):
     """How late each hour's readings land: shares over one and six hours, and the worst delay."""
     return lateness.arrival_delay_by_hour(
         readings.normalize_readings(raw_readings(spark, root), keep=("loaded_at",)))
+
+
+# Limits and data care ---------------------------------------------------------------------------
+
+def pollutant_exceedances(spark, root):
+    """Every hour in which a county's mean passes a limit stated in the readings' own unit."""
+    measured = readings.normalize_readings(raw_readings(spark, root), keep=("units_of_measure",))
+    return limits.pollutant_exceedances(measured, read_table(spark, root, "pollutant_limits"))
+
+
+def pollution_alert_outbox(spark, root):
+    """Write the alerts of all hours to an outbox table and return it."""
+    alerts = limits.pollution_alerts(subscribers_table(spark, root), all_snapshots(spark, root),
+                                     pollutant_exceedances(spark, root), DEFAULT_SENDER)
+    return outputs.write_alerts(alerts, new_work_dir(spark, "alerts"))
+
+
+def suspect_readings(spark, root):
+    """Readings more than ten spreads away from their monitor's median."""
+    return limits.suspect_readings(
+        readings.normalize_readings(raw_readings(spark, root), keep=("site_num", "poc", "loaded_at")))
+
+
+def repair_subscriptions(spark, root):
+    """Subscriptions that name no known county, with the county they probably mean."""
+    return repairs.repair_subscriptions(subscribers_table(spark, root), parsed_readings(spark, root))

@@ -425,3 +425,37 @@ d AS (SELECT hour, (epoch(loaded_at) - epoch(hour) - 3600.0) / 3600.0 AS delay F
 SELECT hour, count(*) AS readings, count(*) FILTER (WHERE delay > 1) / count(*) AS over_1h,
   count(*) FILTER (WHERE delay > 6) / count(*) AS over_6h, max(delay) AS max_delay_hours
 FROM d GROUP BY hour"""
+
+_MEASURED_CTE = f"""measured AS (
+  SELECT {POLLUTANT_EXPR} AS pollutant, {HOUR_EXPR} AS hour, state_code || '-' || county_code AS county_id,
+         state_name AS state, county_name AS county, site_num, poc, units_of_measure, loaded_at,
+         {_number('sample_measurement')} AS value
+  FROM aq_readings)"""
+
+POLLUTANT_EXCEEDANCES_SQL = f"""WITH {_MEASURED_CTE},
+means AS (SELECT hour, county_id, state, county, pollutant, units_of_measure, avg(value) AS mean FROM measured
+          WHERE hour IS NOT NULL AND county_id IS NOT NULL GROUP BY ALL)
+SELECT hour, county_id, state, county, limit_id, pollutant, level, mean, hourly_limit, units_of_measure
+FROM means JOIN pollutant_limits USING (pollutant, units_of_measure)
+WHERE mean - hourly_limit > 1e-9 * abs(hourly_limit)"""
+
+SUSPECT_READINGS_SQL = f"""WITH {_MEASURED_CTE},
+centred AS (SELECT *, median(value) OVER (PARTITION BY pollutant, county_id, site_num, poc) AS usual FROM measured
+            WHERE hour IS NOT NULL AND county_id IS NOT NULL AND pollutant IS NOT NULL AND value IS NOT NULL),
+spread AS (SELECT *, median(abs(value - usual)) OVER (PARTITION BY pollutant, county_id, site_num, poc) AS spread FROM centred)
+SELECT pollutant, hour, county_id, site_num, poc, value, loaded_at, usual, spread FROM spread
+WHERE spread > 0 AND abs(value - usual) - 10 * spread > 1e-9 * 10 * spread"""
+
+
+def _name_key(x: str) -> str:
+    return f"trim(regexp_replace(lower(nfc_normalize({x})), '[\\s\\pZ]+', ' ', 'g'))"
+
+
+REPAIR_SUBSCRIPTIONS_SQL = f"""WITH {_MEASURED_CTE},
+known AS (SELECT county_id, state, county, count(*) AS n FROM measured
+          WHERE county_id IS NOT NULL AND state IS NOT NULL AND county IS NOT NULL GROUP BY ALL),
+alike AS (SELECT *, {_name_key('state')} AS s, {_name_key('county')} AS c FROM known),
+best AS (SELECT * FROM alike QUALIFY row_number() OVER (PARTITION BY s, c ORDER BY county_id, n DESC, state, county) = 1)
+SELECT t.email, t.name, t.state, t.county, b.county_id, b.state AS suggested_state, b.county AS suggested_county
+FROM subscribers t LEFT JOIN best b ON b.s = {_name_key('t.state')} AND b.c = {_name_key('t.county')}
+WHERE NOT EXISTS (SELECT 1 FROM known k WHERE k.state = t.state AND k.county = t.county)"""

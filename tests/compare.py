@@ -9,7 +9,7 @@ from datetime import datetime, timezone
 
 import duckdb
 
-TABLES = ("aq_readings", "subscribers", "hour_manifest", "trigger_messages")
+TABLES = ("aq_readings", "subscribers", "hour_manifest", "trigger_messages", "pollutant_limits")
 
 
 def data_dir(name: str) -> str:

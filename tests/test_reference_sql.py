@@ -66,6 +66,9 @@ CASES = {
     "county_daily_means": (jobs.county_daily_means, sql.COUNTY_DAILY_MEANS_SQL),
     "arrival_delay_by_hour": (jobs.arrival_delay_by_hour, sql.ARRIVAL_DELAY_BY_HOUR_SQL),
     "county_ozone_8h_peak": (jobs.county_ozone_8h_peak, sql.COUNTY_OZONE_8H_PEAK_SQL),
+    "pollutant_exceedances": (jobs.pollutant_exceedances, sql.POLLUTANT_EXCEEDANCES_SQL),
+    "suspect_readings": (jobs.suspect_readings, sql.SUSPECT_READINGS_SQL),
+    "repair_subscriptions": (jobs.repair_subscriptions, sql.REPAIR_SUBSCRIPTIONS_SQL),
 }
 
 # Stream-fed jobs run one micro-batch per hour; they are checked on the small set only.
