@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airtrace.functions.display import display_value, html_escape
+from airtrace.functions.display import html_escape
 from airtrace.operators.digests import county_rows_by_name
 from airtrace.operators.readings import usable_readings
 from airtrace.operators.snapshots import SNAPSHOT_KEYS, exact_mean
@@ -43,10 +43,12 @@ def new_exceedances(exceedances: DataFrame) -> DataFrame:
 def alert_text() -> Column:
     """The message of one alert: county, pollutant, mean and limit, with escaped names."""
     unit = F.concat(F.lit(" "), html_escape("units_of_measure"))
+    # Limits of gases in parts per million differ in the third decimal.
+    number = lambda name: F.regexp_replace(F.format_string("%.4f", F.col(name)), r"\.?0+$", "")
     return F.concat(
         F.lit("Hi "), html_escape("name"), F.lit(",<br>The air in "), html_escape("state"), F.lit("-"), html_escape("county"),
-        F.lit(" county has passed a limit: "), F.upper("pollutant"), F.lit(" averaged "), display_value("mean"), unit,
-        F.lit(" in the last hour; the limit is "), display_value("hourly_limit"), unit, F.lit("."))
+        F.lit(" county has passed a limit: "), F.upper("pollutant"), F.lit(" averaged "), number("mean"), unit,
+        F.lit(" in the last hour; the limit is "), number("hourly_limit"), unit, F.lit("."))
 
 
 def pollution_alerts(subscribers: DataFrame, snapshots: DataFrame, exceedances: DataFrame, sender: str,
