@@ -3,8 +3,10 @@
 Lines are parsed like log messages with a tree of fixed depth: a line belongs to the leaf
 given by its number of tokens (between blanks) and its leading tokens, with tokens that hold a digit, an
 ``@`` or a link read as a variable field. In a leaf that many documents share, a token that
-few of them have at its place is a variable field too; what remains constant is the
-template, and it must cover most of the line.
+only a small share of them has at its place is a variable field too; what remains constant is
+the template, and it must cover most of the line. Leaves can mix several kinds of lines, so a
+line that fits no template at the first share is tried at the next, smaller one, and a line
+that repeats word for word is a template of its own.
 
 A template recurs when it appears in at least ``least_documents`` different documents.
 Copies of a document do not count: equal texts are one document, and a text made up mostly
@@ -26,6 +28,7 @@ from airtrace.llm.tables import stored
 VARIABLE = r"[^\s0-9@]*+[0-9@]\S*|\w++://\S+"
 FIELD = "<*>"
 DEPTH = 4
+SHARES = (0.5, 0.1)
 
 
 def masked(text: Column) -> Column:
@@ -34,41 +37,46 @@ def masked(text: Column) -> Column:
 
 
 def parsed_lines(documents: DataFrame, least_tokens: int) -> DataFrame:
-    """Lines of each text: ``text_hash``, ``at``, ``line`` and its ``leaf`` (NULL for short lines)."""
+    """Lines of each text: ``text_hash``, ``at``, ``line``, its hash ``exact`` and its ``leaf`` (NULL for short lines)."""
     lines = documents.where("text IS NOT NULL").select(
         F.xxhash64("text").alias("text_hash"), F.posexplode(F.split("text", "\n")).alias("at", "line"))
     tokens = F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) + 1
     leaf = F.xxhash64(tokens, masked(F.substring_index("line", " ", DEPTH)))
-    return lines.withColumn("leaf", F.when(tokens >= least_tokens, leaf))
+    counts = tokens >= least_tokens
+    return lines.withColumns({"exact": F.when(counts, F.xxhash64("line")), "leaf": F.when(counts, leaf)})
 
 
 def _shared(lines: DataFrame, key: str, least: int) -> DataFrame:
-    """Values of ``key`` that occur in at least ``least`` distinct texts."""
+    """Values of ``key`` that occur in at least ``least`` distinct texts, and in how many."""
     return (lines.where(F.col(key).isNotNull()).select("text_hash", key).distinct()
-            .groupBy(key).agg(F.count("*").alias("texts")).where(F.col("texts") >= least).select(key))
+            .groupBy(key).agg(F.count("*").alias("texts")).where(F.col("texts") >= least))
 
 
 def templates(lines: DataFrame, leaves: DataFrame, least_documents: int, constant_share: float) -> DataFrame:
     """``text_hash``, ``at`` and ``template`` of the lines in ``leaves`` that fit a template there."""
-    crowded = stored(lines.join(leaves, "leaf").dropDuplicates(["text_hash", "at"]), "crowded-lines")
-    tokens = crowded.select("leaf", "text_hash", "at", F.posexplode(F.split(masked(F.col("line")), " ")).alias("place", "token")).select(
-        "leaf", "text_hash", "at", F.xxhash64("leaf", "place", "token").alias("constant"))
-    kept = _shared(tokens, "constant", least_documents).withColumn("known", F.col("constant"))
-    return (tokens.join(kept, "constant", "left").groupBy("leaf", "text_hash", "at")
-            .agg(F.count("*").alias("n"), F.count("known").alias("constants"), F.bit_xor("known").alias("template"))
-            .where(F.col("constants") >= constant_share * F.col("n"))
-            .select("text_hash", "at", F.xxhash64("leaf", "constants", "template").alias("template")))
+    crowded = stored(lines.join(leaves.withColumnRenamed("texts", "in_leaf"), "leaf").dropDuplicates(["text_hash", "at"]), "crowded-lines")
+    split = crowded.select("leaf", "in_leaf", "text_hash", "at", F.split(masked(F.col("line")), " ").alias("tokens"))
+    tokens = split.select("leaf", "in_leaf", "text_hash", "at", F.size("tokens").alias("n"), F.posexplode("tokens").alias("place", "token")).select(
+        "leaf", "in_leaf", "text_hash", "at", "n", F.xxhash64("leaf", "place", "token").alias("constant"))
+    known = tokens.join(_shared(tokens, "constant", least_documents), "constant")
+    found = []
+    for share in SHARES:
+        constant = F.when(F.col("texts") >= share * F.col("in_leaf"), F.col("constant"))
+        found.append((F.count(constant), F.bit_xor(constant)))
+    template = F.coalesce(*[F.when(n >= constant_share * F.first("n"), F.xxhash64(F.first("leaf"), n, all_of_them)) for n, all_of_them in found])
+    return known.groupBy("text_hash", "at").agg(template.alias("template")).where("template IS NOT NULL")
 
 
 def recurring_lines(documents: DataFrame, least_documents: int = 3, least_tokens: int = 3,
                     constant_share: float = 0.8, copy_share: float = 0.5) -> DataFrame:
     """``text_hash`` and ``dropped``: the places of the lines to drop from that text."""
     parsed = parsed_lines(documents, least_tokens)
-    lines = stored(parsed.select("text_hash", "at", F.length("line").alias("size"), "leaf").distinct(), "lines")
-    fitted = stored(templates(parsed, _shared(lines, "leaf", least_documents), least_documents, constant_share), "templates")
+    lines = stored(parsed.select("text_hash", "at", F.length("line").alias("size"), "leaf", "exact").distinct(), "lines")
+    exact = lines.join(_shared(lines, "exact", least_documents), "exact").select("text_hash", "at", F.col("exact").alias("template"))
+    fitted = stored(templates(parsed, _shared(lines, "leaf", least_documents), least_documents, constant_share).union(exact), "templates")
     repeated = fitted.join(_shared(fitted, "template", least_documents), "template")
     sizes = lines.groupBy("text_hash").agg(F.sum("size").alias("total"))
-    copies = (repeated.join(lines.select("text_hash", "at", "size"), ["text_hash", "at"])
+    copies = (repeated.select("text_hash", "at").distinct().join(lines.select("text_hash", "at", "size"), ["text_hash", "at"])
               .groupBy("text_hash").agg(F.sum("size").alias("shared")).join(sizes, "text_hash")
               .where(F.col("shared") >= copy_share * F.col("total")).select("text_hash"))
     boilerplate = _shared(repeated.join(copies, "text_hash", "left_anti"), "template", least_documents)

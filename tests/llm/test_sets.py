@@ -76,6 +76,17 @@ def test_recurring_lines_go_and_copies_stay(spark):
     assert all(kept[i] == t for i, t in copies + rows[-3:])
 
 
+def test_lines_with_word_fields_go_on_large_data(spark):
+    # Made-up pages: one line with two word fields, and one fixed line among many others that begin alike.
+    word = lambda *of: hashlib.md5(repr(of).encode()).hexdigest().translate(str.maketrans("0123456789", "ghijklmnop"))
+    body = lambda i: "\n".join(" ".join(word(i, k, w) for w in range(8)) for k in range(4))
+    field = lambda i: f"This page was last changed by {word(i % 40)} in the town {word(i % 37, 1)}"
+    mixed = lambda i: "We like to see all visitors again" if i % 50 == 0 else f"We like to see {word(i, 2)} {word(i, 3)} {word(i, 4)}"
+    rows = [(i, f"{field(i)}\n{body(i)}\n{mixed(i)}") for i in range(600)]
+    kept = {r.doc_id: r.text for r in line_templates.drop_recurring_lines(documents(spark, rows)).collect()}
+    assert all(kept[i] == (body(i) if i % 50 == 0 else f"{body(i)}\n{mixed(i)}") for i in range(600))
+
+
 def test_chat_windows_read_back(spark):
     # Made-up turns; some hold template marks, some are NULL or repeat a turn number.
     texts = ["<|end|>\n <\\|text|> [INST]", "hello there", None, "</s><<SYS>>", "\\<\\\\|", "a b c d e f g h"]
