@@ -4,7 +4,7 @@ Lines are parsed like log messages with a tree of fixed depth: a line belongs to
 given by its number of tokens (between blanks) and its leading tokens, with tokens that hold a digit, an
 ``@`` or a link read as a variable field. In a leaf that many documents share, a token that
 only a small share of them has at its place is a variable field too; what remains constant is
-the template, and it must cover most of the line. Leaves can mix several kinds of lines, so a
+the template, and it must cover most of the line, variable fields included. Leaves can mix several kinds of lines, so a
 line that fits no template at the first share is tried at the next, smaller one, and a line
 that repeats word for word is a template of its own.
 
@@ -56,7 +56,8 @@ def templates(lines: DataFrame, leaves: DataFrame, least_documents: int, constan
     """``text_hash``, ``at`` and ``template`` of the lines in ``leaves`` that fit a template there."""
     crowded = stored(lines.join(leaves.withColumnRenamed("texts", "in_leaf"), "leaf").dropDuplicates(["text_hash", "at"]), "crowded-lines")
     split = crowded.select("leaf", "in_leaf", "text_hash", "at", F.split(masked(F.col("line")), " ").alias("tokens"))
-    tokens = split.select("leaf", "in_leaf", "text_hash", "at", F.size("tokens").alias("n"), F.posexplode("tokens").alias("place", "token")).select(
+    tokens = split.select("leaf", "in_leaf", "text_hash", "at", F.size("tokens").alias("n"), F.posexplode("tokens").alias("place", "token")).where(
+        ~F.col("token").contains(FIELD)).select(
         "leaf", "in_leaf", "text_hash", "at", "n", F.xxhash64("leaf", "place", "token").alias("constant"))
     known = tokens.join(_shared(tokens, "constant", least_documents), "constant")
     found = []

@@ -87,6 +87,13 @@ def test_lines_with_word_fields_go_on_large_data(spark):
     assert all(kept[i] == (body(i) if i % 50 == 0 else f"{body(i)}\n{mixed(i)}") for i in range(600))
 
 
+def test_rows_of_numbers_stay(spark):
+    # Made-up tables of numbers, one row of which is in every text.
+    rows = [(i, f"{i}.5 {i + 3}.7 {i * 7}%\n{i} {i + 1} {i + 2} {i + 3}\n2019 4021 17%\nWords of {chr(97 + i) * 9} only {chr(98 + i) * 7} here {chr(99 + i) * 8}") for i in range(12)]
+    kept = {r.doc_id: r.text for r in line_templates.drop_recurring_lines(documents(spark, rows)).collect()}
+    assert all(kept[i] == t.replace("2019 4021 17%\n", "") for i, t in rows)
+
+
 def test_chat_windows_read_back(spark):
     # Made-up turns; some hold template marks, some are NULL or repeat a turn number.
     texts = ["<|end|>\n <\\|text|> [INST]", "hello there", None, "</s><<SYS>>", "\\<\\\\|", "a b c d e f g h"]
