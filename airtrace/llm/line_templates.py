@@ -1,7 +1,7 @@
 """Line dedup: drop lines whose template recurs across documents.
 
 Lines are parsed like log messages with a tree of fixed depth: a line belongs to the leaf
-given by its number of tokens (between blanks) and its leading tokens, with tokens that hold a digit, an
+given by its number of tokens (between white space) and its leading tokens, with tokens that hold a digit, an
 ``@`` or a link read as a variable field. In a leaf that many documents share, a token that
 only a small share of them has at its place is a variable field too; what remains constant is
 the template, and it must cover most of the line, variable fields included. Leaves can mix several kinds of lines, so a
@@ -14,7 +14,8 @@ of recurring lines is taken for a copy of others, not for a page with boilerplat
 copies keep the lines they share only with each other, for document-level deduplication to
 handle.
 
-Lines with fewer than ``least_tokens`` tokens are kept. NULL and empty texts stay as they
+Lines with fewer than ``least_tokens`` tokens are kept, unless they are long: many scripts
+write whole sentences without blanks, and those lines count when they repeat exactly. NULL and empty texts stay as they
 are; other texts keep their remaining lines in order, and become empty if none remains.
 """
 
@@ -27,6 +28,8 @@ from airtrace.llm.tables import stored
 
 VARIABLE = r"[^\s0-9@]*+[0-9@]\S*|\w++://\S+"
 FIELD = "<*>"
+SPACE = r"[ \t\f\r\x0B\u00A0\u3000]{2,}+|[\t\f\r\x0B\u00A0\u3000]"
+LONG_BYTES = 30
 DEPTH = 4
 SHARES = (0.5, 0.1)
 
@@ -37,13 +40,18 @@ def masked(text: Column) -> Column:
 
 
 def parsed_lines(documents: DataFrame, least_tokens: int) -> DataFrame:
-    """Lines of each text: ``text_hash``, ``at``, ``line``, its hash ``exact`` and its ``leaf`` (NULL for short lines)."""
+    """Lines of each text: ``text_hash``, ``at``, ``line``, its hash ``exact`` and its ``leaf`` (NULL for short lines).
+
+    White space in ``line`` is evened out to single blanks.
+    """
+    evened = F.regexp_replace("text", SPACE, " ")
     lines = documents.where("text IS NOT NULL").select(
-        F.xxhash64("text").alias("text_hash"), F.posexplode(F.split("text", "\n")).alias("at", "line"))
+        F.xxhash64("text").alias("text_hash"), F.posexplode(F.split(evened, "\n")).alias("at", "line")).withColumn("line", F.trim("line"))
     tokens = F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) + 1
     leaf = F.xxhash64(tokens, masked(F.substring_index("line", " ", DEPTH)))
     counts = tokens >= least_tokens
-    return lines.withColumns({"exact": F.when(counts, F.xxhash64("line")), "leaf": F.when(counts, leaf)})
+    return lines.withColumns({"exact": F.when(counts | (F.octet_length("line") >= LONG_BYTES), F.xxhash64("line")),
+                              "leaf": F.when(counts, leaf)})
 
 
 def _shared(lines: DataFrame, key: str, least: int) -> DataFrame:

@@ -94,6 +94,15 @@ def test_rows_of_numbers_stay(spark):
     assert all(kept[i] == t.replace("2019 4021 17%\n", "") for i, t in rows)
 
 
+def test_recurring_lines_go_however_they_are_spaced(spark):
+    # Made-up pages with a menu between tabs, a footer with changing blanks and a notice without any.
+    body = lambda i: "\n".join(f"{chr(97 + i) * 9} {chr(98 + i) * (k + 3)} {chr(99 + i) * 8} {chr(100 + i) * 12} text" for k in range(6))
+    footer = lambda i: " " * (i % 3) + "Write to" + " " * (1 + i % 4) + "the editors\u00a0of this page" + "\r" * (i % 2)
+    rows = [(i, f"Home\tNews\tAbout\tContact\n{body(i)}\n{footer(i)}\n未经许可不得转载本网站的任何内容") for i in range(8)]
+    kept = {r.doc_id: r.text for r in line_templates.drop_recurring_lines(documents(spark, rows)).collect()}
+    assert all(kept[i] == body(i) for i in range(8))
+
+
 def test_chat_windows_read_back(spark):
     # Made-up turns; some hold template marks, some are NULL or repeat a turn number.
     texts = ["<|end|>\n <\\|text|> [INST]", "hello there", None, "</s><<SYS>>", "\\<\\\\|", "a b c d e f g h"]
