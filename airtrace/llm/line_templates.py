@@ -8,11 +8,10 @@ the template, and it must cover most of the line, variable fields included. Leav
 line that fits no template at the first share is tried at the next, smaller one, and a line
 that repeats word for word is a template of its own.
 
-A template recurs when it appears in at least ``least_documents`` different documents.
-Copies of a document do not count: equal texts are one document, and a text made up mostly
-of recurring lines is taken for a copy of others, not for a page with boilerplate. Such
-copies keep the lines they share only with each other, for document-level deduplication to
-handle.
+A template recurs when texts hold it that are not copies of each other. Equal texts are one,
+and two texts are copies when they have most of their word pairs in common, which a passage
+or footer that fills half of each does not reach. Copies keep the lines they share only with
+each other, for document-level deduplication to handle.
 
 Lines with fewer than ``least_tokens`` tokens are kept, unless they are long: many scripts
 write whole sentences without blanks, and those lines count when they repeat exactly. NULL and empty texts stay as they
@@ -30,6 +29,8 @@ VARIABLE = r"[^\s0-9@]*+[0-9@]\S*|\w++://\S+"
 FIELD = "<*>"
 SPACE = r"[ \t\f\r\x0B\u00A0\u3000]{2,}+|[\t\f\r\x0B\u00A0\u3000]"
 LONG_BYTES = 30
+WORD_BREAK = r"\s+|(?<=[\u0E00-\u0EFF\u3040-\u9FFF])"
+SKETCH = 64
 DEPTH = 4
 SHARES = (0.5, 0.1)
 
@@ -54,41 +55,73 @@ def parsed_lines(documents: DataFrame, least_tokens: int) -> DataFrame:
                               "leaf": F.when(counts, leaf)})
 
 
-def _shared(lines: DataFrame, key: str, least: int) -> DataFrame:
-    """Values of ``key`` that occur in at least ``least`` distinct texts, and in how many."""
-    return (lines.where(F.col(key).isNotNull()).select("text_hash", key).distinct()
-            .groupBy(key).agg(F.count("*").alias("texts")).where(F.col("texts") >= least))
+def sketches(documents: DataFrame) -> DataFrame:
+    """``text_hash`` and ``sketch``: the least hashes of each text's word pairs."""
+    words = documents.where("text IS NOT NULL").select(F.xxhash64("text").alias("text_hash"), F.split("text", WORD_BREAK).alias("words"))
+    pairs = F.transform("words", lambda word, at: F.hash(word, F.get("words", at + 1)))
+    return words.select("text_hash", F.slice(F.sort_array(F.array_distinct(pairs)), 1, SKETCH).alias("sketch"))
 
 
-def templates(lines: DataFrame, leaves: DataFrame, least_documents: int, constant_share: float) -> DataFrame:
-    """``text_hash``, ``at`` and ``template`` of the lines in ``leaves`` that fit a template there."""
-    crowded = stored(lines.join(leaves.withColumnRenamed("texts", "in_leaf"), "leaf").dropDuplicates(["text_hash", "at"]), "crowded-lines")
-    split = crowded.select("leaf", "in_leaf", "text_hash", "at", F.split(masked(F.col("line")), " ").alias("tokens"))
-    tokens = split.select("leaf", "in_leaf", "text_hash", "at", F.size("tokens").alias("n"), F.posexplode("tokens").alias("place", "token")).where(
-        ~F.col("token").contains(FIELD)).select(
-        "leaf", "in_leaf", "text_hash", "at", "n", F.xxhash64("leaf", "place", "token").alias("constant"))
-    known = tokens.join(_shared(tokens, "constant", least_documents), "constant")
+def likeness(one: Column, other: Column) -> Column:
+    """The share of word pairs that two texts have in common, estimated from their sketches."""
+    least = F.slice(F.sort_array(F.array_union(one, other)), 1, SKETCH)
+    return F.size(F.array_intersect(F.array_intersect(least, one), other)) / F.size(least)
+
+
+def crowded_lines(lines: DataFrame) -> DataFrame:
+    """One row for each different line of the leaves where several texts have different lines.
+
+    ``weight`` is the number of texts with the line; a text with several lines in the leaf is
+    shared out among them. ``in_leaf`` is the number of texts in the leaf.
+    """
+    members = lines.where("leaf IS NOT NULL").select("leaf", "text_hash", "exact").distinct()
+    own = members.groupBy("leaf", "text_hash").agg((1 / F.count("*")).alias("part"))
+    different = members.join(own, ["leaf", "text_hash"]).groupBy("leaf", "exact").agg(
+        F.sum("part").alias("weight"), F.min("text_hash").alias("first"), F.max("text_hash").alias("last"))
+    leaves = (different.groupBy("leaf").agg(F.sum("weight").alias("in_leaf"), F.count("*").alias("kinds"), F.min("first").alias("one"), F.max("last").alias("other"))
+              .where("kinds > 1 AND one != other").select("leaf", "in_leaf"))
+    return different.join(leaves, "leaf")
+
+
+def templates(lines: DataFrame, crowded: DataFrame, constant_share: float) -> DataFrame:
+    """``exact`` and ``template`` of the ``crowded`` lines that fit a template of their leaf."""
+    texts = lines.select(F.col("text_hash").alias("first"), "exact", "line")
+    split = stored(crowded.join(texts, ["first", "exact"]).dropDuplicates(["exact"]), "crowded-lines").withColumn(
+        "tokens", F.split(masked(F.col("line")), " "))
+    tokens = (split.select("leaf", "exact", "in_leaf", "weight", "first", "last", F.size("tokens").alias("n"), F.posexplode("tokens").alias("place", "token"))
+              .where(~F.col("token").contains(FIELD)).withColumn("constant", F.xxhash64("leaf", "place", "token")))
+    shared = (tokens.groupBy("constant").agg(F.sum("weight").alias("texts"), F.min("first").alias("one"), F.max("last").alias("other"))
+              .where("one != other").select("constant", "texts"))
+    known = tokens.select("leaf", "exact", "in_leaf", "n", "constant").join(shared, "constant")
     found = []
     for share in SHARES:
-        constant = F.when(F.col("texts") >= share * F.col("in_leaf"), F.col("constant"))
+        constant = F.when(F.col("texts") > share * F.col("in_leaf") - 1e-6, F.col("constant"))
         found.append((F.count(constant), F.bit_xor(constant)))
     template = F.coalesce(*[F.when(n >= constant_share * F.first("n"), F.xxhash64(F.first("leaf"), n, all_of_them)) for n, all_of_them in found])
-    return known.groupBy("text_hash", "at").agg(template.alias("template")).where("template IS NOT NULL")
+    return known.groupBy("exact").agg(template.alias("template")).where("template IS NOT NULL")
+
 
+def recurring_lines(documents: DataFrame, least_tokens: int = 3, constant_share: float = 0.8, copy_share: float = 0.5) -> DataFrame:
+    """``text_hash`` and ``dropped``: the places of the lines to drop from that text.
 
-def recurring_lines(documents: DataFrame, least_documents: int = 3, least_tokens: int = 3,
-                    constant_share: float = 0.8, copy_share: float = 0.5) -> DataFrame:
-    """``text_hash`` and ``dropped``: the places of the lines to drop from that text."""
+    Every holder of a template is compared with the same one of them, so the work grows
+    with the number of holders.
+    """
     parsed = parsed_lines(documents, least_tokens)
-    lines = stored(parsed.select("text_hash", "at", F.length("line").alias("size"), "leaf", "exact").distinct(), "lines")
-    exact = lines.join(_shared(lines, "exact", least_documents), "exact").select("text_hash", "at", F.col("exact").alias("template"))
-    fitted = stored(templates(parsed, _shared(lines, "leaf", least_documents), least_documents, constant_share).union(exact), "templates")
-    repeated = fitted.join(_shared(fitted, "template", least_documents), "template")
-    sizes = lines.groupBy("text_hash").agg(F.sum("size").alias("total"))
-    copies = (repeated.select("text_hash", "at").distinct().join(lines.select("text_hash", "at", "size"), ["text_hash", "at"])
-              .groupBy("text_hash").agg(F.sum("size").alias("shared")).join(sizes, "text_hash")
-              .where(F.col("shared") >= copy_share * F.col("total")).select("text_hash"))
-    boilerplate = _shared(repeated.join(copies, "text_hash", "left_anti"), "template", least_documents)
+    lines = stored(parsed.select("text_hash", "at", "leaf", "exact").distinct(), "lines")
+    exact = lines.where("exact IS NOT NULL").select("text_hash", "at", F.col("exact").alias("template"))
+    found = stored(templates(parsed, crowded_lines(lines), constant_share), "templates")
+    fitted = lines.join(found, "exact").select("text_hash", "at", "template").union(exact)
+    first = (fitted.groupBy("template").agg(F.min("text_hash").alias("first"), F.max("text_hash").alias("last"))
+             .where("first != last").select("template", "first"))
+    repeated = stored(fitted.join(first, "template"), "repeated-lines")
+    pairs = repeated.where("text_hash != first").select("text_hash", "first").distinct()
+    held = repeated.select("text_hash").distinct()
+    known = stored(sketches(documents).join(held, "text_hash", "left_semi").dropDuplicates(["text_hash"]), "sketches")
+    unlike = (pairs.join(known, "text_hash")
+              .join(known.select(F.col("text_hash").alias("first"), F.col("sketch").alias("other")), "first")
+              .where(likeness(F.col("sketch"), F.col("other")) < copy_share).select("text_hash", "first"))
+    boilerplate = repeated.join(unlike, ["text_hash", "first"]).select("template").distinct()
     return (repeated.join(boilerplate, "template", "left_semi")
             .groupBy("text_hash").agg(F.collect_set("at").alias("dropped")))
 

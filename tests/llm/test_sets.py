@@ -103,6 +103,19 @@ def test_recurring_lines_go_however_they_are_spaced(spark):
     assert all(kept[i] == body(i) for i in range(8))
 
 
+def test_long_passages_go_and_near_copies_stay(spark):
+    # Made-up texts: a passage in two of them, a footer on short pages, and edited copies of one text.
+    words = lambda seed, n: " ".join(hashlib.md5(f"{seed} {k}".encode()).hexdigest()[:7].translate(str.maketrans("0123456789", "ghijklmnop")) for k in range(n))
+    passage, footer = words("passage", 60), words("footer", 12)
+    pages = [(i, words(i, 60), passage) for i in range(2)] + [(i, words(i, 12), footer) for i in range(10, 40)]
+    lines = [words(("copy", k), 20) for k in range(10)]
+    copies = [(100 + i, "\n".join(f"{line} {words(i, 1)}" if k == i % 10 else line for k, line in enumerate(lines))) for i in range(20)]
+    rows = [(i, f"{own}\n{shared}") for i, own, shared in pages] + copies
+    kept = {r.doc_id: r.text for r in line_templates.drop_recurring_lines(documents(spark, rows)).collect()}
+    assert all(kept[i] == own for i, own, _ in pages)
+    assert all(kept[i] == text for i, text in copies)
+
+
 def test_chat_windows_read_back(spark):
     # Made-up turns; some hold template marks, some are NULL or repeat a turn number.
     texts = ["<|end|>\n <\\|text|> [INST]", "hello there", None, "</s><<SYS>>", "\\<\\\\|", "a b c d e f g h"]
