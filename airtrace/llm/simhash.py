@@ -172,18 +172,18 @@ def links(distinct: DataFrame, max_bits: int) -> DataFrame:
 
 
 def near_duplicate_classes(documents: DataFrame, words: int = 4, max_bits: int = 4) -> DataFrame:
-    """``doc_id``, ``fingerprint`` (signed) and ``component_id`` of every row of ``documents``.
+    """``doc_id``, ``text_hash``, ``fingerprint`` (signed) and ``component_id`` of every row of ``documents``.
 
     ``component_id`` is the smallest ``doc_id`` among all documents reachable over links.
     """
-    marked = stored(documents.select("doc_id", fingerprints("text", words).alias("value")), "fingerprints")
+    marked = stored(documents.select("doc_id", F.xxhash64("text").alias("text_hash"), fingerprints("text", words).alias("value")), "fingerprints")
     nodes = marked.groupBy("value").agg(F.min("doc_id").alias("first_id"))
     members = connected_components(links(nodes.select("value"), max_bits))
     rooted = (nodes.join(members.withColumnRenamed("node", "value"), "value", "left")
               .select("value", "first_id", F.coalesce("component", "value").alias("root")))
     classes = rooted.join(rooted.groupBy("root").agg(F.min("first_id").alias("component_id")), "root")
     return (marked.join(classes.select("value", "component_id"), "value")
-            .select("doc_id", F.col("value").alias("fingerprint"), "component_id"))
+            .select("doc_id", "text_hash", F.col("value").alias("fingerprint"), "component_id"))
 
 
 def keep_one_of_each_class(documents: DataFrame, words: int = 4, max_bits: int = 4) -> DataFrame:
@@ -193,8 +193,8 @@ def keep_one_of_each_class(documents: DataFrame, words: int = 4, max_bits: int =
     classes, and one of each text stays.
     """
     found = near_duplicate_classes(documents, words, max_bits)
-    surplus = found.where("doc_id != component_id").select("doc_id").distinct()
-    kept = documents.join(surplus, "doc_id", "left_anti").select(documents.columns)
+    surplus = found.where("doc_id != component_id").select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct()
+    kept = documents.join(surplus, (documents["doc_id"] == F.col("_id")) & (F.xxhash64(documents["text"]) == F.col("_hash")), "left_anti")
     unnamed = F.when(F.col("doc_id").isNull(), F.xxhash64("text")).alias("_unnamed")
     return kept.select("*", unnamed).dropDuplicates(["doc_id", "_unnamed"]).drop("_unnamed")
 

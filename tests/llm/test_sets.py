@@ -42,6 +42,12 @@ def test_near_duplicates_keep_one(spark):
     assert simhash.keep_one_of_each_class(docs.limit(0)).count() == 0
 
 
+def test_an_unrelated_text_under_a_repeated_id_stays(spark):
+    one, other = (" ".join(f"{word}{i}" for i in range(300)) for word in ("word", "term"))
+    kept = simhash.keep_one_of_each_class(documents(spark, [(3, one), (5, one), (5, other)]))
+    assert sorted((r.doc_id, r.text) for r in kept.collect()) == [(3, one), (5, other)]
+
+
 def test_contamination_equals_brute_force(spark):
     rng = np.random.default_rng(2)
     words = ["the", "of", "Éa", "and", "b7", "x"]
