@@ -6,12 +6,18 @@ of the documents, chosen by a checksum of the id, and mark the others as held ou
 
 from __future__ import annotations
 
+import hashlib
 import os
+import sys
+from collections.abc import Iterator
 
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airtrace.llm import byte_bpe, chat_windows, decontamination, hamming_search, katz, language, line_templates, quality, simhash, token_files
+from airtrace.llm import (byte_bpe, chat_windows, collocations, decontamination, hamming_search, katz, language, line_templates, prefix_trie, quality,
+                          simhash, source_mixing, token_files)
 from airtrace.llm.tables import stored
 from airtrace.session import new_work_dir, read_table
 
@@ -113,3 +119,62 @@ def text_log_probabilities(spark: SparkSession, root: str) -> DataFrame:
     """Score every document with a backoff model; a seventh of the documents is held out."""
     found = katz.score(read_table(spark, root, "documents"), fold(7) != 2)
     return found.select("doc_id", (fold(7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def source_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Mix all documents by source weights 1, 2 and 3, and return how many words the mix takes of each document."""
+    placed = source_mixing.place(read_table(spark, root, "documents"), weights=(1, 2, 3))
+    taken = source_mixing.mix(placed).groupBy("number", "at").agg(F.sum("words").alias("taken"))
+    return placed.join(taken, ["number", "at"], "left").select(
+        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))
+
+
+def strongest_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 strongest phrases of each language in all documents."""
+    found = collocations.strongest(collocations.phrases(read_table(spark, root, "documents")), 2000)
+    return found.select("lang", F.col("rank").cast("long"), "phrase", "a", "l", "r", "n", "score")
+
+
+# Ids of one node that meet in one row.
+IDS_PER_PIECE = 1 << 16
+
+
+def list_digests(pieces: DataFrame) -> DataFrame:
+    """``a``, ``b`` and the SHA-256 of each node's ids, fed piece by piece."""
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        node, sha = None, None
+        for batch in batches:
+            done = []
+            for a, b, ids in zip(*(column.to_pylist() for column in batch)):
+                if (a, b) == node:
+                    sha.update(b"," + ids.encode())
+                    continue
+                if sha:
+                    done.append((*node, sha.hexdigest()))
+                node, sha = (a, b), hashlib.sha256(ids.encode())
+            yield rows(done)
+        if sha:
+            yield rows([(*node, sha.hexdigest())])
+
+    def rows(done: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pylist([dict(zip(("a", "b", "ids_sha256"), row)) for row in done], pa.schema([("a", pa.int64()), ("b", pa.int64()), ("ids_sha256", pa.string())]))
+
+    return (pieces.repartition("a", "b").sortWithinPartitions("a", "b", "piece").select("a", "b", "ids")
+            .mapInArrow(digest, "a long, b long, ids_sha256 string"))
+
+
+def shared_prefixes(conversations: DataFrame, ids: DataFrame) -> DataFrame:
+    """One row per prefix that conversations share: who shares it, and what storing it once would save below it."""
+    nodes, ends = prefix_trie.build(conversations, ids)
+    totals = prefix_trie.subtree_totals(nodes, {
+        "n_leaves": F.when(F.col("n_children") == 0, 1).otherwise(0), "saved_tokens": (F.col("n_convs") - 1) * F.col("text_bytes")})
+    pieces = (ends.groupBy("node.a", "node.b", F.floor(F.col("conv_id") / IDS_PER_PIECE).alias("piece"))
+              .agg(F.array_join(F.array_sort(F.collect_list("conv_id")).cast("array<string>"), ",").alias("ids")))
+    digests = list_digests(pieces).select(F.struct("a", "b").alias("node"), "ids_sha256")
+    parents = nodes.select(F.col("node").alias("up"), F.col("conv_id").alias("parent_conv_id"))
+    return (nodes.join(totals, "node").join(digests, "node", "left").join(parents, "up", "left")
+            .select("conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens",
+                    F.coalesce("ids_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256")))
+
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -47,13 +47,13 @@ def lower_ascii(data: np.ndarray) -> np.ndarray:
     return data + ((data >= 65) & (data <= 90)).astype(np.uint8) * np.uint8(32)
 
 
-def words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """``(starts, hashes, text)`` of the words between white-space bytes.
+def words(data: np.ndarray, bounds: np.ndarray, between: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``(starts, hashes, text)`` of the words between white-space bytes, or those marked in ``between``.
 
     ``hashes`` are 64-bit polynomial hashes of the words' bytes and lengths,
     ``text`` is the index of the text that holds the word.
     """
-    space = _SPACE[data]
+    space = between[data]
     first, last = ~space, ~space
     first[1:] &= space[:-1]
     last[:-1] &= space[1:]
