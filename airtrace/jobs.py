@@ -16,11 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtrace.functions.calendar import standing_calendar_dates, utc_timestamp
-from airtrace.operators import (digests, exports, lateness, limits, lookups, rankings, readings, repairs,
+from airtrace.operators import (digests, exports, lateness, limits, lookups, rankings, readings, regions, repairs,
                                 reports, snapshots)
 from airtrace.plans import batch, outputs
 from airtrace.session import new_work_dir, read_table
 from airtrace.sources import database, manifest, snapshot_csv, snapshot_store, tables
+from airtrace.sources.work_tables import stored
 from airtrace.streaming import publishing
 from airtrace.streaming import snapshots as stream_snapshots
 
@@ -517,3 +518,15 @@ def suspect_readings(spark, root):
 def repair_subscriptions(spark, root):
     """Subscriptions that name no known county, with the county they probably mean."""
     return repairs.repair_subscriptions(subscribers_table(spark, root), parsed_readings(spark, root))
+
+
+# Counties and their surroundings ----------------------------------------------------------------
+
+def estimate_missing_measures(spark, root):
+    """An estimate for every pollutant that a county did not report in an hour, from counties within 250 km."""
+    return regions.estimate_missing_measures(stored(all_snapshots(spark, root), "snapshots"))
+
+
+def regional_episodes(spark, root):
+    """Exceedances joined into episodes where counties at most 200 km and one hour apart pass the same limit."""
+    return regions.regional_episodes(pollutant_exceedances(spark, root), county_locations(spark, root))
