@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtrace.functions.calendar import standing_calendar_dates, utc_timestamp
-from airtrace.operators import (digests, exports, lateness, limits, lookups, rankings, readings, regions, repairs,
+from airtrace.operators import (digests, exports, forecasts, lateness, limits, lookups, rankings, readings, regions, repairs,
                                 reports, snapshots)
 from airtrace.plans import batch, outputs
 from airtrace.session import new_work_dir, read_table
@@ -530,3 +530,10 @@ def estimate_missing_measures(spark, root):
 def regional_episodes(spark, root):
     """Exceedances joined into episodes where counties at most 200 km and one hour apart pass the same limit."""
     return regions.regional_episodes(pollutant_exceedances(spark, root), county_locations(spark, root))
+
+
+def forecast_next_day(spark, root):
+    """A forecast of each county's pollutants for the last 24 hours of the data, from what came before, beside the actual means."""
+    series = stored(forecasts.hourly_series(parsed_readings(spark, root)), "hourly-series")
+    latest = snapshots.greatest_hour(series)
+    return forecasts.forecast_next_day(series, (latest or datetime(1970, 1, 1)) - timedelta(hours=24))

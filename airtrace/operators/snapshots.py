@@ -150,8 +150,12 @@ def county_hourly_history(snapshots: DataFrame, county_id: str) -> DataFrame:
 
 def latest_hour(readings: DataFrame) -> datetime | None:
     """The greatest hour that has a usable reading, as a naive UTC datetime (one scalar)."""
-    text = (usable_readings(readings)
-            .agg(F.max("hour").alias("hour"))
+    return greatest_hour(usable_readings(readings))
+
+
+def greatest_hour(rows: DataFrame) -> datetime | None:
+    """The greatest ``hour`` of any table, as a naive UTC datetime (one scalar)."""
+    text = (rows.agg(F.max("hour").alias("hour"))
             .select(F.date_format(F.to_utc_timestamp("hour", F.current_timezone()),
                                   "yyyy-MM-dd HH:mm:ss").alias("hour"))
             .first()["hour"])
