@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtrace.functions.calendar import standing_calendar_dates, utc_timestamp
-from airtrace.operators import (digests, exports, forecasts, lateness, limits, lookups, rankings, readings, regions, repairs,
-                                reports, snapshots)
+from airtrace.operators import (digests, exports, forecasts, lateness, limits, lookups, monitors, percentiles, rankings,
+                                readings, regions, repairs, reports, snapshots)
 from airtrace.plans import batch, outputs
 from airtrace.session import new_work_dir, read_table
 from airtrace.sources import database, manifest, snapshot_csv, snapshot_store, tables
@@ -537,3 +537,42 @@ def forecast_next_day(spark, root):
     series = stored(forecasts.hourly_series(parsed_readings(spark, root)), "hourly-series")
     latest = snapshots.greatest_hour(series)
     return forecasts.forecast_next_day(series, (latest or datetime(1970, 1, 1)) - timedelta(hours=24))
+
+
+def county_lead_lag(spark, root):
+    """By how many hours the pollution of counties within 250 km of each other follows or precedes."""
+    series = stored(forecasts.hourly_series(parsed_readings(spark, root)), "hourly-series")
+    return regions.county_lead_lag(series, county_locations(spark, root))
+
+
+def county_air_index(spark, root):
+    """Each county and hour rated by its worst pollutant, relative to that pollutant's limit for elevated air."""
+    measured = readings.normalize_readings(raw_readings(spark, root), keep=("units_of_measure",))
+    return limits.county_air_index(measured, read_table(spark, root, "pollutant_limits"))
+
+
+def county_percentiles(spark, root):
+    """Percentiles of each county and pollutant over all days, from summaries stored in two loads: early and late readings."""
+    store = new_work_dir(spark, "day-summaries")
+    landed = readings.normalize_readings(raw_readings(spark, root), keep=("loaded_at",))
+    early = F.col("loaded_at") < utc_timestamp(current_hour(spark, root) - timedelta(hours=12))
+    percentiles.add_summaries(landed.where(early), store, "early")
+    percentiles.add_summaries(landed.where(~early), store, "late")
+    return percentiles.county_percentiles(spark, store)
+
+
+# Monitors ---------------------------------------------------------------------------------------
+
+def monitor_readings(spark, root):
+    """Parsed readings with the site and instrument that they come from."""
+    return readings.normalize_readings(raw_readings(spark, root), keep=("site_num", "poc"))
+
+
+def stuck_monitors(spark, root):
+    """Monitors that report the same value for three reported hours or more."""
+    return monitors.stuck_monitors(monitor_readings(spark, root))
+
+
+def monitor_level_shifts(spark, root):
+    """The hours at which a monitor's readings moved to a lasting new level."""
+    return monitors.monitor_level_shifts(monitor_readings(spark, root))

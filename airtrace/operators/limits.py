@@ -19,8 +19,8 @@ def exceeds(value: Column, bound: Column) -> Column:
     return value - bound > F.abs(bound) * TOLERANCE
 
 
-def pollutant_exceedances(readings: DataFrame, limits: DataFrame) -> DataFrame:
-    """County-hours whose mean passes a limit, one row per limit passed.
+def limit_means(readings: DataFrame, limits: DataFrame) -> DataFrame:
+    """The mean of each county and hour beside every limit that applies to it.
 
     ``readings`` carry ``units_of_measure``. A limit applies to readings in its own unit
     only, and nothing is converted, so the means are taken per unit. Readings shrink to
@@ -28,11 +28,30 @@ def pollutant_exceedances(readings: DataFrame, limits: DataFrame) -> DataFrame:
     """
     means = (usable_readings(readings).groupBy(*SNAPSHOT_KEYS, "pollutant", "units_of_measure")
              .agg(exact_mean(F.col("value")).alias("mean")))
-    return (means.join(limits, ["pollutant", "units_of_measure"])
+    return means.join(limits, ["pollutant", "units_of_measure"])
+
+
+def pollutant_exceedances(readings: DataFrame, limits: DataFrame) -> DataFrame:
+    """County-hours whose mean passes a limit, one row per limit passed."""
+    return (limit_means(readings, limits)
             .where(exceeds(F.col("mean"), F.col("hourly_limit")))
             .select(*SNAPSHOT_KEYS, "limit_id", "pollutant", "level", "mean", "hourly_limit", "units_of_measure"))
 
 
+def county_air_index(readings: DataFrame, limits: DataFrame, level: str = "elevated") -> DataFrame:
+    """One figure for a county's air in an hour: the share of its worst pollutant in that pollutant's ``level`` limit.
+
+    At 100, the worst ``pollutant`` is at its limit; of equal shares the first name counts.
+    ``pollutants`` is the number of pollutants that the index rests on.
+    """
+    fitting = limits.where((F.col("level") == level) & (F.col("hourly_limit") > 0))
+    shares = (limit_means(readings, fitting).where("mean IS NOT NULL").groupBy(*SNAPSHOT_KEYS, "pollutant")
+              .agg(F.max(100 * F.col("mean") / F.col("hourly_limit")).alias("share")))
+    rated = shares.groupBy(*SNAPSHOT_KEYS).agg(F.max("share").alias("index"), F.array_sort(F.collect_list(F.struct("pollutant", "share"))).alias("shares"))
+    worst = F.filter("shares", lambda s: s["share"] >= F.col("index") - F.abs("index") * TOLERANCE)
+    return rated.select(*SNAPSHOT_KEYS, "index", worst[0]["pollutant"].alias("pollutant"), F.size("shares").cast("long").alias("pollutants"))
+
+
 def new_exceedances(exceedances: DataFrame) -> DataFrame:
     """The exceedances whose county did not pass the same limit one hour earlier."""
     series = Window.partitionBy("limit_id", "county_id", "state", "county").orderBy("hour")

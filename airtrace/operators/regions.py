@@ -1,8 +1,8 @@
-"""What counties have in common with those around them: estimates for missing measures, and regional episodes."""
+"""Counties and those around them: estimates for missing measures, regional episodes, and who follows whom."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airtrace.catalog import POLLUTANTS
@@ -71,3 +71,37 @@ def regional_episodes(exceedances: DataFrame, locations: DataFrame, reach_km: fl
                                     F.sum("county_hours").alias("county_hours"), F.max("peak").alias("peak"))
             .select("episode.limit_id", F.col("episode.hour").alias("first_hour"), F.col("episode.county_id").alias("first_county_id"),
                     "last_hour", "counties", "county_hours", "peak"))
+
+
+def county_lead_lag(series: DataFrame, locations: DataFrame, radius_km: float = 250, most_hours: int = 6, least_overlap: int = 24) -> DataFrame:
+    """By how many hours each pair of near counties follow each other, per pollutant.
+
+    ``series`` has hourly means. For every lag up to ``most_hours`` either way, the county's means are
+    correlated with those of its neighbour that many hours later; the lag with the greatest
+    correlation counts, of equal ones the shortest, then the negative one. A positive lag means
+    that the neighbour follows. Lags with less than ``least_overlap`` common hours, or with
+    constant means on one side, are left out.
+    """
+    places = (locations.where("latitude IS NOT NULL AND longitude IS NOT NULL").groupBy("county_id")
+              .agg(F.max_by(F.struct("latitude", "longitude"), "hour").alias("at")))
+    at = (F.col("at.latitude"), F.col("at.longitude"))
+    around = places.select("county_id", F.col("at").alias("from"), F.explode(cells_within(*at, radius_km)).alias("cell"))
+    neighbours = places.select(F.col("county_id").alias("neighbour_id"), "at", cell(*at, radius_km).alias("cell"))
+    pairs = (around.join(neighbours, "cell").where("county_id < neighbour_id")
+             .where(distance_km(F.col("from.latitude"), F.col("from.longitude"), *at) <= radius_km).select("county_id", "neighbour_id"))
+    hour = F.floor(F.unix_seconds("hour") / 3600)
+    own = series.select("county_id", "pollutant", hour.alias("at"), "mean")
+    other = own.toDF("neighbour_id", "pollutant", "then", "other")
+    lags = F.explode(F.sequence(F.lit(-most_hours), F.lit(most_hours)))
+    met = (pairs.join(own, "county_id").withColumn("lag", lags).withColumn("then", F.col("at") + F.col("lag"))
+           .join(other, ["neighbour_id", "pollutant", "then"]))
+    pair = ["county_id", "neighbour_id", "pollutant"]
+    # Constant means have no correlation.
+    correlation = F.try_divide(F.covar_pop("mean", "other"), F.stddev_pop("mean") * F.stddev_pop("other"))
+    by_lag = (met.groupBy(*pair, "lag").agg(F.count("*").alias("hours"), correlation.alias("correlation"),
+                                            (F.min("mean") < F.max("mean")).alias("varies"), (F.min("other") < F.max("other")).alias("other_varies"))
+              .where((F.col("hours") >= least_overlap) & F.col("varies") & F.col("other_varies")))
+    best = F.max("correlation").over(Window.partitionBy(*pair))
+    return (by_lag.withColumn("best", best).where(F.col("correlation") >= F.col("best") - F.abs("best") * 1e-9)
+            .groupBy(*pair).agg(F.min(F.struct(F.abs("lag").alias("size"), "lag", "correlation", "hours")).alias("found"))
+            .select(*pair, F.col("found.lag").cast("long").alias("lag"), "found.correlation", "found.hours"))

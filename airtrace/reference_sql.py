@@ -459,3 +459,31 @@ best AS (SELECT * FROM alike QUALIFY row_number() OVER (PARTITION BY s, c ORDER
 SELECT t.email, t.name, t.state, t.county, b.county_id, b.state AS suggested_state, b.county AS suggested_county
 FROM subscribers t LEFT JOIN best b ON b.s = {_name_key('t.state')} AND b.c = {_name_key('t.county')}
 WHERE NOT EXISTS (SELECT 1 FROM known k WHERE k.state = t.state AND k.county = t.county)"""
+
+
+ESTIMATE_MISSING_MEASURES_SQL = f"""WITH {SNAPSHOTS_CTE},
+pairs AS (SELECT *, 2 * 6371 * asin(sqrt(least(1, sin(radians(o_lat - latitude) / 2) ** 2
+            + cos(radians(latitude)) * cos(radians(o_lat)) * sin(radians(o_lon - longitude) / 2) ** 2))) AS d
+          FROM snapshots s LEFT JOIN (SELECT hour AS o_hour, latitude AS o_lat, longitude AS o_lon, co AS o_co, no2 AS o_no2, o3 AS o_o3,
+                                        so2 AS o_so2, pm10 AS o_pm10, pm25 AS o_pm25 FROM snapshots) o ON s.hour = o.o_hour),
+near AS (SELECT *, CASE WHEN d <= 250 THEN 1 / (1 + d) ** 2 END AS w FROM pairs)
+{" UNION ALL ".join(f"""SELECT hour, county_id, state, county, '{p}' AS pollutant, sum(w * o_{p}) / sum(CASE WHEN o_{p} IS NOT NULL THEN w END) AS estimate,
+  count(w * o_{p}) AS donors FROM near WHERE {p} IS NULL GROUP BY ALL""" for p in ("co", "no2", "o3", "so2", "pm10", "pm25"))}"""
+
+STUCK_MONITORS_SQL = f"""WITH {_MEASURED_CTE},
+hours AS (SELECT pollutant, county_id, site_num, poc, hour, min(value) AS low, max(value) AS high, count(*) AS n FROM measured
+          WHERE hour IS NOT NULL AND county_id IS NOT NULL AND pollutant IS NOT NULL AND value IS NOT NULL GROUP BY ALL),
+changes AS (SELECT *, low <> high OR low IS DISTINCT FROM lag(low) OVER m OR high IS DISTINCT FROM lag(high) OVER m AS starts FROM hours
+            WINDOW m AS (PARTITION BY pollutant, county_id, site_num, poc ORDER BY hour)),
+runs AS (SELECT *, sum(starts::INT) OVER (PARTITION BY pollutant, county_id, site_num, poc ORDER BY hour) AS run FROM changes)
+SELECT pollutant, county_id, site_num, poc, min(hour) AS first_hour, max(hour) AS last_hour, min(low) AS value, count(*) AS hours, sum(n)::BIGINT AS readings
+FROM runs GROUP BY pollutant, county_id, site_num, poc, run HAVING count(*) >= 3"""
+
+COUNTY_AIR_INDEX_SQL = f"""WITH {_MEASURED_CTE},
+means AS (SELECT hour, county_id, state, county, pollutant, units_of_measure, avg(value) AS mean FROM measured
+          WHERE hour IS NOT NULL AND county_id IS NOT NULL GROUP BY ALL HAVING count(value) > 0),
+shares AS (SELECT *, 100 * mean / hourly_limit AS share FROM means JOIN pollutant_limits USING (pollutant, units_of_measure)
+           WHERE level = 'elevated' AND hourly_limit > 0),
+best AS (SELECT *, max(share) OVER (PARTITION BY hour, county_id, state, county) AS index FROM shares)
+SELECT hour, county_id, state, county, any_value(index) AS index, min(pollutant) FILTER (WHERE share >= index - 1e-9 * abs(index)) AS pollutant,
+  count(DISTINCT pollutant) AS pollutants FROM best GROUP BY hour, county_id, state, county"""

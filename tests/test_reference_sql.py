@@ -69,6 +69,9 @@ CASES = {
     "pollutant_exceedances": (jobs.pollutant_exceedances, sql.POLLUTANT_EXCEEDANCES_SQL),
     "suspect_readings": (jobs.suspect_readings, sql.SUSPECT_READINGS_SQL),
     "repair_subscriptions": (jobs.repair_subscriptions, sql.REPAIR_SUBSCRIPTIONS_SQL),
+    "estimate_missing_measures": (jobs.estimate_missing_measures, sql.ESTIMATE_MISSING_MEASURES_SQL),
+    "stuck_monitors": (jobs.stuck_monitors, sql.STUCK_MONITORS_SQL),
+    "county_air_index": (jobs.county_air_index, sql.COUNTY_AIR_INDEX_SQL),
 }
 
 # Stream-fed jobs run one micro-batch per hour; they are checked on the small set only.
