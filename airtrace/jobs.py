@@ -22,7 +22,7 @@ from airtrace.plans import batch, outputs
 from airtrace.session import new_work_dir, read_table
 from airtrace.sources import database, manifest, snapshot_csv, snapshot_store, tables
 from airtrace.sources.work_tables import stored
-from airtrace.streaming import publishing
+from airtrace.streaming import alerts, publishing
 from airtrace.streaming import snapshots as stream_snapshots
 
 DEFAULT_POLLUTANT = "pm25"
@@ -433,6 +433,16 @@ def stream_hourly_snapshots(spark, root):
     return spark.read.schema(publishing.SNAPSHOT_FILE_SCHEMA).parquet(store).drop("hour_key")
 
 
+def stream_limit_alerts(spark, root):
+    """Stream the raw readings into alert events: when a county's air passes a limit, and when it no longer does."""
+    events = new_work_dir(spark, "alert-events")
+    query = alerts.start_alert_stream(
+        stream_snapshots.read_raw_stream(spark, _raw_path(root) + "*"), read_table(spark, root, "pollutant_limits"), events,
+        new_work_dir(spark, "checkpoint"), trigger={"availableNow": True})
+    query.awaitTermination()
+    return alerts.read_events(spark, events)
+
+
 # Streams fed by stored hourly snapshots -----------------------------------------------------
 
 def _snapshot_files(spark, root) -> str:

@@ -234,7 +234,7 @@ SELECT metric, row_number() OVER (PARTITION BY metric ORDER BY value DESC NULLS
   county_id, state, county, latitude, longitude, value
 FROM long QUALIFY rank <= 10"""
 
-_ROUND = "CASE WHEN abs({x}) < 1e15 THEN floor(({x} + 2.220446049250313e-16) * 100.0 + 0.5) / 100.0 ELSE {x} END"
+_ROUND = "floor(({x} + 2.220446049250313e-16::DOUBLE) * 100.0::DOUBLE + 0.5::DOUBLE) / 100.0::DOUBLE"
 
 
 def _shown(x: str, zero_as_na: bool = False) -> str:

@@ -236,3 +236,14 @@ def test_html_escape_equals_the_standard_escape(spark, names):
     df = spark.createDataFrame([(i, n) for i, n in enumerate(names)], "i long, n string")
     got = {r[0]: r[1] for r in df.select("i", html_escape("n")).collect()}
     assert got == {i: html.escape(n or "", quote=True) for i, n in enumerate(names)}
+
+
+def test_rounding_follows_its_formula_at_any_size(spark):
+    import math
+    import random
+
+    from airtrace.functions.display import display_round
+    draw = random.Random(1)
+    values = [draw.choice([-1, 1]) * 10 ** draw.uniform(-3, 16.9) for _ in range(3000)] + [4.015, -0.125, 1e300]
+    rows = spark.createDataFrame([(v,) for v in values], "x double").select("x", display_round("x").alias("r")).collect()
+    assert all(r.r == math.floor((r.x + 2 ** -52) * 100 + 0.5) / 100 for r in rows)

@@ -143,3 +143,27 @@ def test_every_location_is_a_real_reading_pair(spark):
     pairs = readings.select("hour", "county_id", "latitude", "longitude").distinct().alias("p")
     same = [F.col(f"s.{c}").eqNullSafe(F.col(f"p.{c}")) for c in ("hour", "county_id", "latitude", "longitude")]
     assert snaps.join(pairs, same[0] & same[1] & same[2] & same[3], "left_anti").count() == 0
+
+
+def test_all_hours_digests_are_written_after_the_exchange(spark, workdir):
+    from airtrace.operators import digests
+    root = data_dir("sf0.001")
+    matched = digests.match_all_hours(jobs.subscribers_table(spark, root), jobs.all_snapshots(spark, root))
+    plan = _plan(digests.digest_messages(matched.hint("rebalance", "hour"), "a@example.com"))
+    exchange = plan.index("REBALANCE_PARTITIONS_BY_COL")
+    assert "<table>" in plan[:exchange] and "<table>" not in plan[exchange:]
+
+
+def test_hours_without_matches_lose_their_earlier_digests(spark, workdir):
+    from datetime import datetime
+
+    from airtrace.operators.readings import normalize_readings
+    from airtrace.operators.snapshots import hourly_snapshots
+    from airtrace.plans import outputs
+    from tests.fixtures import raw_frame, subscribers_frame
+    snaps = hourly_snapshots(normalize_readings(raw_frame(spark)))
+    everyone, one = subscribers_frame(spark), subscribers_frame(spark, [("b@example.com", "Bo", "Beta", "O'Neil")])
+    before = outputs.write_all_hours_outbox(everyone, snaps, "s@example.com", workdir + "/outbox")
+    assert before.select("hour").distinct().count() > 1
+    after = outputs.write_all_hours_outbox(one, snaps, "s@example.com", workdir + "/outbox").collect()
+    assert [(r.hour, r.recipient) for r in after] == [(datetime(2019, 1, 2, 0), "b@example.com")]

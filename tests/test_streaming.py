@@ -12,6 +12,7 @@ from airtrace.operators.readings import RAW_COLUMNS, normalize_readings
 from airtrace.operators.snapshots import hourly_snapshots
 from airtrace.sources import snapshot_store, tables
 from airtrace.streaming import publishing
+from airtrace.streaming.alerts import read_events, start_alert_stream
 from airtrace.streaming.snapshots import read_raw_stream, start_snapshot_stream
 from tests.fixtures import RAW_SCHEMA, raw_frame, raw_rows
 
@@ -217,3 +218,29 @@ def test_failed_publish_is_retried(spark, workdir, monkeypatch):
     monkeypatch.setattr(replay, "replace_table", real)
     publisher.on_delivery(2, datetime(2019, 1, 2, 0, 6))
     assert [(r["seq"], r["message_id"], r["line_no"]) for r in publisher.log().collect()] == [(1, 2, 0)]
+
+
+# Made-up CO values per hour in landing order; a limit of 5 is passed in hours 0 to 2, 4 (a late reading
+# changes nothing) and 9, hour 3 has no reading, and the last hours are never closed.
+ALERT_ARRIVALS = [("co.csv", "01", "001", "Alpha", "Lake", "1", "1", "2019-01-02", f"{hour:02}:00", value)
+                  for hour, value in [(0, "6"), (1, "7"), (2, "9"), (4, "8"), (5, "1"), (8, "2"), (4, "-99"), (9, "6"), (10, "7"), (12, "1")]]
+
+
+def test_alerts_open_and_close_once_however_batches_fall(spark, workdir):
+    limits = spark.createDataFrame([(1, "co", "severe", 5.0, "ppm")], "limit_id long, pollutant string, level string, hourly_limit double, units_of_measure string")
+    arrivals = raw_frame(spark, ALERT_ARRIVALS, _stamps(len(ALERT_ARRIVALS))).withColumn("units_of_measure", F.lit("ppm")).orderBy("loaded_at").collect()
+
+    def run(name, parts, files):
+        inbox, events, ckpt = (os.path.join(workdir, name, n) for n in ("inbox", "events", "ckpt"))
+        done = 0
+        for part in parts:
+            for i in range(done, part):
+                spark.createDataFrame([arrivals[i]], _raw_schema(spark)).coalesce(1).write.mode("append").parquet(inbox)
+            done = part
+            stream = read_raw_stream(spark, inbox, _raw_schema(spark), "parquet", max_files_per_trigger=files)
+            start_alert_stream(stream, limits, events, ckpt, trigger={"availableNow": True}).awaitTermination()
+        return sorted((r.hour.hour, r.event, r.hours, r.peak) for r in read_events(spark, events).collect())
+
+    expected = [(0, "opened", 1, 6.0), (3, "closed", 3, 9.0), (4, "opened", 1, 8.0), (5, "closed", 1, 8.0), (9, "opened", 1, 6.0)]
+    assert run("whole", [10], 100) == expected
+    assert run("restarted", [2, 5, 6, 10], 1) == expected
