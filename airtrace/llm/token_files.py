@@ -14,11 +14,15 @@ repeat a ``doc_id`` follow each other in the order of a hash of their text; NULL
 from __future__ import annotations
 
 import hashlib
+import json
+import re
 import sys
+from array import array
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -31,45 +35,78 @@ SAMPLE = 2000
 SAMPLE_BYTES = 1 << 15
 DICTIONARY_BYTES = 1 << 16
 REMEMBERED_WORDS = 1_000_000
+# Words of visible ASCII and of letters with accents that have one form only.
+_PLAIN = re.compile("[!-~À-ÖØ-öø-ÿ]+")
+# A byte-level model writes bytes without a visible character as the code points from 256 on, in order.
+_HIDDEN = [*range(33), *range(127, 161), 173]
+_BYTE_LETTERS = {byte: 256 + n for n, byte in enumerate(_HIDDEN)}
 BLOCKS = ("part int, block int, first_token long, dictionary_hash string, doc_ids array<long>, "
           "n_tokens array<long>, offsets array<long>, frames binary")
 
 
-def word_ids(model, words: list[str]) -> list[bytes]:
-    """The ids of each word, as little-endian 32-bit integers."""
-    found = model.encode(words, is_pretokenized=True, add_special_tokens=False)
-    owner = np.array([-1 if w is None else w for w in found.word_ids], np.int64)
-    bounds = np.searchsorted(owner, np.arange(len(words) + 1)) * 4
-    data = np.array(found.ids, "<u4").tobytes()
-    return [data[a:b] for a, b in zip(bounds, bounds[1:])]
+def cut_pattern(tokenizer: bytes) -> regex.Pattern | None:
+    """The pattern by which a tokenizer cuts lower-cased words into pieces, if it works that way."""
+    parts = json.loads(tokenizer)
+    steps = [s["type"] for s in (parts.get("normalizer") or {}).get("normalizers", [])]
+    cutters = (parts.get("pre_tokenizer") or {}).get("pretokenizers", [])
+    if steps != ["NFC", "Replace", "Lowercase"] or [c["type"] for c in cutters] != ["Split", "ByteLevel"] or cutters[1]["use_regex"]:
+        return None
+    return regex.compile(cutters[0]["pattern"]["Regex"]) if cutters[0]["invert"] else None
+
+
+class KnownWords(dict):
+    """The ids of words, as little-endian 32-bit integers; a word that is missing is encoded.
+
+    Most new words are new spellings of known pieces, with a capital or a comma, and cost no
+    encoding. When ``most`` words are known, the dictionary starts anew; the pieces used
+    lately stay.
+    """
+
+    def __init__(self, tokenizer: bytes, most: int):
+        from tokenizers import Tokenizer
+
+        super().__init__()
+        self.model = Tokenizer.from_buffer(tokenizer)
+        self.model.encode_special_tokens = True
+        self.tokenize = self.model.model.tokenize
+        self.cut, self.most = cut_pattern(tokenizer), most
+        self.pieces, self.older_pieces = {}, {}
+
+    def piece(self, piece: str) -> bytes:
+        ids = self.pieces.get(piece)
+        if ids is None:
+            ids = self.older_pieces.get(piece)
+            if ids is None:
+                letters = piece if piece.isascii() else piece.encode().decode("latin-1").translate(_BYTE_LETTERS)
+                ids = array("I", [token.id for token in self.tokenize(letters)]).tobytes()
+            if len(self.pieces) >= self.most // 2:
+                self.older_pieces, self.pieces = self.pieces, {}
+            self.pieces[piece] = ids
+        return ids
+
+    def __missing__(self, word: bytes) -> bytes:
+        text = word.decode()
+        if self.cut and _PLAIN.fullmatch(text):
+            ids = b"".join(map(self.piece, self.cut.findall(text.lower())))
+        else:
+            ids = array("I", self.model.encode(text, add_special_tokens=False).ids).tobytes()
+        if len(self) >= self.most:
+            self.clear()
+        self[word] = ids
+        return ids
 
 
 def text_encoder(tokenizer: bytes, end_id: int) -> Callable[[list[str | None]], list[bytes]]:
     """A function from texts to their ids and ``end_id`` as little-endian 32-bit integers.
 
     The tokenizer must drop white space and never look across it; a worker then encodes each
-    distinct word once and remembers up to ``REMEMBERED_WORDS``.
+    distinct word once, as long as it remembers it.
     """
-    from tokenizers import Tokenizer
-
     kept = worker_cache(f"tokenizer-{hashlib.sha256(tokenizer).hexdigest()}")
     if not kept:
-        kept["model"], kept["known"] = Tokenizer.from_buffer(tokenizer), {}
-        kept["model"].encode_special_tokens = True
-    model, known = kept["model"], kept["known"]
-    end = np.uint32(end_id).tobytes()
-
-    def encode(texts: list[str | None]) -> list[bytes]:
-        split = [(t or "").encode("utf-8", "replace").split() for t in texts]
-        if len(known) > REMEMBERED_WORDS:
-            known.clear()
-        new = list(set().union(*split).difference(known))
-        for first in range(0, len(new), 1000):
-            some = new[first:first + 1000]
-            known.update(zip(some, word_ids(model, [w.decode() for w in some])))
-        return [b"".join(map(known.__getitem__, words)) + end for words in split]
-
-    return encode
+        kept["known"] = KnownWords(tokenizer, REMEMBERED_WORDS)
+    ids_of, end = kept["known"].__getitem__, np.uint32(end_id).tobytes()
+    return lambda texts: [b"".join(map(ids_of, (t or "").encode("utf-8", "replace").split())) + end for t in texts]
 
 
 def train_dictionary(documents: DataFrame, tokenizer: bytes, end_id: int) -> bytes:
@@ -84,7 +121,11 @@ def train_dictionary(documents: DataFrame, tokenizer: bytes, end_id: int) -> byt
         for batch in batches:
             yield pa.record_batch({"ids": pa.array([ids[:SAMPLE_BYTES] for run in runs(batch.column(0).to_pylist()) for ids in encode(run)], pa.binary())})
 
-    sample = documents.select(F.substring("text", 1, SAMPLE_BYTES).alias("text"), F.xxhash64("doc_id").alias("h")).orderBy("h").limit(SAMPLE)
+    # Only documents with small hashes travel: about twice as many as are taken.
+    hashed = documents.select("text", F.xxhash64("doc_id", F.length("text")).alias("h"))
+    share = min(1.0, 2 * SAMPLE / max(1, documents.count()))
+    some = hashed.where(F.col("h") / 2.0**63 <= 2 * share - 1)
+    sample = some.select(F.substring("text", 1, SAMPLE_BYTES).alias("text"), "h").orderBy("h").limit(SAMPLE)
     samples = [row.ids for row in sample.select("text").mapInArrow(ids, "ids binary").collect()]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, [bytes(s) for s in samples]).as_bytes()
@@ -160,4 +201,19 @@ def read(spark: SparkSession, path: str) -> DataFrame:
             .mapInArrow(unpack, "doc_id long, start long, ids binary"))
 
 
+def read_document(spark: SparkSession, path: str, doc_id: int) -> list[np.ndarray]:
+    """The ids of one document, or of each row that had this ``doc_id``.
+
+    Only the slices of this document are cut from their blocks and decompressed.
+    """
+    import zstandard
+
+    blocks = spark.read.schema(BLOCKS).parquet(f"{path}/blocks").where(F.array_contains("doc_ids", F.lit(doc_id)))
+    places = F.filter(F.sequence(F.lit(0), F.size("doc_ids") - 1), lambda at: F.get("doc_ids", at) == doc_id)
+    slices = blocks.select("dictionary_hash", "frames", "offsets", F.explode(places).alias("at")).select(
+        F.col("dictionary_hash").alias("hash"), F.expr("substring(frames, CAST(offsets[at] + 1 AS INT), CAST(offsets[at + 1] - offsets[at] AS INT))").alias("frame"))
+    found = slices.join(spark.read.parquet(f"{path}/dictionary"), "hash").collect()
+    return [np.frombuffer(zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(bytes(r.dictionary))).decompress(bytes(r.frame)), "<u4") for r in found]
+
+
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

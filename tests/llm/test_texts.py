@@ -78,6 +78,24 @@ def test_token_files_round_trip(spark, workdir):
         ids = np.frombuffer(row.ids, "<u4").tolist()
         assert row.start == start and ids == model.encode(texts[row.doc_id] or "", add_special_tokens=False).ids + [2]
         start += len(ids)
+    read = [token_files.read_document(spark, workdir + "/set", i) for i in (7, 903, 5)]
+    assert [[ids.tolist() for ids in some] for some in read] == [
+        [np.frombuffer(r.ids, "<u4").tolist() for r in rows if r.doc_id == i] for i in (7, 903, 5)]
+
+
+@pytest.mark.parametrize("most", [3, 1000])
+def test_cached_words_change_no_id(most):
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    with open(path, "rb") as file:
+        known = token_files.KnownWords(file.read(), most)
+    model = Tokenizer.from_file(path)
+    model.encode_special_tokens = True
+    # Made-up text with contractions, control marks, composed and decomposed accents, and letters that change length in lower case.
+    text = "It's I'LL we've x's 'S d'd ÀÉ ß İstanbul ΣΑΣ ς naïve, café cafe\u0301 a\u00a0b 中文。 12,345 <|endoftext|> ½ª µ Å \x00x don't''s 'r'e Café, (café) " * 2
+    ids = b"".join(known[word] for word in text.encode().split())
+    assert np.frombuffer(ids, "<u4").tolist() == model.encode(text, add_special_tokens=False).ids
 
 
 def test_backoff_model_is_normalised(spark):
