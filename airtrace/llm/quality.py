@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
 from airtrace.llm import utf8
-from airtrace.llm.tables import scratch
+from airtrace.sources.work_tables import scratch
 
 STATISTICS = (
     "words", "word_length", "upper", "digit", "line_breaks", "sentence_marks", "symbols",
