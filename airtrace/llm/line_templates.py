@@ -20,16 +20,22 @@ are; other texts keep their remaining lines in order, and become empty if none r
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airtrace.sources.work_tables import stored
+from airtrace.sources.work_tables import scratch, stored
 
-VARIABLE = r"[^\s0-9@]*+[0-9@]\S*|\w++://\S+"
+VARIABLE = r"(?<!\S)(?:[^\s0-9@]*+[0-9@]\S*|[^\s:]*+://\S+)"
 FIELD = "<*>"
 SPACE = r"[ \t\f\r\x0B\u00A0\u3000]{2,}+|[\t\f\r\x0B\u00A0\u3000]"
+# What a text must hold for ``SPACE`` to match; plain searches are much faster.
+SPACED = ("  ", "\t", "\f", "\r", "\x0B", "\u00A0", "\u3000")
 LONG_BYTES = 30
-WORD_BREAK = r"\s+|(?<=[\u0E00-\u0EFF\u3040-\u9FFF])"
+# Scripts that are written without blanks.
+UNBROKEN = r"[\u0E00-\u0EFF\u3040-\u9FFF]"
 SKETCH = 64
 DEPTH = 4
 SHARES = (0.5, 0.1)
@@ -45,7 +51,8 @@ def parsed_lines(documents: DataFrame, least_tokens: int) -> DataFrame:
 
     White space in ``line`` is evened out to single blanks.
     """
-    evened = F.regexp_replace("text", SPACE, " ")
+    spaced = reduce(Column.__or__, [F.contains("text", F.lit(space)) for space in SPACED])
+    evened = F.when(spaced, F.regexp_replace("text", SPACE, " ")).otherwise(F.col("text"))
     lines = documents.where("text IS NOT NULL").select(
         F.xxhash64("text").alias("text_hash"), F.posexplode(F.split(evened, "\n")).alias("at", "line")).withColumn("line", F.trim("line"))
     tokens = F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) + 1
@@ -57,7 +64,8 @@ def parsed_lines(documents: DataFrame, least_tokens: int) -> DataFrame:
 
 def sketches(documents: DataFrame) -> DataFrame:
     """``text_hash`` and ``sketch``: the least hashes of each text's word pairs."""
-    words = documents.where("text IS NOT NULL").select(F.xxhash64("text").alias("text_hash"), F.split("text", WORD_BREAK).alias("words"))
+    words = F.when(F.rlike("text", F.lit(UNBROKEN)), F.split("text", rf"\s+|(?<={UNBROKEN})")).otherwise(F.split("text", r"\s+"))
+    words = documents.where("text IS NOT NULL").select(F.xxhash64("text").alias("text_hash"), words.alias("words"))
     pairs = F.transform("words", lambda word, at: F.hash(word, F.get("words", at + 1)))
     return words.select("text_hash", F.slice(F.sort_array(F.array_distinct(pairs)), 1, SKETCH).alias("sketch"))
 
@@ -68,7 +76,7 @@ def likeness(one: Column, other: Column) -> Column:
     return F.size(F.array_intersect(F.array_intersect(least, one), other)) / F.size(least)
 
 
-def crowded_lines(lines: DataFrame) -> DataFrame:
+def crowded_lines(lines: DataFrame, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """One row for each different line of the leaves where several texts have different lines.
 
     ``weight`` is the number of texts with the line; a text with several lines in the leaf is
@@ -76,23 +84,24 @@ def crowded_lines(lines: DataFrame) -> DataFrame:
     """
     members = lines.where("leaf IS NOT NULL").select("leaf", "text_hash", "exact").distinct()
     own = members.groupBy("leaf", "text_hash").agg((1 / F.count("*")).alias("part"))
-    different = members.join(own, ["leaf", "text_hash"]).groupBy("leaf", "exact").agg(
-        F.sum("part").alias("weight"), F.min("text_hash").alias("first"), F.max("text_hash").alias("last"))
+    different = store(members.join(own, ["leaf", "text_hash"]).groupBy("leaf", "exact").agg(
+        F.sum("part").alias("weight"), F.min("text_hash").alias("first"), F.max("text_hash").alias("last")))
     leaves = (different.groupBy("leaf").agg(F.sum("weight").alias("in_leaf"), F.count("*").alias("kinds"), F.min("first").alias("one"), F.max("last").alias("other"))
               .where("kinds > 1 AND one != other").select("leaf", "in_leaf"))
     return different.join(leaves, "leaf")
 
 
-def templates(lines: DataFrame, crowded: DataFrame, constant_share: float) -> DataFrame:
+def templates(lines: DataFrame, crowded: DataFrame, constant_share: float, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """``exact`` and ``template`` of the ``crowded`` lines that fit a template of their leaf."""
     texts = lines.select(F.col("text_hash").alias("first"), "exact", "line")
-    split = stored(crowded.join(texts, ["first", "exact"]).dropDuplicates(["exact"]), "crowded-lines").withColumn(
-        "tokens", F.split(masked(F.col("line")), " "))
+    # Spread anew, as few large partitions would hold the rows of all lines.
+    split = store(crowded.join(texts, ["first", "exact"]).dropDuplicates(["exact"]).repartition("exact")
+                  .withColumn("tokens", F.split(masked(F.col("line")), " ")).drop("line"))
     tokens = (split.select("leaf", "exact", "in_leaf", "weight", "first", "last", F.size("tokens").alias("n"), F.posexplode("tokens").alias("place", "token"))
               .where(~F.col("token").contains(FIELD)).withColumn("constant", F.xxhash64("leaf", "place", "token")))
     shared = (tokens.groupBy("constant").agg(F.sum("weight").alias("texts"), F.min("first").alias("one"), F.max("last").alias("other"))
               .where("one != other").select("constant", "texts"))
-    known = tokens.select("leaf", "exact", "in_leaf", "n", "constant").join(shared, "constant")
+    known = tokens.select("leaf", "exact", "in_leaf", "n", "constant").join(store(shared), "constant")
     found = []
     for share in SHARES:
         constant = F.when(F.col("texts") > share * F.col("in_leaf") - 1e-6, F.col("constant"))
@@ -107,29 +116,31 @@ def recurring_lines(documents: DataFrame, least_tokens: int = 3, constant_share:
     Every holder of a template is compared with the same one of them, so the work grows
     with the number of holders.
     """
-    parsed = parsed_lines(documents, least_tokens)
-    lines = stored(parsed.select("text_hash", "at", "leaf", "exact").distinct(), "lines")
-    exact = lines.where("exact IS NOT NULL").select("text_hash", "at", F.col("exact").alias("template"))
-    found = stored(templates(parsed, crowded_lines(lines), constant_share), "templates")
-    fitted = lines.join(found, "exact").select("text_hash", "at", "template").union(exact)
-    first = (fitted.groupBy("template").agg(F.min("text_hash").alias("first"), F.max("text_hash").alias("last"))
-             .where("first != last").select("template", "first"))
-    repeated = stored(fitted.join(first, "template"), "repeated-lines")
-    pairs = repeated.where("text_hash != first").select("text_hash", "first").distinct()
-    held = repeated.select("text_hash").distinct()
-    known = stored(sketches(documents).join(held, "text_hash", "left_semi").dropDuplicates(["text_hash"]), "sketches")
-    unlike = (pairs.join(known, "text_hash")
-              .join(known.select(F.col("text_hash").alias("first"), F.col("sketch").alias("other")), "first")
-              .where(likeness(F.col("sketch"), F.col("other")) < copy_share).select("text_hash", "first"))
-    boilerplate = repeated.join(unlike, ["text_hash", "first"]).select("template").distinct()
-    return (repeated.join(boilerplate, "template", "left_semi")
-            .groupBy("text_hash").agg(F.collect_set("at").alias("dropped")))
+    with scratch(documents.sparkSession, "lines") as store:
+        parsed = parsed_lines(documents, least_tokens)
+        lines = store(parsed.select("text_hash", "at", "leaf", "exact").distinct())
+        exact = lines.where("exact IS NOT NULL").select("text_hash", "at", F.col("exact").alias("template"))
+        found = store(templates(parsed, store(crowded_lines(lines, store)), constant_share, store))
+        fitted = lines.join(found, "exact").select("text_hash", "at", "template").union(exact)
+        first = (fitted.groupBy("template").agg(F.min("text_hash").alias("first"), F.max("text_hash").alias("last"))
+                 .where("first != last").select("template", "first"))
+        repeated = store(fitted.join(store(first), "template"))
+        pairs = repeated.where("text_hash != first").select("text_hash", "first").distinct()
+        held = repeated.select("text_hash").distinct()
+        known = store(sketches(documents).join(held, "text_hash", "left_semi").dropDuplicates(["text_hash"]))
+        unlike = (pairs.join(known, "text_hash")
+                  .join(known.select(F.col("text_hash").alias("first"), F.col("sketch").alias("other")), "first")
+                  .where(likeness(F.col("sketch"), F.col("other")) < copy_share).select("text_hash", "first"))
+        boilerplate = store(repeated.join(unlike, ["text_hash", "first"]).select("template").distinct())
+        return stored(repeated.join(boilerplate, "template", "left_semi")
+                      .groupBy("text_hash").agg(F.collect_set("at").alias("dropped")), "recurring-lines")
 
 
 def drop_recurring_lines(documents: DataFrame, **limits) -> DataFrame:
     """The documents without recurring lines; all rows and columns stay. ``limits`` as above."""
-    found = recurring_lines(documents, **limits).select(F.col("text_hash").alias("_hash"), F.col("dropped").alias("_dropped"))
-    kept = F.filter(F.split("text", "\n"), lambda line, at: ~F.array_contains("_dropped", at))
-    text = F.when(F.col("_dropped").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
-    return (documents.join(found, F.xxhash64(documents["text"]) == F.col("_hash"), "left")
-            .withColumn("text", text).select(documents.columns))
+    found = recurring_lines(documents.select("text"), **limits)
+    # Rows travel as one column each, so that no column name of theirs can clash.
+    rows = documents.select(F.struct(*documents.columns).alias("row"), F.xxhash64("text").alias("text_hash")).join(found, "text_hash", "left")
+    kept = F.filter(F.split("row.text", "\n"), lambda line, at: ~F.array_contains("dropped", at))
+    text = F.when(F.col("dropped").isNull(), F.col("row.text")).otherwise(F.array_join(kept, "\n"))
+    return rows.select(*[text.alias(name) if name == "text" else F.col("row")[name].alias(name) for name in documents.columns])

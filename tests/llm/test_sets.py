@@ -82,6 +82,15 @@ def test_recurring_lines_go_and_copies_stay(spark):
     assert all(kept[i] == t for i, t in copies + rows[-3:])
 
 
+def test_extra_columns_and_empty_tables_pass_line_dedup(spark):
+    rows = spark.createDataFrame([(i, f"Write to the editors of this page\n{chr(97 + i) * 9} own words {chr(98 + i) * 7} here {chr(99 + i) * 8} and there", i, i, i) for i in range(4)],
+                                 "doc_id long, text string, _hash int, text_hash int, dropped int")
+    kept = line_templates.drop_recurring_lines(rows)
+    assert kept.columns == rows.columns
+    assert sorted(map(tuple, kept.collect())) == [(r.doc_id, r.text.split("\n")[1], r._hash, r.text_hash, r.dropped) for r in sorted(rows.collect())]
+    assert line_templates.drop_recurring_lines(rows.limit(0)).count() == 0
+
+
 def test_lines_with_word_fields_go_on_large_data(spark):
     # Made-up pages: one line with two word fields, and one fixed line among many others that begin alike.
     word = lambda *of: hashlib.md5(repr(of).encode()).hexdigest().translate(str.maketrans("0123456789", "ghijklmnop"))
