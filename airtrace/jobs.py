@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from airtrace.functions.calendar import standing_calendar_dates, utc_timestamp
 from airtrace.operators import (digests, exports, forecasts, lateness, limits, lookups, monitors, percentiles, rankings,
-                                readings, regions, repairs, reports, snapshots)
-from airtrace.plans import batch, outputs
+                                readings, regions, repairs, reports, snapshots, versions)
+from airtrace.plans import batch, live, outputs
 from airtrace.session import new_work_dir, read_table
 from airtrace.sources import database, manifest, snapshot_csv, snapshot_store, tables
 from airtrace.sources.work_tables import stored
@@ -586,3 +586,19 @@ def stuck_monitors(spark, root):
 def monitor_level_shifts(spark, root):
     """The hours at which a monitor's readings moved to a lasting new level."""
     return monitors.monitor_level_shifts(monitor_readings(spark, root))
+
+
+def reading_versions(spark, root):
+    """Every measurement's values and the time each was in force, from a history that takes in early readings, then late ones."""
+    history = new_work_dir(spark, "reading-history")
+    landed = readings.normalize_readings(raw_readings(spark, root), keep=("site_num", "poc", "loaded_at"))
+    early = F.col("loaded_at") < utc_timestamp(current_hour(spark, root) - timedelta(hours=12))
+    versions.fold_readings(landed.where(early), history)
+    versions.fold_readings(landed.where(~early), history)
+    return versions.read_history(spark, history)
+
+
+def publish_live_hours(spark, root):
+    """For each hourly trigger, the newest hour whose readings were in; the current table ends up holding the last of them."""
+    landed = readings.normalize_readings(raw_readings(spark, root), keep=("loaded_at",))
+    return live.publish_live_hours(read_table(spark, root, "trigger_messages"), landed, f"live_hour_{uuid.uuid4().hex[:8]}", new_work_dir(spark, "live"))
