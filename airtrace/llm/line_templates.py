@@ -37,6 +37,7 @@ LONG_BYTES = 30
 # Scripts that are written without blanks.
 UNBROKEN = r"[\u0E00-\u0EFF\u3040-\u9FFF]"
 SKETCH = 64
+BITMAP_BITS, PAGE_BITS = 27, 1 << 15
 DEPTH = 4
 SHARES = (0.5, 0.1)
 
@@ -46,13 +47,17 @@ def masked(text: Column) -> Column:
     return F.regexp_replace(text, VARIABLE, FIELD)
 
 
+def spaced() -> Column:
+    """Whether ``text`` holds other white space than single blanks and line breaks."""
+    return reduce(Column.__or__, [F.contains("text", F.lit(space)) for space in SPACED])
+
+
 def parsed_lines(documents: DataFrame, least_tokens: int) -> DataFrame:
     """Lines of each text: ``text_hash``, ``at``, ``line``, its hash ``exact`` and its ``leaf`` (NULL for short lines).
 
     White space in ``line`` is evened out to single blanks.
     """
-    spaced = reduce(Column.__or__, [F.contains("text", F.lit(space)) for space in SPACED])
-    evened = F.when(spaced, F.regexp_replace("text", SPACE, " ")).otherwise(F.col("text"))
+    evened = F.when(spaced(), F.regexp_replace("text", SPACE, " ")).otherwise(F.col("text"))
     lines = documents.where("text IS NOT NULL").select(
         F.xxhash64("text").alias("text_hash"), F.posexplode(F.split(evened, "\n")).alias("at", "line")).withColumn("line", F.trim("line"))
     tokens = F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) + 1
@@ -64,7 +69,9 @@ def parsed_lines(documents: DataFrame, least_tokens: int) -> DataFrame:
 
 def sketches(documents: DataFrame) -> DataFrame:
     """``text_hash`` and ``sketch``: the least hashes of each text's word pairs."""
-    words = F.when(F.rlike("text", F.lit(UNBROKEN)), F.split("text", rf"\s+|(?<={UNBROKEN})")).otherwise(F.split("text", r"\s+"))
+    unbroken = (F.octet_length("text") > F.length("text")) & F.rlike("text", F.lit(UNBROKEN))
+    words = (F.when(unbroken, F.split("text", rf"\s+|(?<={UNBROKEN})")).when(spaced(), F.split("text", r"\s+"))
+             .otherwise(F.split(F.replace("text", F.lit("\n"), F.lit(" ")), " ")))
     words = documents.where("text IS NOT NULL").select(F.xxhash64("text").alias("text_hash"), words.alias("words"))
     pairs = F.transform("words", lambda word, at: F.hash(word, F.get("words", at + 1)))
     return words.select("text_hash", F.slice(F.sort_array(F.array_distinct(pairs)), 1, SKETCH).alias("sketch"))
@@ -91,9 +98,26 @@ def crowded_lines(lines: DataFrame, store: Callable[[DataFrame], DataFrame]) ->
     return different.join(leaves, "leaf")
 
 
+def possible_members(rows: DataFrame, key: Column, members: DataFrame, member_key: Column) -> DataFrame:
+    """The ``rows`` whose key is among the members' keys, and few others.
+
+    The members' keys mark bits in a bitmap of fixed size (16 MB), which every task gets in pages. The
+    more members there are, the more other rows pass; a join afterwards settles it.
+    """
+    place = lambda hashed: F.shiftrightunsigned(hashed, 64 - BITMAP_BITS)
+    page = lambda at: F.floor(at / PAGE_BITS)
+    pages = (members.select(place(member_key).alias("place")).groupBy(page(F.col("place")).alias("page"))
+             .agg(F.bitmap_construct_agg(F.col("place") % PAGE_BITS).alias("bits")))
+    marked = F.expr(f"getbit(CAST(conv(hex(substring(bits, CAST(place % {PAGE_BITS} DIV 8 AS INT) + 1, 1)), 16, 10) AS INT), CAST(place % 8 AS INT)) = 1")
+    placed = rows.withColumn("place", place(key)).withColumn("page", page(F.col("place")))
+    return placed.join(F.broadcast(pages), "page").where(marked).select(rows.columns)
+
+
 def templates(lines: DataFrame, crowded: DataFrame, constant_share: float, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """``exact`` and ``template`` of the ``crowded`` lines that fit a template of their leaf."""
-    texts = lines.select(F.col("text_hash").alias("first"), "exact", "line")
+    key = F.xxhash64("first", "exact")
+    # Of all lines, only one copy of each crowded one has to travel with its text.
+    texts = possible_members(lines.select(F.col("text_hash").alias("first"), "exact", "line"), key, crowded, key)
     # Spread anew, as few large partitions would hold the rows of all lines.
     split = store(crowded.join(texts, ["first", "exact"]).dropDuplicates(["exact"]).repartition("exact")
                   .withColumn("tokens", F.split(masked(F.col("line")), " ")).drop("line"))

@@ -82,6 +82,13 @@ def test_recurring_lines_go_and_copies_stay(spark):
     assert all(kept[i] == t for i, t in copies + rows[-3:])
 
 
+def test_bitmap_keeps_all_members_and_few_others(spark):
+    rows = spark.range(200_000).withColumn("key", F.xxhash64("id"))
+    kept = line_templates.possible_members(rows, F.col("key"), rows.where("id % 100 = 7"), F.col("key"))
+    assert kept.columns == rows.columns and kept.where("id % 100 = 7").count() == 2000 and kept.count() < 2050
+    assert line_templates.possible_members(rows, F.col("key"), rows.limit(0), F.col("key")).count() == 0
+
+
 def test_extra_columns_and_empty_tables_pass_line_dedup(spark):
     rows = spark.createDataFrame([(i, f"Write to the editors of this page\n{chr(97 + i) * 9} own words {chr(98 + i) * 7} here {chr(99 + i) * 8} and there", i, i, i) for i in range(4)],
                                  "doc_id long, text string, _hash int, text_hash int, dropped int")
