@@ -150,6 +150,24 @@ def test_chat_windows_read_back(spark):
     assert windows.where("conv_id = 1").where(~F.col("formatted").startswith("<|turn|>system")).count() == 0
 
 
+def test_chat_windows_keep_to_their_budget(spark):
+    # Made-up turns of many lengths; one conversation's system turn is longer than a window.
+    rng = np.random.default_rng(5)
+    rows = [(c, k, ("user", "assistant")[k % 2], "a " * int(rng.choice([1, 3, 8, 25, 70]))) for c in range(6) for k in range(1, 120)]
+    rows += [(c, 0, "system", "s " * n) for c, n in ((0, 4), (1, 9), (2, 90))]
+    table = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    windows = chat_windows.format_windows(table, 100, 20).collect()
+    own = lambda w: w.formatted.count(chat_windows.TURN) - w.repeated
+    assert all(w.tokens <= 100 or own(w) == 1 or w.span == 0 and w.conv_id == 2 for w in windows)
+    assert sum(map(own, windows)) == len(rows) and max(map(own, windows)) > 5
+    starts = lambda w: w.formatted.startswith("<|turn|>system")
+    assert all(starts(w) == (w.conv_id < 3) for w in windows)
+    lengths = {r.text: r.n for r in table.select("text", chat_windows.token_estimate(F.col("text")).alias("n")).distinct().collect()}
+    texts = lambda w: [t.split(chat_windows.TEXT)[1] for t in w.formatted.split(chat_windows.END)[:-1]]
+    assert all(w.tokens == sum(lengths[t] for t in texts(w)) for w in windows)
+    assert chat_windows.format_windows(table.limit(0)).count() == 0
+
+
 def test_nearest_vectors(spark):
     rng = np.random.default_rng(4)
     vectors = [(i, rng.normal(size=16).tolist()) for i in range(300)]
