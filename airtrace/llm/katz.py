@@ -1,18 +1,20 @@
 """Katz backoff language model over words: count n-grams and score whole texts.
 
 A text's tokens are its words in lower-case A to Z and one end token. The model knows
-single tokens and pairs (a token after the one before it). Counts up to ``KEEP_FROM`` are
-discounted by Good-Turing's estimate; the mass that this frees after a context goes to the
-tokens not seen there, shared out by the lower order, with a weight that makes every
-context's probabilities sum to one exactly. Tokens never seen in training are one more
+n-grams of one token up to ``order`` tokens; before a text stand as many start marks as the
+longest context needs. Counts up to ``KEEP_FROM`` are discounted by Good-Turing's estimate;
+the mass that this frees after a context goes to the tokens not seen there, shared out by
+the context without its first token, and so on down to single tokens, with weights that make
+every context's probabilities sum to one exactly. Tokens never seen in training are one more
 kind of token.
 
 Texts are tokenized once into blocks of bounded size. A block asks for what it needs by
 sorted 64-bit hashes, split into key ranges: each range of the count tables sums what all
 blocks hold of a key and answers every block in the order it asked. A key appears once per
-block, so frequent words and pairs weigh no more than rare ones, and each token's
-probability is then found inside its block: the pair, or else the backoff weight and the
-single token, or else the unknown token.
+block, so frequent words and n-grams weigh no more than rare ones, and each token's
+probability is then found inside its block by recursion: the n-gram if it was seen, or else
+the context's backoff weight times the probability after the shorter context. Backoff
+weights are found from the shortest context to the longest, as each needs those below it.
 
 NULL and empty texts hold only the end token. Rows count as documents of their own even if
 they repeat an id.
@@ -37,7 +39,8 @@ KEEP_FROM = 5
 BLOCK_TOKENS = 800_000
 RANGE_KEYS = 1 << 20
 END, START = np.uint64(1), np.uint64(2)
-TEXT, TOKENS, PAIRS, CONTEXTS = range(4)
+# Kinds of rows that meet at a block: its text, counts of n-grams (n) and weights of the contexts before the n-th token (-n).
+TEXT = 0
 _ANSWER = "block long, kind int, part int, data binary, first binary"
 
 
@@ -105,21 +108,63 @@ def tokenized(documents: DataFrame, trains: Column) -> DataFrame:
         blocks, _ANSWER + ", doc_ids array<long>, trains array<boolean>, sizes array<long>")
 
 
+@dataclass
+class Grams:
+    """The distinct n-grams of one length in a block.
+
+    ``place`` gives each token's n-gram. ``context`` and ``shorter`` give, per n-gram, what comes
+    before its last token (an index into ``contexts``) and the n-gram without its first token.
+    """
+
+    keys: np.ndarray
+    place: np.ndarray
+    contexts: np.ndarray | None = None
+    context: np.ndarray | None = None
+    shorter: np.ndarray | None = None
+
+
 class Block:
-    """One block's tokens and its distinct pairs, in the order in which it asks for them."""
+    """One block's tokens and its distinct n-grams by length, in the order in which it asks for them."""
 
-    def __init__(self, row: dict):
+    def __init__(self, row: dict, order: int):
         self.doc_ids, self.sizes = row["doc_ids"].values, row["sizes"].values.to_numpy()
-        self.codes = np.frombuffer(row["data"].as_buffer(), np.uint8).reshape(4, -1).T.copy().view("<u4").ravel()
-        self.words = np.frombuffer(row["first"].as_buffer(), np.uint64)
+        codes = np.frombuffer(row["data"].as_buffer(), np.uint8).reshape(4, -1).T.copy().view("<u4").ravel()
+        words = np.frombuffer(row["first"].as_buffer(), np.uint64)
         self.trains = np.repeat(row["trains"].values.to_numpy(zero_copy_only=False).astype(bool), self.sizes)
-        # Contexts are the words and, after them, the start of a text.
-        before = np.roll(self.codes, 1).astype(np.int64)
-        before[np.cumsum(self.sizes) - self.sizes] = len(self.words)
-        self.contexts = np.append(self.words, START)
-        pairs, self.pair = np.unique(before * len(self.words) + self.codes, return_inverse=True)
-        self.pair_context, self.pair_word = np.divmod(pairs, len(self.words))
-        self.pair_keys = utf8.mixed(self.contexts[self.pair_context] * np.uint64(0xC2B2AE3D27D4EB4F) + self.words[self.pair_word])
+        self.first = np.cumsum(self.sizes) - self.sizes
+        self.grams = {1: Grams(words, codes)}
+        for n in range(2, order + 1):
+            lower = self.grams[n - 1]
+            # Contexts are the shorter n-grams and, after them, the start of a text.
+            before = np.roll(lower.place, 1).astype(np.int64)
+            before[self.first] = len(lower.keys)
+            contexts = np.append(lower.keys, START)
+            found, place = np.unique(before * len(words) + codes, return_inverse=True)
+            context, word = np.divmod(found, len(words))
+            shorter = np.empty(len(found), np.int64)
+            shorter[place] = lower.place
+            self.grams[n] = Grams(utf8.mixed(contexts[context] * np.uint64(0xC2B2AE3D27D4EB4F) + words[word]), place, contexts, context, shorter)
+
+
+@dataclass(frozen=True)
+class Estimate:
+    """What the model knows beside its tables: the spectrum of each length and the number of training texts."""
+
+    spectra: dict[int, Spectrum]
+    starts: int
+
+    def chances(self, block: Block, answers: dict, n: int) -> np.ndarray:
+        """The probability of the last token of each n-gram of a block, given those before it."""
+        count = answers[n][0][:, 0]
+        if n == 1:
+            one = self.spectra[1]
+            spare = max(one.unknown(), 0.5)
+            return np.where(count > 0, one.kept(count), spare) / (one.total - one.unknown() + spare)
+        grams, weight = block.grams[n], answers[-n][0][:, 0]
+        followed = np.append(answers[n - 1][0][:, 0], self.starts) + (weight < 0)
+        lower = self.chances(block, answers, n - 1)[grams.shorter]
+        with np.errstate(divide="ignore", invalid="ignore"):
+            return np.where(count > 0, self.spectra[n].kept(count) / followed[grams.context], np.abs(weight)[grams.context] * lower)
 
 
 def ask(block: int, keys: np.ndarray, values: list[np.ndarray], parts: int) -> Iterator[pa.RecordBatch]:
@@ -136,7 +181,7 @@ def ask(block: int, keys: np.ndarray, values: list[np.ndarray], parts: int) -> I
 def backoff_weights(sums: np.ndarray) -> np.ndarray:
     """The backoff weight of contexts from their count, discounted count and the lower order's mass.
 
-    A context whose pairs are all too frequent for a discount gets one count more to share
+    A context whose n-grams are all too frequent for a discount gets one count more to share
     out, which a negative sign tells.
     """
     count, kept, covered = sums.T
@@ -180,21 +225,21 @@ def spectrum(answers: DataFrame) -> Spectrum:
     return Spectrum(n[-2], n[-1], n[:KEEP_FROM + 2])
 
 
-def in_blocks(tables: list[DataFrame], work: Callable, schema: str) -> DataFrame:
+def in_blocks(tables: list[DataFrame], order: int, work: Callable, schema: str) -> DataFrame:
     """Run ``work(number, block, answers)`` where a block and the answers to it meet."""
     def meet(rows: pa.Table) -> pa.Table:
         found: dict[int, list] = {}
         for row in sorted(range(len(rows)), key=lambda i: rows["part"][i].as_py()):
             found.setdefault(rows["kind"][row].as_py(), []).append(row)
-        block = Block({name: rows[name][found[TEXT][0]] for name in rows.column_names})
+        block = Block({name: rows[name][found[TEXT][0]] for name in rows.column_names}, order)
         whole = lambda kind, name, dtype: np.concatenate([np.frombuffer(rows[name][i].as_buffer(), dtype) for i in found[kind]])
         answers = {}
-        for kind, keys, width in ((TOKENS, block.words, 1), (PAIRS, block.pair_keys, 1), (CONTEXTS, block.contexts, 1)):
-            if kind in found:
-                order = np.argsort(keys)
-                sums, leads = np.empty((len(keys), width)), np.empty(len(keys), bool)
-                sums[order], leads[order] = whole(kind, "data", float).reshape(-1, width), whole(kind, "first", bool)
-                answers[kind] = (sums, leads)
+        for kind in found.keys() - {TEXT}:
+            keys = block.grams[kind].keys if kind > 0 else block.grams[-kind].contexts
+            place = np.argsort(keys)
+            sums, leads = np.empty((len(keys), 1)), np.empty(len(keys), bool)
+            sums[place], leads[place] = whole(kind, "data", float).reshape(-1, 1), whole(kind, "first", bool)
+            answers[kind] = (sums, leads)
         return pa.Table.from_batches(work(rows["block"][0].as_py(), block, answers))
 
     together = tables[0]
@@ -203,61 +248,55 @@ def in_blocks(tables: list[DataFrame], work: Callable, schema: str) -> DataFrame
     return together.groupBy("block").applyInArrow(meet, schema)
 
 
-def score(documents: DataFrame, trains: Column) -> DataFrame:
-    """Learn from the rows where ``trains`` holds and score every row.
+def score(documents: DataFrame, trains: Column, order: int = 2) -> DataFrame:
+    """Learn from the rows where ``trains`` holds and score every row with n-grams of up to ``order`` tokens.
 
     Returns ``doc_id``, ``n_tokens``, ``n_known`` (tokens seen in training), ``train_tokens``,
     ``base_score`` (log10 probability under single tokens with one count added to each) and
     ``score`` (log10 probability under the model).
     """
     asked = "block long, part int, keys binary, data binary"
+    lengths = range(1, order + 1)
     with scratch(documents.sparkSession, "katz") as store:
         blocks = store(tokenized(documents, trains))
         tokens = blocks.select(F.sum(F.length("data") / 4)).first()[0] or 0
         parts = max(1, -(-int(tokens) // RANGE_KEYS))
 
-        def counts(kind: int) -> Callable:
+        def counts(n: int) -> Callable:
             def ask_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 for batch in batches:
                     for i in range(len(batch)):
-                        block = Block({name: batch[name][i] for name in batch.schema.names})
-                        keys, place = (block.words, block.codes) if kind == TOKENS else (block.pair_keys, block.pair)
-                        yield from ask(batch["block"][i].as_py(), keys, [np.bincount(place, block.trains, len(keys))], parts)
+                        block = Block({name: batch[name][i] for name in batch.schema.names}, n)
+                        grams = block.grams[n]
+                        yield from ask(batch["block"][i].as_py(), grams.keys, [np.bincount(grams.place, block.trains, len(grams.keys))], parts)
             return ask_counts
 
-        single, pairs = (store(summed(blocks.mapInArrow(counts(kind), asked), kind)) for kind in (TOKENS, PAIRS))
-        one, two = spectrum(single), spectrum(pairs)
-        spare = max(one.unknown(), 0.5)
-        scale = 1 / (one.total - one.unknown() + spare)
-
-        def context_mass(number: int, block: Block, answers: dict) -> Iterator[pa.RecordBatch]:
-            count, leads = answers[PAIRS][0][:, 0], answers[PAIRS][1]
-            own = leads & (count > 0)
-            at, n = block.pair_context[own], len(block.contexts)
-            covered = one.kept(answers[TOKENS][0][:, 0])[block.pair_word[own]] * scale
-            return ask(number, block.contexts, [np.bincount(at, v, n) for v in (count[own], two.kept(count[own]), covered)], parts)
+        def context_mass(n: int) -> Callable:
+            def ask_mass(number: int, block: Block, answers: dict) -> Iterator[pa.RecordBatch]:
+                grams, (count, leads) = block.grams[n], answers[n]
+                own = leads & (count[:, 0] > 0)
+                count, covered = count[own, 0], estimate.chances(block, answers, n - 1)[grams.shorter[own]]
+                return ask(number, grams.contexts, [np.bincount(grams.context[own], v, len(grams.contexts))
+                                                    for v in (count, estimate.spectra[n].kept(count), covered)], parts)
+            return ask_mass
 
         def text_scores(number: int, block: Block, answers: dict) -> Iterator[pa.RecordBatch]:
-            count = answers[TOKENS][0][:, 0]
-            weight = answers[CONTEXTS][0][:, 0]
-            followed = np.append(count, starts) + (weight < 0)
-            lower = np.where(count > 0, one.kept(count), spare) * scale
-            pair = answers[PAIRS][0][:, 0]
-            with np.errstate(divide="ignore", invalid="ignore"):
-                chance = np.where(pair > 0, two.kept(pair) / followed[block.pair_context], np.abs(weight)[block.pair_context] * lower[block.pair_word])
-            first = np.cumsum(block.sizes) - block.sizes
-            of_text = lambda values: np.add.reduceat(values, first)
+            count, one = answers[1][0][:, 0], estimate.spectra[1]
+            of_text = lambda values, n: np.add.reduceat(values[block.grams[n].place], block.first)
             yield pa.record_batch({
-                "doc_id": block.doc_ids, "n_tokens": pa.array(block.sizes), "n_known": pa.array(of_text((count > 0).astype(np.int64)[block.codes])),
-                "train_tokens": pa.array(np.full(len(first), int(one.total))),
-                "base_score": pa.array(of_text(np.log10((count + 1) / (one.total + one.kinds + 1))[block.codes])),
-                "score": pa.array(of_text(np.log10(chance)[block.pair]))})
-
-        starts = documents.where(trains).count()
-        with scratch(documents.sparkSession, "katz-mass") as store_mass:
-            mass = store_mass(in_blocks([blocks, single, pairs], context_mass, asked))
-            contexts = store(summed(mass, CONTEXTS, 3, backoff_weights))
-        return stored(in_blocks([blocks, single, pairs, contexts], text_scores,
+                "doc_id": block.doc_ids, "n_tokens": pa.array(block.sizes), "n_known": pa.array(of_text((count > 0).astype(np.int64), 1)),
+                "train_tokens": pa.array(np.full(len(block.first), int(one.total))),
+                "base_score": pa.array(of_text(np.log10((count + 1) / (one.total + one.kinds + 1)), 1)),
+                "score": pa.array(of_text(np.log10(estimate.chances(block, answers, order)), order))})
+
+        counted = [store(summed(blocks.mapInArrow(counts(n), asked), n)) for n in lengths]
+        estimate = Estimate({n: spectrum(table) for n, table in zip(lengths, counted)}, documents.where(trains).count())
+        weights = []
+        for n in lengths[1:]:
+            with scratch(documents.sparkSession, "katz-mass") as store_mass:
+                mass = store_mass(in_blocks([blocks, *counted[:n], *weights], n, context_mass(n), asked))
+                weights.append(store(summed(mass, -n, 3, backoff_weights)))
+        return stored(in_blocks([blocks, *counted, *weights], order, text_scores,
                                 "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"), "katz-scores")
 
 

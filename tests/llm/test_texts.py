@@ -1,8 +1,9 @@
 """Per-text operators on small made-up rows: quality, language, byte-level BPE, token files, scoring."""
 
+import functools
 import math
 import os
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -98,31 +99,78 @@ def test_cached_words_change_no_id(most):
     assert np.frombuffer(ids, "<u4").tolist() == model.encode(text, add_special_tokens=False).ids
 
 
-def test_backoff_model_is_normalised(spark):
+class PlainBackoff:
+    """Katz's model over word lists, one n-gram at a time."""
+
+    def __init__(self, texts, order, keep_from=5):
+        self.order, self.counts, self.after = order, Counter(), defaultdict(set)
+        for text in texts:
+            for gram in self.grams(text):
+                for n in range(order):
+                    self.counts[gram[n:]] += 1
+                    self.after[gram[n:-1]].add(gram[-1])
+        have = {n: Counter(c for g, c in self.counts.items() if len(g) == n) for n in range(1, order + 1)}
+        self.kept = {g: c * self.factor(have[len(g)], c, keep_from) for g, c in self.counts.items()}
+        self.total = sum(c for g, c in self.counts.items() if len(g) == 1)
+        self.chance = functools.cache(self.chance)
+
+    def grams(self, text):
+        tokens = ["<start>"] * (self.order - 1) + text.lower().split() + ["<end>"]
+        return [tuple(tokens[i:i + self.order]) for i in range(len(tokens) - self.order + 1)]
+
+    @staticmethod
+    def factor(have, c, most):
+        if c > most:
+            return 1
+        try:
+            over = (most + 1) * have[most + 1] / have[1]
+            found = ((c + 1) * have[c + 1] / (c * have[c]) - over) / (1 - over)
+        except ZeroDivisionError:
+            found = 0
+        return found if 0 < found < 1 else (c - 0.5) / c
+
+    def chance(self, gram):
+        context = gram[:-1]
+        if not context:
+            kept = sum(k for g, k in self.kept.items() if len(g) == 1)
+            spare = max(self.total - kept, 0.5)
+            return self.kept.get(gram, spare) / (kept + spare)
+        seen = [context + (word,) for word in sorted(self.after[context])]
+        if not seen:
+            return self.chance(gram[1:])
+        count, kept = sum(self.counts[g] for g in seen), sum(self.kept[g] for g in seen)
+        count += count - kept < 1e-6
+        if gram in self.kept:
+            return self.kept[gram] / count
+        return (1 - kept / count) / (1 - sum(self.chance(g[1:]) for g in seen)) * self.chance(gram[1:])
+
+
+@pytest.mark.parametrize("order", [1, 2, 3, 4])
+def test_backoff_scores_equal_a_plain_model(spark, monkeypatch, order):
     rng = np.random.default_rng(3)
-    words = [f"w{i}" for i in range(12)]
-    texts = [" ".join(rng.choice(words, 6, p=np.arange(12, 0, -1) / 78)) for _ in range(40)]
-    # One-word texts cover every continuation of a text's start but the empty text's end;
-    # chance(word) * chance(end after word) summed over all texts of at most n words nears one.
-    probes = ["", *words, "zz"]
-    pairs = [f"{a} {b}" for a in [*words, "zz"] for b in [*words, "zz"]]
-    docs = documents(spark, [(i, t, "train") for i, t in enumerate(texts)] + [(1000 + i, t, "probe") for i, t in enumerate(probes + pairs)] + [(None, None, "probe")])
-    rows = {r.doc_id: r for r in katz.score(docs, F.col("lang") == "train").collect()}
-    assert len(rows) == len(texts) + len(probes + pairs) + 1 and rows[None].n_tokens == 1
-    counts = Counter(w for t in texts for w in [*t.split(), None])
-    base = sum(math.log10((counts[w] + 1) / (sum(counts.values()) + len(counts) + 1)) for w in ["zz", None])
-    assert math.isclose(rows[1013].base_score, base) and rows[1013].n_known == 1
-    total = sum(10 ** r.score for i, r in rows.items() if i is not None and i >= 1000)
-    assert 0 < total < 1
-    # With chance p(b | a) = P(a b end) P(b' ...) unknown, solve for the chances of ending after each word.
-    kinds = [*words, "zz"]
-    one = np.array([10 ** rows[1001 + i].score for i in range(13)])
-    two = np.array([10 ** rows[1014 + i].score for i in range(169)]).reshape(13, 13)
-    # P(a, end) = s_a e_a and P(a, b, end) = s_a t_ab e_b; every context's row e_a + sum_b t_ab is one.
-    scaled = two / one[:, None]
-    # scaled_ab = t_ab e_b / e_a, so e_a + sum_b scaled_ab e_a / e_b = 1: a fixed point for e.
-    e = np.full(len(kinds), 0.2)
-    for _ in range(2000):
-        e = 0.5 * e + 0.5 / (1 + (scaled / e[None, :]).sum(axis=1))
-    starts = one / e
-    assert math.isclose(10 ** rows[1000].score + starts.sum(), 1, rel_tol=1e-6)
+    words = [f"W{i}" for i in range(12)]
+    draw = lambda n: " ".join(rng.choice(words, n, p=np.arange(12, 0, -1) / 78))
+    texts = [draw(rng.integers(0, 9)) for _ in range(60)] + ["w1 w2 w3 w4"] * 9
+    probes = [draw(7) for _ in range(20)] + ["", "zz", "w1 zz w1", "w1 w2 w3 w4", None]
+    docs = documents(spark, [(i, t, "train") for i, t in enumerate(texts)] + [(1000 + i, t, "probe") for i, t in enumerate(probes)])
+    # Small blocks and key ranges, so that several meet.
+    monkeypatch.setattr(katz, "BLOCK_TOKENS", 50)
+    monkeypatch.setattr(katz, "RANGE_KEYS", 100)
+    rows = {r.doc_id: r for r in katz.score(docs, F.col("lang") == "train", order).collect()}
+    plain = PlainBackoff(texts, order)
+    for i, text in [*enumerate(texts), *((1000 + i, t or "") for i, t in enumerate(probes))]:
+        assert math.isclose(rows[i].score, sum(math.log10(plain.chance(g)) for g in plain.grams(text)), rel_tol=1e-9)
+    counts = Counter(w for t in texts for w in [*t.lower().split(), None])
+    base = sum(math.log10((counts[w] + 1) / (counts.total() + len(counts) + 1)) for w in ["zz", None])
+    assert math.isclose(rows[1021].base_score, base) and (rows[1021].n_known, rows[1021].n_tokens, rows[1024].n_tokens) == (1, 2, 1)
+    assert len(rows) == len(texts) + len(probes) and rows[0].train_tokens == counts.total()
+    # After any context, the chances of all tokens and of the unknown one sum to one.
+    for context in {g[:-1] for t in texts + ["zz w1 w2"] for g in plain.grams(t)}:
+        assert math.isclose(sum(plain.chance((*context, w)) for w in [*map(str.lower, words), "<end>", "zz"]), 1)
+
+
+def test_backoff_scores_of_no_texts(spark):
+    docs = documents(spark, [(1, "a b", None)])
+    assert katz.score(docs.limit(0), F.lit(True), 3).count() == 0
+    # Nothing to learn from: every token is unknown and certain.
+    assert katz.score(docs, F.lit(False), 3).first().score == 0
