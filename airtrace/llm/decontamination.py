@@ -143,5 +143,5 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, window: int =
     """Drop every document that holds a window of a benchmark item."""
     found = contamination(documents, benchmark, window).where("n_hit > 0").select(
         F.col("doc_id").alias("found_id"), F.col("text_hash").alias("found_hash")).distinct()
-    same = documents["doc_id"].eqNullSafe(F.col("found_id")) & (F.xxhash64(documents["text"]) == F.col("found_hash"))
+    same = documents["doc_id"].eqNullSafe(found["found_id"]) & (F.xxhash64(documents["text"]) == found["found_hash"])
     return documents.join(found, same, "left_anti")

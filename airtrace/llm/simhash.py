@@ -28,7 +28,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airtrace.operators.graphs import connected_components
@@ -172,9 +172,10 @@ def links(distinct: DataFrame, max_bits: int) -> DataFrame:
 
 
 def near_duplicate_classes(documents: DataFrame, words: int = 4, max_bits: int = 4) -> DataFrame:
-    """``doc_id``, ``text_hash``, ``fingerprint`` (signed) and ``component_id`` of every row of ``documents``.
+    """``doc_id``, ``text_hash``, ``fingerprint`` (signed), ``component_id`` and ``root`` of every row of ``documents``.
 
-    ``component_id`` is the smallest ``doc_id`` among all documents reachable over links.
+    ``component_id`` is the smallest ``doc_id`` among all documents reachable over links;
+    ``root`` tells classes apart that share it because an id repeats.
     """
     marked = stored(documents.select("doc_id", F.xxhash64("text").alias("text_hash"), fingerprints("text", words).alias("value")), "fingerprints")
     nodes = marked.groupBy("value").agg(F.min("doc_id").alias("first_id"))
@@ -182,21 +183,23 @@ def near_duplicate_classes(documents: DataFrame, words: int = 4, max_bits: int =
     rooted = (nodes.join(members.withColumnRenamed("node", "value"), "value", "left")
               .select("value", "first_id", F.coalesce("component", "value").alias("root")))
     classes = rooted.join(rooted.groupBy("root").agg(F.min("first_id").alias("component_id")), "root")
-    return (marked.join(classes.select("value", "component_id"), "value")
-            .select("doc_id", "text_hash", F.col("value").alias("fingerprint"), "component_id"))
+    return (marked.join(classes.select("value", "component_id", "root"), "value")
+            .select("doc_id", "text_hash", F.col("value").alias("fingerprint"), "component_id", "root"))
 
 
 def keep_one_of_each_class(documents: DataFrame, words: int = 4, max_bits: int = 4) -> DataFrame:
     """Keep the document with the smallest id of each near-duplicate class.
 
-    Of rows that repeat a ``doc_id`` one stays; rows without an id are outside the
-    classes, and one of each text stays.
+    Of rows of a class that repeat this id one stays, and unrelated texts under one id all
+    stay. Rows without an id are outside the classes, and one of each text stays.
     """
     found = near_duplicate_classes(documents, words, max_bits)
-    surplus = found.where("doc_id != component_id").select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct()
-    kept = documents.join(surplus, (documents["doc_id"] == F.col("_id")) & (F.xxhash64(documents["text"]) == F.col("_hash")), "left_anti")
-    unnamed = F.when(F.col("doc_id").isNull(), F.xxhash64("text")).alias("_unnamed")
-    return kept.select("*", unnamed).dropDuplicates(["doc_id", "_unnamed"]).drop("_unnamed")
+    first_text = F.min("text_hash").over(Window.partitionBy("doc_id", "root"))
+    surplus = (found.where("doc_id IS NOT NULL").withColumn("first_text", first_text)
+               .where("doc_id != component_id OR text_hash != first_text")
+               .select(F.col("doc_id").alias("surplus_id"), F.col("text_hash").alias("surplus_hash")).distinct())
+    same = (documents["doc_id"] == surplus["surplus_id"]) & (F.xxhash64(documents["text"]) == surplus["surplus_hash"])
+    return documents.join(surplus, same, "left_anti").dropDuplicates(["doc_id", "text"])
 
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

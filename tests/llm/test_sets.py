@@ -46,6 +46,18 @@ def test_an_unrelated_text_under_a_repeated_id_stays(spark):
     one, other = (" ".join(f"{word}{i}" for i in range(300)) for word in ("word", "term"))
     kept = simhash.keep_one_of_each_class(documents(spark, [(3, one), (5, one), (5, other)]))
     assert sorted((r.doc_id, r.text) for r in kept.collect()) == [(3, one), (5, other)]
+    near = one + " more"
+    kept = simhash.keep_one_of_each_class(documents(spark, [(3, one), (3, other), (3, other), (3, near), (4, near)]))
+    texts = [r.text for r in kept.collect()]
+    assert len(texts) == 2 and other in texts
+
+
+def test_extra_columns_pass_near_dedup_and_decontamination(spark):
+    names = ["_id", "_hash", "_unnamed", "found_id", "found_hash", "surplus_id", "surplus_hash", "text_hash", "root", "value"]
+    rows = spark.createDataFrame([(i, f"one{i} two{i} three{i} four{i} five{i}", *range(len(names))) for i in range(3)], ["doc_id", "text", *names])
+    benchmark = spark.createDataFrame([(1, "two1 three1 four1")], "item_id long, text string")
+    assert sorted(simhash.keep_one_of_each_class(rows).collect()) == rows.collect()
+    assert sorted(decontamination.drop_contaminated(rows, benchmark).collect()) == [rows.collect()[i] for i in (0, 2)]
 
 
 def test_contamination_equals_brute_force(spark):
