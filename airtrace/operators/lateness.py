@@ -6,10 +6,11 @@ earlier). With allowed lateness L, a reading is late when its hour's window
 has closed: ``hour + 1h <= M - L``. Closed hours are those with
 ``hour + 1h <= Mmax - L``.
 
-M is a running maximum over landing times. It runs within each hour of
-landing, and the maxima of the earlier landing hours (one row each) carry
-over, so nothing orders all readings and no hour without readings costs
-anything.
+So an hour closes when the first reading of a late enough hour lands, which
+one row per hour tells. Only where M itself is asked for is it a running
+maximum over landing times. It runs within each hour of landing, and the
+maxima of the earlier landing hours (one row each) carry over, so nothing
+orders all readings and no hour without readings costs anything.
 """
 
 from __future__ import annotations
@@ -40,20 +41,29 @@ def closing_time(lateness: timedelta) -> Column:
     return F.unix_seconds("hour") + 3600 + int(lateness.total_seconds())
 
 
+def closings(usable: DataFrame, lateness: timedelta) -> DataFrame:
+    """Per hour with readings, ``closed_at``: when the first reading landed that closes it (NULL if none did)."""
+    landed = usable.groupBy("hour").agg(F.min("loaded_at").alias("landed"))
+    # One row per hour: the window is bounded by the time span.
+    closing = Window.orderBy(F.unix_seconds("hour")).rangeBetween(3600 + int(lateness.total_seconds()), Window.unboundedFollowing)
+    return landed.select("hour", F.min("landed").over(closing).alias("closed_at"))
+
+
 def flag_late(readings: DataFrame, lateness: timedelta = timedelta(hours=1), seen: int | None = None) -> DataFrame:
-    """Usable readings (with ``loaded_at``) plus ``max_hour_seen`` and a ``late`` flag.
+    """Usable readings (with ``loaded_at``) plus a ``late`` flag.
 
     ``seen`` is the greatest hour, in epoch seconds, that landed before all of these readings.
+    The readings meet one row per hour, so they are not shuffled for it.
     """
-    usable = usable_readings(readings)
-    greatest = F.greatest(F.unix_seconds("max_hour_seen"), F.lit(seen).cast("long"))
-    return usable.join(seen_before(usable), "loaded_at").withColumn(
-        "late", F.coalesce(closing_time(lateness) <= greatest, F.lit(False)))
+    usable = usable_readings(readings).where(F.col("loaded_at").isNotNull())
+    late = (F.col("closed_at") < F.col("loaded_at")) | (closing_time(lateness) <= F.lit(seen).cast("long"))
+    return usable.join(F.broadcast(closings(usable, lateness)), "hour").withColumn("late", F.coalesce(late, F.lit(False))).drop("closed_at")
 
 
 def late_readings_dropped(readings: DataFrame, lateness: timedelta = timedelta(hours=1)) -> DataFrame:
     """The readings an hourly event-time stream drops as too late, with the greatest hour seen before each."""
-    return flag_late(readings, lateness).where("late").select(
+    late = flag_late(readings, lateness).where("late")
+    return late.join(seen_before(usable_readings(readings)), "loaded_at").select(
         "pollutant", "hour", "county_id", "state", "county", "value", "loaded_at", "max_hour_seen")
 
 
@@ -61,7 +71,7 @@ def closed_hour_snapshots(readings: DataFrame, lateness: timedelta = timedelta(h
     """Snapshots of the hours a watermarked stream has closed, over the readings it kept."""
     newest = usable_readings(readings).agg(F.unix_seconds(F.max("hour"))).first()[0] or 0
     kept = flag_late(readings, lateness).where(~F.col("late") & (closing_time(lateness) <= newest))
-    return hourly_snapshots(kept.drop("late", "max_hour_seen"))
+    return hourly_snapshots(kept.drop("late"))
 
 
 def arrival_delay_by_hour(readings: DataFrame) -> DataFrame:

@@ -23,7 +23,9 @@ def hours_shown(triggers: DataFrame, readings: DataFrame, snapshots: DataFrame,
     deliveries of a message count once.
     """
     messages = triggers.select("message_id", "publish_time").dropDuplicates(["message_id"])
-    seen = greatest_so_far(messages, "publish_time", usable_readings(readings), F.col("loaded_at"), F.col("hour"), "newest")
+    # An hour is known from its first reading on, so one row per hour answers for all readings.
+    landed = usable_readings(readings).groupBy("hour").agg(F.min("loaded_at").alias("loaded_at"))
+    seen = greatest_so_far(messages, "publish_time", landed, F.col("loaded_at"), F.col("hour"), "newest")
     hours = snapshots.groupBy("hour").agg(F.count("*").alias("rows"))
     # An hour is shown from the time on at which the newest reading's hour closes it.
     shown = greatest_so_far(seen, "newest", hours, F.timestamp_seconds(closing_time(lateness)), F.struct("hour", "rows"), "shown")
