@@ -152,6 +152,23 @@ def test_publisher_keeps_the_newest_hour(spark, workdir):
     assert [(r["hour"], r["county_id"]) for r in rows] == [(datetime(2019, 1, 2, 2), "01-001")]
 
 
+def test_publisher_shows_every_hour_of_a_batch_in_turn(spark, workdir, monkeypatch):
+    store = os.path.join(workdir, "store")
+    snapshot_store.write_store(_snapshot_hours(spark), store)
+    shown, real = [], publishing.replace_table
+
+    def watched(*args):
+        table = real(*args)
+        shown.append(sorted((r["hour"].hour, r["county_id"]) for r in table.collect()))
+        return table
+
+    monkeypatch.setattr(publishing, "replace_table", watched)
+    publishing.start_current_hour_publisher(
+        publishing.read_snapshot_stream(spark, store, 10), "t_batch", os.path.join(workdir, "current"),
+        os.path.join(workdir, "ckpt"), trigger={"availableNow": True}).awaitTermination()
+    assert shown == [[(0, "01-001")], [(1, "01-001"), (1, "01-002")], [(2, "01-001")]]
+
+
 def test_leaderboard_stream_writes_each_hour_once(spark, workdir):
     snaps = _snapshot_hours(spark)
     store, out, ckpt = (os.path.join(workdir, n) for n in ("store", "boards", "ckpt"))
