@@ -223,6 +223,25 @@ def test_replay_publishes_in_order_and_resumes(spark, workdir):
                    (3, 13, 3, datetime(2019, 1, 2, 5), 0), (4, 14, None, None, None)]
 
 
+def test_replay_reads_ahead_but_shows_changed_hours_as_they_are(spark, workdir, monkeypatch):
+    from airtrace.plans import replay
+    from airtrace.sources import snapshot_csv
+    snaps, store = _snapshot_hours(spark), os.path.join(workdir, "hours")
+    snapshot_csv.write_hourly_csv(snaps, store)
+    # Made-up manifest that goes through the three hours four times.
+    lines = spark.createDataFrame([(i, f"s://h/2019-01-02-0{i % 3}:00/") for i in range(12)], "line_no bigint, line string")
+    reads, real = [], replay.read_snapshot_folders
+    monkeypatch.setattr(replay, "read_snapshot_folders", lambda spark, folders: reads.append(len(folders)) or real(spark, folders))
+    publisher = replay.ReplayPublisher(spark, lines, store, "t_ahead", os.path.join(workdir, "current"), os.path.join(workdir, "log"))
+    for i in range(12):
+        if i == 10:
+            snapshot_csv.write_hourly_csv(snaps.where("hour = '2019-01-02 01:00:00' AND county_id = '01-002'"), store, overwrite=True)
+        publisher.on_delivery(i, datetime(2019, 1, 2, i, 5))
+        assert {r["hour"].hour for r in tables.read_current(spark, "t_ahead").collect()} == {i % 3}
+    assert [r["rows"] for r in publisher.log().orderBy("seq").collect()] == [1, 2, 1] * 3 + [1, 1, 1]
+    assert reads == [1, 2, 3, 3, 1]
+
+
 def test_failed_publish_is_retried(spark, workdir, monkeypatch):
     from airtrace.plans import replay
     from airtrace.sources import snapshot_csv
