@@ -26,6 +26,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airtrace.operators.membership import possible_members
 from airtrace.sources.work_tables import scratch, stored
 
 VARIABLE = r"(?<!\S)(?:[^\s0-9@]*+[0-9@]\S*|[^\s:]*+://\S+)"
@@ -37,7 +38,6 @@ LONG_BYTES = 30
 # Scripts that are written without blanks.
 UNBROKEN = r"[\u0E00-\u0EFF\u3040-\u9FFF]"
 SKETCH = 64
-BITMAP_BITS, PAGE_BITS = 27, 1 << 15
 DEPTH = 4
 SHARES = (0.5, 0.1)
 
@@ -98,21 +98,6 @@ def crowded_lines(lines: DataFrame, store: Callable[[DataFrame], DataFrame]) ->
     return different.join(leaves, "leaf")
 
 
-def possible_members(rows: DataFrame, key: Column, members: DataFrame, member_key: Column) -> DataFrame:
-    """The ``rows`` whose key is among the members' keys, and few others.
-
-    The members' keys mark bits in a bitmap of fixed size (16 MB), which every task gets in pages. The
-    more members there are, the more other rows pass; a join afterwards settles it.
-    """
-    place = lambda hashed: F.shiftrightunsigned(hashed, 64 - BITMAP_BITS)
-    page = lambda at: F.floor(at / PAGE_BITS)
-    pages = (members.select(place(member_key).alias("place")).groupBy(page(F.col("place")).alias("page"))
-             .agg(F.bitmap_construct_agg(F.col("place") % PAGE_BITS).alias("bits")))
-    marked = F.expr(f"getbit(CAST(conv(hex(substring(bits, CAST(place % {PAGE_BITS} DIV 8 AS INT) + 1, 1)), 16, 10) AS INT), CAST(place % 8 AS INT)) = 1")
-    placed = rows.withColumn("place", place(key)).withColumn("page", page(F.col("place")))
-    return placed.join(F.broadcast(pages), "page").where(marked).select(rows.columns)
-
-
 def templates(lines: DataFrame, crowded: DataFrame, constant_share: float, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """``exact`` and ``template`` of the ``crowded`` lines that fit a template of their leaf."""
     key = F.xxhash64("first", "exact")

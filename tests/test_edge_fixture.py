@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from airtrace.functions.calendar import standing_calendar_dates
-from airtrace.operators import digests, lookups, rankings, reports
+from airtrace.operators import digests, lookups, rankings, readings, reports
 from airtrace.operators.readings import normalize_readings, restrict_to_calendar
 from airtrace.operators.snapshots import align_pollutants, hourly_snapshots
 from tests.fixtures import raw_frame, subscribers_frame
@@ -247,3 +247,14 @@ def test_rounding_follows_its_formula_at_any_size(spark):
     values = [draw.choice([-1, 1]) * 10 ** draw.uniform(-3, 16.9) for _ in range(3000)] + [4.015, -0.125, 1e300]
     rows = spark.createDataFrame([(v,) for v in values], "x double").select("x", display_round("x").alias("r")).collect()
     assert all(r.r == math.floor((r.x + 2 ** -52) * 100 + 0.5) / 100 for r in rows)
+
+
+def test_only_lines_that_may_repeat_are_grouped_by_their_text(spark):
+    # Made-up lines: one comes three times, one twice without a site, the others once.
+    lines = [str(i) for i in range(50)] + ["7", "7", None, None]
+    raw = spark.range(1).select(F.explode(F.array(*[F.lit(line) for line in lines])).alias("site_num")).select(
+        *[F.col("site_num") if c == "site_num" else F.lit("x").alias(c) for c in readings.RAW_COLUMNS],
+        F.timestamp_seconds(F.lit(0)).alias("loaded_at"))
+    found = readings.repeated_raw_readings(raw)
+    assert {(r["site_num"], r["copies"]) for r in found.collect()} == {("7", 3), (None, 2)}
+    assert "BroadcastHashJoin" in found._jdf.queryExecution().executedPlan().toString()
