@@ -22,7 +22,9 @@ def reading_versions(arrivals: DataFrame) -> DataFrame:
     together the greatest counts, and a value that repeats the one in force changes nothing.
     """
     by_time = Window.partitionBy(*MEASUREMENT).orderBy("valid_from")
-    landed = arrivals.groupBy(*MEASUREMENT, "valid_from").agg(F.max("value").alias("value"))
+    # Few values land together, so grouping would only gather them all in memory; in order, the first of them is the greatest.
+    in_order = Window.partitionBy(*MEASUREMENT).orderBy("valid_from", F.col("value").desc())
+    landed = arrivals.withColumn("earlier", F.lag("valid_from").over(in_order)).where("NOT valid_from <=> earlier OR earlier IS NULL")
     changes = landed.withColumn("before", F.lag("value").over(by_time)).where("NOT value <=> before")
     return changes.select(*MEASUREMENT, "value", "valid_from", F.lead("valid_from").over(by_time).alias("valid_to"))
 
@@ -42,7 +44,7 @@ def fold_readings(readings: DataFrame, history: str) -> None:
         earlier = spark.read.schema(SCHEMA).parquet(history)
         new = new.union(earlier.join(new.select("day").distinct(), "day", "left_semi").select(*columns))
     versions = stored(reading_versions(new), "reading-versions")
-    (versions.select("*", day).repartition("day").write.option("partitionOverwriteMode", "dynamic")
+    (versions.select("*", day).hint("rebalance", "day").write.option("partitionOverwriteMode", "dynamic")
      .mode("overwrite").partitionBy("day").parquet(history))
 
 

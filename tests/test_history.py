@@ -41,6 +41,13 @@ def test_versions_equal_a_plain_loop_and_fold_in_steps(spark, workdir):
     assert sorted(found, key=str) == sorted(expected, key=str)
 
 
+def test_versions_are_found_without_gathering_readings_in_groups(spark):
+    arrivals = _readings(spark, [("a", 1, 1.0, 5), ("a", 1, 3.0, 5), ("a", 1, 3.0, 9), ("a", 1, 1.0, 12)]).withColumn("valid_from", F.col("loaded_at"))
+    found = versions.reading_versions(arrivals)
+    assert "Aggregate" not in found._jdf.queryExecution().executedPlan().toString()
+    assert [(r.value, r.valid_from.minute) for r in found.orderBy("valid_from").collect()] == [(3.0, 5), (1.0, 12)]
+
+
 def test_triggers_show_the_newest_closed_hour(spark, workdir):
     draw = random.Random(2)
     rows = [("a", h, 1.0, 60 * h + draw.randrange(60, 300)) for h in range(60) if h % 7 for _ in range(3)]
