@@ -26,7 +26,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airtrace.operators.membership import possible_members
+from airtrace.operators.membership import marked_members, possible_members
 from airtrace.sources.work_tables import scratch, stored
 
 VARIABLE = r"(?<!\S)(?:[^\s0-9@]*+[0-9@]\S*|[^\s:]*+://\S+)"
@@ -52,6 +52,11 @@ def spaced() -> Column:
     return reduce(Column.__or__, [F.contains("text", F.lit(space)) for space in SPACED])
 
 
+def texts_among(documents: DataFrame, hashes: DataFrame, name: str) -> DataFrame:
+    """The texts whose hash is in column ``name`` of ``hashes``, and few others."""
+    return possible_members(documents.select("text"), F.xxhash64("text"), hashes, F.col(name))
+
+
 def parsed_lines(documents: DataFrame, least_tokens: int) -> DataFrame:
     """Lines of each text: ``text_hash``, ``at``, ``line``, its hash ``exact`` and its ``leaf`` (NULL for short lines).
 
@@ -126,17 +131,17 @@ def recurring_lines(documents: DataFrame, least_tokens: int = 3, constant_share:
     with the number of holders.
     """
     with scratch(documents.sparkSession, "lines") as store:
-        parsed = parsed_lines(documents, least_tokens)
-        lines = store(parsed.select("text_hash", "at", "leaf", "exact").distinct())
+        lines = store(parsed_lines(documents, least_tokens).select("text_hash", "at", "leaf", "exact").distinct())
         exact = lines.where("exact IS NOT NULL").select("text_hash", "at", F.col("exact").alias("template"))
-        found = store(templates(parsed, store(crowded_lines(lines, store)), constant_share, store))
+        crowded = store(crowded_lines(lines, store))
+        found = store(templates(parsed_lines(texts_among(documents, crowded, "first"), least_tokens), crowded, constant_share, store))
         fitted = lines.join(found, "exact").select("text_hash", "at", "template").union(exact)
         first = (fitted.groupBy("template").agg(F.min("text_hash").alias("first"), F.max("text_hash").alias("last"))
                  .where("first != last").select("template", "first"))
         repeated = store(fitted.join(store(first), "template"))
         pairs = repeated.where("text_hash != first").select("text_hash", "first").distinct()
         held = repeated.select("text_hash").distinct()
-        known = store(sketches(documents).join(held, "text_hash", "left_semi").dropDuplicates(["text_hash"]))
+        known = store(sketches(texts_among(documents, repeated, "text_hash")).join(held, "text_hash", "left_semi").dropDuplicates(["text_hash"]))
         unlike = (pairs.join(known, "text_hash")
                   .join(known.select(F.col("text_hash").alias("first"), F.col("sketch").alias("other")), "first")
                   .where(likeness(F.col("sketch"), F.col("other")) < copy_share).select("text_hash", "first"))
@@ -146,10 +151,17 @@ def recurring_lines(documents: DataFrame, least_tokens: int = 3, constant_share:
 
 
 def drop_recurring_lines(documents: DataFrame, **limits) -> DataFrame:
-    """The documents without recurring lines; all rows and columns stay. ``limits`` as above."""
+    """The documents without recurring lines; all rows and columns stay. ``limits`` as above.
+
+    ``documents`` are read several times and must hold the same rows each time. Only those that
+    may lose lines are shuffled; the others pass as they are.
+    """
     found = recurring_lines(documents.select("text"), **limits)
     # Rows travel as one column each, so that no column name of theirs can clash.
-    rows = documents.select(F.struct(*documents.columns).alias("row"), F.xxhash64("text").alias("text_hash")).join(found, "text_hash", "left")
+    rows = documents.select(F.struct(*documents.columns).alias("row"), F.xxhash64("text").alias("text_hash"))
+    marked = marked_members(rows, F.col("text_hash"), found, F.col("text_hash"))
     kept = F.filter(F.split("row.text", "\n"), lambda line, at: ~F.array_contains("dropped", at))
     text = F.when(F.col("dropped").isNull(), F.col("row.text")).otherwise(F.array_join(kept, "\n"))
-    return rows.select(*[text.alias(name) if name == "text" else F.col("row")[name].alias(name) for name in documents.columns])
+    columns = lambda text: [text.alias(name) if name == "text" else F.col("row")[name].alias(name) for name in documents.columns]
+    return (marked.where("possible").join(found, "text_hash", "left").select(*columns(text))
+            .union(marked.where("NOT possible").select(*columns(F.col("row.text")))))

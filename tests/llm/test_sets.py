@@ -110,6 +110,34 @@ def test_extra_columns_and_empty_tables_pass_line_dedup(spark):
     assert line_templates.drop_recurring_lines(rows.limit(0)).count() == 0
 
 
+def shuffled_rows(plan):
+    """Rows that the shuffles of an executed plan wrote."""
+    kind = plan.getClass().getSimpleName()
+    if kind == "AdaptiveSparkPlanExec":
+        return shuffled_rows(plan.executedPlan())
+    if kind.endswith("QueryStageExec"):
+        return shuffled_rows(plan.plan())
+    own = plan.metrics().apply("shuffleRecordsWritten").value() if kind == "ShuffleExchangeExec" else 0
+    return own + sum(shuffled_rows(plan.children().apply(i)) for i in range(plan.children().size()))
+
+
+def test_documents_that_keep_their_lines_are_not_shuffled(spark):
+    # Made-up pages, a few of which end with the same line.
+    word = lambda *of: hashlib.md5(repr(of).encode()).hexdigest().translate(str.maketrans("0123456789", "ghijklmnop"))
+    body = lambda i: " ".join(word(i, w) for w in range(12))
+    rows = [(i, f"{body(i)}\nWrite to the editors of this page" if i < 10 else body(i)) for i in range(500)] + [(500, None), (501, "")]
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
+    try:
+        kept = line_templates.drop_recurring_lines(documents(spark, rows))
+        found = {r.doc_id: r.text for r in kept.collect()}
+        assert found == {i: body(i) if i < 10 else text for i, text in rows}
+        assert shuffled_rows(kept._jdf.queryExecution().executedPlan()) < 100
+    finally:
+        spark.conf.set(setting, before)
+
+
 def test_lines_with_word_fields_go_on_large_data(spark):
     # Made-up pages: one line with two word fields, and one fixed line among many others that begin alike.
     word = lambda *of: hashlib.md5(repr(of).encode()).hexdigest().translate(str.maketrans("0123456789", "ghijklmnop"))
