@@ -167,3 +167,16 @@ def test_hours_without_matches_lose_their_earlier_digests(spark, workdir):
     assert before.select("hour").distinct().count() > 1
     after = outputs.write_all_hours_outbox(one, snaps, "s@example.com", workdir + "/outbox").collect()
     assert [(r.hour, r.recipient) for r in after] == [(datetime(2019, 1, 2, 0), "b@example.com")]
+
+
+def test_outbox_takes_little_space_per_message(spark, workdir):
+    from pathlib import Path
+
+    from airtrace.operators.snapshots import hourly_snapshots
+    from airtrace.plans import outputs
+    from tests.fixtures import raw_frame, subscribers_frame
+    # Made-up subscriptions to one county.
+    people = subscribers_frame(spark, [(f"reader{i * 7919 % 10007}@example.com", f"Reader {i}", "Beta", "O'Neil") for i in range(5000)])
+    sent = outputs.write_all_hours_outbox(people, hourly_snapshots(normalize_readings(raw_frame(spark))), "s@example.com", workdir + "/outbox")
+    size = sum(file.stat().st_size for file in Path(workdir, "outbox").rglob("*.parquet"))
+    assert sent.count() >= 5000 and size < 30 * sent.count()
