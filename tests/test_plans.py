@@ -154,6 +154,31 @@ def test_all_hours_digests_are_written_after_the_exchange(spark, workdir):
     assert "<table>" in plan[:exchange] and "<table>" not in plan[exchange:]
 
 
+def test_digests_are_written_without_a_shuffle_of_the_matched_rows(spark, workdir, monkeypatch):
+    from airtrace.operators import digests
+    from airtrace.operators.snapshots import hourly_snapshots
+    from airtrace.plans import outputs
+    from tests.fixtures import raw_frame, subscribers_frame
+    plans, messages = [], digests.digest_messages
+    snaps = hourly_snapshots(normalize_readings(raw_frame(spark)))
+    # Made-up subscriptions to one county, each of them twice, and the usual ones.
+    people = [(f"reader{i % 50}@example.com", f"Reader {i % 50}", "Beta", "O'Neil") for i in range(100)]
+    subs = subscribers_frame(spark).union(subscribers_frame(spark, people))
+    expected = digests.digest_outbox_all_hours(subs, snaps, "a@example.com")
+
+    def spy(matched, *args, **more):
+        plans.append(_plan(matched))
+        return messages(matched, *args, **more)
+
+    monkeypatch.setattr(digests, "digest_messages", spy)
+    # Small shares, so that both subscriptions and hours are dealt over several tasks.
+    monkeypatch.setattr(digests, "TASK_SUBSCRIPTIONS", 40, raising=False)
+    monkeypatch.setattr(digests, "TASK_MESSAGES", 50, raising=False)
+    sent = outputs.write_all_hours_outbox(subs, snaps, "a@example.com", workdir + "/outbox")
+    assert "Exchange" not in plans[0][:plans[0].index("Join")]
+    assert sent.count() > 100 and sorted(sent.collect(), key=str) == sorted(expected.collect(), key=str)
+
+
 def test_hours_without_matches_lose_their_earlier_digests(spark, workdir):
     from datetime import datetime
 
